@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -32,9 +32,10 @@ _COMMIT_SCHEMA = StructType(
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for lineage cuts and outputs: ``spark.checkpoint.dir``.
 
-    The setting belongs to the cluster; this function only reads it.
+    The setting belongs to the cluster; this function only reads it (or the
+    checkpoint folder already set on the context).
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for the session"
@@ -86,13 +87,18 @@ class OutputStore:
         partition_by: list[str] | None = None,
         count: bool = True,
     ) -> str:
-        """Write ``df`` as Parquet snapshot ``name`` and commit it; returns the path."""
+        """Write ``df`` as Parquet snapshot ``name`` and commit it; returns the path.
+
+        The row count is observed while writing, so no second pass is needed.
+        """
         path = self._run_path(name)
-        writer = df.write.mode("errorifexists")
+        observation = Observation(f"rows_{name}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("n")) if count else df
+        writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        n_rows = self.spark.read.parquet(path).count() if count else None
+        n_rows = observation.get["n"] if count else None
         self._commit(name, path, "parquet", n_rows)
         return path
 
@@ -103,16 +109,18 @@ class OutputStore:
         file is written.
         """
         path = self._run_path(name)
+        observation = Observation(f"rows_{name}")
         out = df.orderBy(*order_by) if order_by else df
         (
-            out.coalesce(1)
+            out.observe(observation, F.count(F.lit(1)).alias("n"))
+            .coalesce(1)
             .write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
             .option("emptyValue", "")
             .csv(path)
         )
-        self._commit(name, path, "csv", None)
+        self._commit(name, path, "csv", observation.get["n"])
         return path
 
     def commits(self) -> DataFrame:
@@ -135,3 +143,7 @@ class OutputStore:
     def load(self, name: str) -> DataFrame:
         """Read the latest committed snapshot ``name``."""
         return self.spark.read.parquet(self.current_path(name))
+
+    def written(self) -> DataFrame:
+        """Outputs committed by this run: name, path, format and row count."""
+        return self.commits().where(F.col("run_id") == self.run_id)
