@@ -25,6 +25,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from roadpulse.plans.counts import (
@@ -34,6 +35,7 @@ from roadpulse.plans.counts import (
     is_valid_volume,
 )
 from roadpulse.sources.outputs import OutputStore, ensure_checkpoint_dir
+from roadpulse.sources.schemas import HOURLY_COUNTS
 from roadpulse.sources.tables import Tables
 
 
@@ -85,7 +87,7 @@ class DailyCountsTable:
         ensure_checkpoint_dir(self.spark)
         incoming = batch.select(*HOURLY_COLUMNS)
         periods = _dated(incoming).select("period").distinct()
-        stored = self.spark.read.parquet(self.current_path).join(periods, "period", "left_semi")
+        stored = self._stored_current().join(periods, "period", "left_semi")
         merged = _dated(build_current_hourly(stored.select(*HOURLY_COLUMNS).unionByName(incoming)))
         # The merged partitions replace files they were read from, so cut the
         # lineage first (to the shared checkpoint folder).
@@ -93,6 +95,24 @@ class DailyCountsTable:
         self._write(merged, self.current_path, overwrite_dates=True)
         self._write(_daily_with_empty_days(merged), self.daily_path, overwrite_dates=True)
 
+    def _stored_current(self) -> DataFrame:
+        """The stored current rows, or an empty table before the first merge."""
+        try:
+            return self.spark.read.parquet(self.current_path)
+        except AnalysisException:
+            empty = self.spark.createDataFrame([], HOURLY_COUNTS)
+            return _dated(empty)
+
+    def exists(self) -> bool:
+        try:
+            self.spark.read.parquet(self.daily_path)
+            return True
+        except AnalysisException:
+            return False
+
+    def affected_periods(self, batch: DataFrame) -> DataFrame:
+        return _dated(batch.select("hour_start")).select("period").distinct()
+
     def read(self) -> DataFrame:
         """The stored daily table: one row per point-day with a valid hour."""
         return self.spark.read.parquet(self.daily_path).where(F.col("n_hours") > 0).select(*DAILY_COLUMNS)
