@@ -202,27 +202,36 @@ def bootstrap_network_index_interval(
 
 # ------------------------------------------------------------------- anomalies
 
-def hourly_volume_anomalies(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def _median(c) -> F.Column:
+    return F.percentile_approx(c, 0.5, 10000)
+
+
+def hourly_volume_anomalies(
+    spark: SparkSession, data_dir: str, threshold: float = 5.0, min_scale: float = 0.05
+) -> DataFrame:
     """Point hours whose volume departs strongly from the point's weekly and seasonal pattern.
 
-    Expected log volume = the point's mean ``log1p`` volume for the weekday and
-    hour, plus the point's mean deviation in that calendar month.  The score
-    is the residual over a robust scale (1.4826 x median absolute residual of
-    the point); hours with ``|score| > threshold`` are returned.
+    Expected log volume = the point's median ``log1p`` volume for the weekday
+    and hour, plus the point's median deviation in that calendar month; medians
+    keep a spike from shifting the pattern it is judged against.  The score is
+    the residual over a robust scale (1.4826 x median absolute residual of the
+    point, at least ``min_scale`` in log units so that a very regular point
+    is not flagged for tiny wiggles); hours with ``|score| > threshold`` are
+    returned.
     """
     ph = build_point_hours(build_valid_current(Tables(spark, data_dir).hourly_counts)).select(
         "trp_id", "hour_start", "volume",
         (F.weekday("hour_start") + 1).alias("weekday"), F.hour("hour_start").alias("hour"),
         F.month("hour_start").alias("month"), F.log1p("volume").alias("lv"),
     )
-    weekly = ph.groupBy("trp_id", "weekday", "hour").agg(F.avg("lv").alias("weekly"))
+    weekly = ph.groupBy("trp_id", "weekday", "hour").agg(_median("lv").alias("weekly"))
     step1 = ph.join(weekly, ["trp_id", "weekday", "hour"])
-    seasonal = step1.groupBy("trp_id", "month").agg(F.avg(F.col("lv") - F.col("weekly")).alias("seasonal"))
+    seasonal = step1.groupBy("trp_id", "month").agg(_median(F.col("lv") - F.col("weekly")).alias("seasonal"))
     fitted = step1.join(seasonal, ["trp_id", "month"]).withColumn(
         "resid", F.col("lv") - F.col("weekly") - F.col("seasonal")
     )
     scale = fitted.groupBy("trp_id").agg(
-        (F.lit(1.4826) * F.percentile_approx(F.abs("resid"), 0.5, 10000)).alias("scale")
+        F.greatest(F.lit(1.4826) * _median(F.abs("resid")), F.lit(min_scale)).alias("scale")
     )
     scored = fitted.join(scale, "trp_id").where(F.col("scale") > 0).withColumn(
         "score", F.col("resid") / F.col("scale")
