@@ -38,15 +38,19 @@ TOURIST_ROAD_POINT_COLUMNS = CATALOG_COLUMNS + [
 
 # ---------------------------------------------------------------- building blocks
 
-def build_point_catalog(points: DataFrame, spans: DataFrame) -> DataFrame:
+def build_point_catalog(points: DataFrame, spans: DataFrame | None) -> DataFrame:
     """One row per point from its first delivery, with clean name and road number.
 
     Keeps ``source_order`` of the kept row for first-seen orderings downstream.
+    Without ``spans`` the first-data column is NULL and no join is planned,
+    for analyses that do not use it.
     """
     first = first_row_per_key(points, ["trp_id"], ["source_order"])
-    return first.join(
-        spans.select("trp_id", "first_data_with_quality_metrics"), "trp_id", "left"
-    ).select(
+    if spans is None:
+        first = first.withColumn("first_data_with_quality_metrics", F.lit(None).cast("timestamp_ntz"))
+    else:
+        first = first.join(spans.select("trp_id", "first_data_with_quality_metrics"), "trp_id", "left")
+    return first.select(
         "trp_id",
         title_case("name").alias("name"),
         road_category_and_number("road_reference").alias("road_category_and_number"),
@@ -131,7 +135,7 @@ def road_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def points_on_roads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalogued point on a tourist road, with its one road and display label."""
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span)
+    catalog = build_point_catalog(t.points, None)
     return build_points_on_roads(catalog, t.road_links).select(*ON_ROAD_COLUMNS)
 
 
@@ -162,7 +166,7 @@ def road_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_point_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue rows of the hand-picked points on other holiday roads."""
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span)
+    catalog = build_point_catalog(t.points, None)
     return build_curated_catalog(catalog, t.curated_points)
 
 
@@ -197,7 +201,7 @@ def duplicate_point_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def roads_without_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roads with no catalogued point on any of their links, with their link counts."""
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     links = t.road_links.groupBy("road_id").agg(F.countDistinct("link_id").alias("n_links"))
     return (
         t.roads.select("road_id", "road_name")
@@ -210,7 +214,7 @@ def roads_without_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_link_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link sequences listed for several roads, the road that wins, and the points on them."""
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span)
+    catalog = build_point_catalog(t.points, None)
     shared = t.road_links.groupBy("link_id").agg(
         F.countDistinct("road_id").alias("n_roads"),
         F.min_by("road_id", "source_order").alias("chosen_road_id"),

@@ -49,30 +49,26 @@ def invalid_reason(volume: Column | str = "volume") -> Column:
     )
 
 
-def build_current_hourly(hourly: DataFrame) -> DataFrame:
+def build_current_hourly(hourly: DataFrame, carry: tuple[str, ...] = ("trp_id", "lane", "volume", "coverage")) -> DataFrame:
     """The latest delivery of each (sensor_id, hour_start), whatever its validity.
 
     ``max`` over a struct led by ``received_at`` picks the latest delivery;
     rows tied on (sensor_id, hour_start, received_at) are copies, so the pick
-    is deterministic and does not depend on row order.
+    is deterministic and does not depend on row order.  ``carry`` names the
+    columns kept from that delivery; jobs that need fewer columns shuffle less.
     """
     latest = hourly.groupBy("sensor_id", "hour_start").agg(
-        F.max(F.struct("received_at", "trp_id", "lane", "volume", "coverage")).alias("_r")
-    )
-    return latest.select(
-        F.col("_r.trp_id").alias("trp_id"),
-        "sensor_id",
-        F.col("_r.lane").alias("lane"),
-        "hour_start",
-        F.col("_r.volume").alias("volume"),
-        F.col("_r.coverage").alias("coverage"),
-        F.col("_r.received_at").alias("received_at"),
+        F.max(F.struct("received_at", *carry)).alias("_r")
     )
+    cols = {c: F.col(f"_r.{c}").alias(c) for c in (*carry, "received_at")}
+    cols["sensor_id"] = F.col("sensor_id")
+    cols["hour_start"] = F.col("hour_start")
+    return latest.select(*[cols[c] for c in HOURLY_COLUMNS if c in cols])
 
 
-def build_valid_current(hourly: DataFrame) -> DataFrame:
-    """The valid current hourly rows, all columns of the feed."""
-    return build_current_hourly(hourly).where(is_valid_volume())
+def build_valid_current(hourly: DataFrame, carry: tuple[str, ...] = ("trp_id", "lane", "volume", "coverage")) -> DataFrame:
+    """The valid current hourly rows (all feed columns unless ``carry`` narrows them)."""
+    return build_current_hourly(hourly, carry).where(is_valid_volume())
 
 
 def build_point_hours(valid: DataFrame) -> DataFrame:
@@ -87,8 +83,13 @@ def build_daily_from_point_hours(point_hours: DataFrame) -> DataFrame:
     )
 
 
+def point_hours_of(hourly: DataFrame) -> DataFrame:
+    """Point hour volumes straight from the raw feed."""
+    return build_point_hours(build_valid_current(hourly, carry=("trp_id", "volume")))
+
+
 def build_daily_counts(hourly: DataFrame) -> DataFrame:
-    return build_daily_from_point_hours(build_point_hours(build_valid_current(hourly)))
+    return build_daily_from_point_hours(point_hours_of(hourly))
 
 
 def build_monthly_from_daily(daily: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _point_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_point_hours(build_valid_current(_hourly(spark, data_dir)))
+    return point_hours_of(_hourly(spark, data_dir))
 
 
 # ------------------------------------------------------------------------ queries
@@ -171,7 +172,7 @@ def road_index_from_counts(
 ) -> DataFrame:
     """The road index table computed from the hourly feed instead of published indexes."""
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     counted = build_point_index_from_daily(build_daily_counts(t.hourly_counts)).where(
         F.col("year").isin(list(years)) & F.col("month").isin(list(SUMMER_MONTHS))
     )
@@ -278,7 +279,7 @@ def approx_active_detectors_by_month(
     spark: SparkSession, data_dir: str, rsd: float = 0.01
 ) -> DataFrame:
     """Approximate distinct detectors and points with valid data per month, and exact row counts."""
-    valid = build_valid_current(_hourly(spark, data_dir))
+    valid = build_valid_current(_hourly(spark, data_dir), carry=("trp_id", "volume"))
     return valid.groupBy(
         F.year("hour_start").alias("year"), F.month("hour_start").alias("month")
     ).agg(

@@ -93,7 +93,7 @@ def build_road_index_report(summer_index: DataFrame, roads: DataFrame) -> DataFr
 
 
 def _summer_index(t: Tables, years: Sequence[int] = DEFAULTS.index_years) -> DataFrame:
-    catalog = build_point_catalog(t.points, t.point_time_span)
+    catalog = build_point_catalog(t.points, None)
     on_roads = build_points_on_roads(catalog, t.road_links)
     return build_summer_point_index(t.point_index, on_roads, years)
 
@@ -166,7 +166,7 @@ def curated_point_index(
 ) -> DataFrame:
     """Summer monthly indexes of the hand-picked points, without a road tag."""
     t = Tables(spark, data_dir)
-    catalog = build_curated_catalog(build_point_catalog(t.points, t.point_time_span), t.curated_points)
+    catalog = build_curated_catalog(build_point_catalog(t.points, None), t.curated_points)
     return build_curated_point_index(t.point_index, catalog, years)
 
 
@@ -193,7 +193,7 @@ def chained_index(
 def county_index_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-weighted summer index per county and year over all catalogued points."""
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span).select("trp_id", "county_name")
+    catalog = build_point_catalog(t.points, None).select("trp_id", "county_name")
     rows = monthly_point_index(t.point_index, None).join(catalog, "trp_id", "inner")
     return rows.groupBy("county_name", "year").agg(
         F.countDistinct("trp_id").alias("n_points"), volume_index().alias("summer")
@@ -205,7 +205,7 @@ def day_type_road_index(
 ) -> DataFrame:
     """Summer index per road and year, separately for weekdays and weekends."""
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     rows = monthly_point_index(t.point_index, years, day_types=("WEEKDAY", "WEEKEND")).join(
         on_roads.select("trp_id", "road_id"), "trp_id", "inner"
     )
@@ -217,7 +217,7 @@ def day_type_road_index(
 def year_to_date_network_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network year-to-date index per year and month from published year-to-date volumes."""
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span).select("trp_id")
+    catalog = build_point_catalog(t.points, None).select("trp_id")
     rows = t.point_index.where(
         (F.col("day_type") == "ALL") & (F.col("period") == "year_to_date")
     ).join(catalog, "trp_id", "left_semi")

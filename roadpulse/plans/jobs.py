@@ -72,7 +72,7 @@ def summer_mdt_workbook(
     """Saves the monthly road series and exports the two-summer MDT extract as a headed CSV."""
     store = _store(spark, store, out_root)
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     store.save("monthly_series", build_road_traffic_series(t.monthly_traffic, on_roads))
     extract = build_summer_mdt_extract(store.load("monthly_series"))
     store.export_csv("summer_mdt_export", extract, ["Turistveg", "Veg_og_punkt", "Ar", "Maned"])
@@ -85,7 +85,7 @@ def road_index_report(
     """Flagship job: saves the summer point indexes and the road index table, exports the table."""
     store = _store(spark, store, out_root)
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     store.save("point_index_summer", build_summer_point_index(t.point_index, on_roads))
     table = build_road_index_report(store.load("point_index_summer"), t.roads)
     store.save("road_index", table)
@@ -100,7 +100,7 @@ def network_index_report(
     """Saves the network-wide summer index table."""
     store = _store(spark, store, out_root)
     t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
     store.save("network_index", build_index_table(build_summer_point_index(t.point_index, on_roads), []))
     return store.load("network_index")
 

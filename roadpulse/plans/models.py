@@ -21,14 +21,14 @@ from roadpulse.functions.columns import index_period, null_skipping_sum, volume_
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.fixed_effects import fit_effects
 from roadpulse.plans.catalog import build_point_catalog, build_points_on_roads
-from roadpulse.plans.counts import build_point_hours, build_valid_current
+from roadpulse.plans.counts import point_hours_of
 from roadpulse.plans.index import build_summer_point_index
 from roadpulse.plans.series import build_dense_monthly, gated_facts
 from roadpulse.sources.tables import Tables
 
 
 def _on_roads(t: Tables) -> DataFrame:
-    return build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    return build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
 
 
 # ------------------------------------------------------------- gap imputation
@@ -219,7 +219,7 @@ def hourly_volume_anomalies(
     is not flagged for tiny wiggles); hours with ``|score| > threshold`` are
     returned.
     """
-    ph = build_point_hours(build_valid_current(Tables(spark, data_dir).hourly_counts)).select(
+    ph = point_hours_of(Tables(spark, data_dir).hourly_counts).select(
         "trp_id", "hour_start", "volume",
         (F.weekday("hour_start") + 1).alias("weekday"), F.hour("hour_start").alias("hour"),
         F.month("hour_start").alias("month"), F.log1p("volume").alias("lv"),

@@ -36,7 +36,7 @@ class Inputs:
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Inputs":
-        catalog = build_point_catalog(t.points, t.point_time_span)
+        catalog = build_point_catalog(t.points, None)
         on_roads = build_points_on_roads(catalog, t.road_links)
         curated = build_curated_catalog(catalog, t.curated_points)
         return cls(

@@ -92,11 +92,11 @@ def build_summer_mdt_extract(
 
 
 def _on_roads(t: Tables) -> DataFrame:
-    return build_points_on_roads(build_point_catalog(t.points, t.point_time_span), t.road_links)
+    return build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
 
 
 def _curated(t: Tables) -> DataFrame:
-    return build_curated_catalog(build_point_catalog(t.points, t.point_time_span), t.curated_points)
+    return build_curated_catalog(build_point_catalog(t.points, None), t.curated_points)
 
 
 # ------------------------------------------------------------------------ queries
@@ -219,7 +219,7 @@ def top_busiest_points_network(
     before the single-partition step, so the final sort sees few rows.
     """
     t = Tables(spark, data_dir)
-    catalog = build_point_catalog(t.points, t.point_time_span).select("trp_id", "name", "county_name")
+    catalog = build_point_catalog(t.points, None).select("trp_id", "name", "county_name")
     cands = gated_facts(t.monthly_traffic, [year], min_coverage).where(
         (F.col("month") == month) & F.col("mdt").isNotNull()
     )
