@@ -127,6 +127,23 @@ def point_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_point_catalog(t.points, t.point_time_span).select(*CATALOG_COLUMNS)
 
 
+def scan_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The point registry as delivered, with its declared schema."""
+    return Tables(spark, data_dir).points
+
+
+def scan_point_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each point's data availability, with its declared schema."""
+    return Tables(spark, data_dir).point_time_span
+
+
+def scan_roads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tourist roads with their road length, one row per road and link owner."""
+    t = Tables(spark, data_dir)
+    lengths = t.road_links.groupBy("road_id").agg(F.max("road_length_m").alias("road_length_m"))
+    return t.roads.select("road_id", "road_name").join(lengths, "road_id", "left")
+
+
 def road_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tourist roads by id and name, ranked in Norwegian alphabetical order, with the road count."""
     return build_road_names(Tables(spark, data_dir).roads)

@@ -27,6 +27,7 @@ from roadpulse.plans.catalog import (
     build_road_names,
 )
 from roadpulse.sources.tables import Tables
+from roadpulse.sources.tables import scan_point_index as read_point_index
 
 SUMMER_POINT_INDEX_COLUMNS = [
     "trp_id", "year", "month", "index_total", "index_total_p", "base_volume",
@@ -100,6 +101,15 @@ def _summer_index(t: Tables, years: Sequence[int] = DEFAULTS.index_years) -> Dat
 
 # ------------------------------------------------------------------------ queries
 
+def scan_point_index(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULTS.index_years
+) -> DataFrame:
+    """Published point indexes of the tourist-road points for the given years."""
+    t = Tables(spark, data_dir)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
+    return read_point_index(spark, data_dir, list(years), on_roads)
+
+
 def summer_point_index(
     spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULTS.index_years
 ) -> DataFrame:

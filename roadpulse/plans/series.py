@@ -24,6 +24,7 @@ from roadpulse.plans.catalog import (
     build_points_on_roads,
 )
 from roadpulse.sources.tables import Tables
+from roadpulse.sources.tables import scan_monthly_traffic as read_monthly
 
 
 def gated_facts(
@@ -101,6 +102,14 @@ def _curated(t: Tables) -> DataFrame:
 
 # ------------------------------------------------------------------------ queries
 
+def scan_monthly_traffic(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULTS.series_years
+) -> DataFrame:
+    """Published monthly traffic of the tourist-road points for the given years."""
+    t = Tables(spark, data_dir)
+    return read_monthly(spark, data_dir, list(years), _on_roads(t))
+
+
 def dense_monthly_traffic(
     spark: SparkSession,
     data_dir: str,

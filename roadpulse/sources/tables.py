@@ -8,6 +8,7 @@ and a drifted file fails at the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.sources.schemas import SCHEMAS
 
@@ -40,3 +41,27 @@ class Tables:
         if name not in self._cache:
             self._cache[name] = load(self.spark, self.base, name)
         return self._cache[name]
+
+
+def scan_monthly_traffic(
+    spark: SparkSession, base: str, years: list[int] | None = None, points: DataFrame | None = None
+) -> DataFrame:
+    """Monthly traffic of the given years (pushed to the scan) and, optionally, of the given points."""
+    df = load(spark, base, "monthly_traffic")
+    if years is not None:
+        df = df.where(F.col("year").isin(list(years)))
+    if points is not None:
+        df = df.join(points.select("trp_id"), "trp_id", "left_semi")
+    return df
+
+
+def scan_point_index(
+    spark: SparkSession, base: str, years: list[int] | None = None, points: DataFrame | None = None
+) -> DataFrame:
+    """Point indexes of the given years (pushed to the scan) and, optionally, of the given points."""
+    df = load(spark, base, "point_index")
+    if years is not None:
+        df = df.where(F.col("year").isin(list(years)))
+    if points is not None:
+        df = df.join(points.select("trp_id"), "trp_id", "left_semi")
+    return df

@@ -9,6 +9,17 @@ from roadpulse.plans.sql import names, reference_sql
 from tests.comparison import duckdb_rows, same_rows
 
 QUERIES = {
+    "scan_points": catalog.scan_points,
+    "scan_point_time_span": catalog.scan_point_time_span,
+    "scan_roads": catalog.scan_roads,
+    "scan_monthly_traffic": series.scan_monthly_traffic,
+    "scan_point_index": index.scan_point_index,
+    "road_index_table": index.road_index_table,
+    "network_index_table": index.network_index_table,
+    "summer_traffic_extract": series.summer_mdt_extract,
+    "busiest_point_comparison": selection.busiest_point_comparison,
+    "curated_point_comparison": selection.curated_point_comparison,
+    "selected_roads_export": selection.summer_selection,
     "point_catalog": catalog.point_catalog,
     "road_names": catalog.road_names,
     "points_on_roads": catalog.points_on_roads,
