@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from roadpulse.plans.catalog import (
     CATALOG_COLUMNS,
     TOURIST_ROAD_POINT_COLUMNS,
-    build_curated_catalog,
     build_point_catalog,
     build_points_on_roads,
     build_points_quarantine,
@@ -35,7 +34,12 @@ from roadpulse.plans.selection import (
     build_curated_point_july,
     build_summer_selection,
 )
-from roadpulse.plans.series import build_monthly_quarantine, build_profile, build_road_traffic_series, build_summer_mdt_extract
+from roadpulse.plans.series import (
+    build_monthly_quarantine,
+    build_profile,
+    build_road_traffic_series,
+    build_summer_mdt_extract,
+)
 from roadpulse.sources.outputs import OutputStore
 from roadpulse.sources.tables import Tables
 

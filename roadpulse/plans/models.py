@@ -9,7 +9,6 @@ of months and years (or reading back a clustering's few centroids).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.config import DEFAULTS, SUMMER_MONTHS
-from roadpulse.functions.columns import index_period, null_skipping_sum, volume_index, volume_index_from_sums
+from roadpulse.functions.columns import index_period, null_skipping_sum, volume_index_from_sums
 from roadpulse.operators.components import connected_components
 from roadpulse.operators.fixed_effects import fit_effects
 from roadpulse.plans.catalog import build_point_catalog, build_points_on_roads
