@@ -143,16 +143,22 @@ def start_daily_with_lateness(
         batch = batch.persist()
         table.merge(batch.where(is_accepted(lateness_days)))
         late_rows(batch, lateness_days).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-        seen = batch.agg(F.max("received_at").alias("wm")).withColumn("batch", F.lit(batch_id))
-        seen.write.mode("overwrite").parquet(f"{root}/progress/batch={batch_id}")
-        marks = spark.read.parquet(f"{root}/progress").agg(
-            F.max(F.when(F.col("batch") < batch_id, F.col("wm"))).alias("prev"),
-            F.max(F.when(F.col("batch") <= batch_id, F.col("wm"))).alias("now"),
-        ).collect()[0]
+        # The latest delivery seen so far is kept per batch, so each batch reads
+        # only its predecessor's mark.
+        previous = _read_or_none(spark, f"{root}/progress/batch={batch_id - 1}") if batch_id > 0 else None
+        prev = previous.collect()[0]["wm"] if previous is not None else None
+        latest = batch.agg(F.max("received_at").alias("wm")).collect()[0]["wm"]
+        now = max(x for x in (prev, latest) if x is not None) if (prev or latest) else None
+        spark.createDataFrame([(now,)], "wm timestamp_ntz").write.mode("overwrite").parquet(
+            f"{root}/progress/batch={batch_id}"
+        )
+        if now is None:
+            batch.unpersist()
+            return
         closing = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
-        window_closed = closing <= F.lit(marks["now"])
-        if marks["prev"] is not None:
-            window_closed = window_closed & (closing > F.lit(marks["prev"]))
+        window_closed = closing <= F.lit(now)
+        if prev is not None:
+            window_closed = window_closed & (closing > F.lit(prev))
         closed = table.read().where(window_closed) if table.exists() else None
         if closed is not None:
             closed.write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
@@ -205,8 +211,9 @@ def start_point_last_seen(
     """Per point: deliveries so far, latest valid hour, latest arrival; upserted per batch.
 
     The running aggregates live in Spark's state store; each batch's updated
-    points replace their rows in the stored table, written as a new version
-    ``v=<batch id>`` (a replayed batch rewrites the same version).
+    points replace their rows in the previous version, written as a new
+    version ``v=<batch id>`` (a replayed batch rewrites the same version), so a
+    batch reads one version of a point-sized table.
     """
     spark = stream.sparkSession
     root = table_root.rstrip("/")
@@ -217,7 +224,7 @@ def start_point_last_seen(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        previous = _latest_version(spark, root, below=batch_id)
+        previous = _read_or_none(spark, f"{root}/v={batch_id - 1}") if batch_id > 0 else None
         merged = updates
         if previous is not None:
             merged = previous.join(updates.select("trp_id"), "trp_id", "left_anti").unionByName(updates)
@@ -228,12 +235,10 @@ def start_point_last_seen(
     return writer.start()
 
 
-def _latest_version(spark: SparkSession, root: str, below: int | None = None) -> DataFrame | None:
+def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
     versions = _read_or_none(spark, root)
     if versions is None:
         return None
-    if below is not None:
-        versions = versions.where(F.col("v") < below)
     latest = versions.agg(F.max("v").alias("v"))
     return versions.join(latest, "v", "left_semi").drop("v")
 
