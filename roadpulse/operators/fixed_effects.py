@@ -65,28 +65,38 @@ class EffectsFit:
 
 
 def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year: str = "year") -> EffectsFit:
-    """Fit ``y ~ unit + month + year`` by least squares over ``rows`` (no NULL ``y``)."""
-    levels = rows.agg(
-        F.array_sort(F.collect_set(month)).alias("m"), F.array_sort(F.collect_set(year)).alias("y")
-    ).collect()[0]
-    months, years = list(levels["m"] or []), list(levels["y"] or [])
-    indicators = [F.col(month) == m for m in months] + [F.col(year) == yv for yv in years]
-    k = len(indicators)
+    """Fit ``y ~ unit + month + year`` by least squares over ``rows`` (no NULL ``y``).
+
+    Two Spark aggregations: one over (month, year) cells, which gives the levels
+    and every row-level sum, and one over units.
+    """
+    cells = rows.groupBy(month, year).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")
+    ).collect()
+    months = sorted({c[month] for c in cells})
+    years = sorted({c[year] for c in cells})
+    pos = {("m", m): i for i, m in enumerate(months)}
+    pos.update({("y", yv): len(months) + i for i, yv in enumerate(years)})
+    k = len(pos)
 
+    # Row-level sums: sum z z' and sum z y, from the cell counts and sums.
+    gram = np.zeros((k, k))
+    rhs = np.zeros(k)
+    for c in cells:
+        i, j = pos[("m", c[month])], pos[("y", c[year])]
+        gram[i, i] += c["n"]
+        gram[j, j] += c["n"]
+        gram[i, j] += c["n"]
+        gram[j, i] += c["n"]
+        rhs[i] += c["sy"]
+        rhs[j] += c["sy"]
+
+    indicators = [F.col(month) == m for m in months] + [F.col(year) == yv for yv in years]
     units = rows.groupBy(unit).agg(
         F.count(F.lit(1)).alias("_n"),
         F.avg(y).alias("_ybar"),
         *[F.sum(ind.cast("double")).alias(f"_c_{i}") for i, ind in enumerate(indicators)],
     )
-    # Row-level sums: sum z z' and sum z y.
-    row_sums = rows.agg(
-        *[
-            F.sum((indicators[i] & indicators[j]).cast("double")).alias(f"zz_{i}_{j}")
-            for i in range(k)
-            for j in range(i, k)
-        ],
-        *[F.sum(F.when(indicators[i], F.col(y)).otherwise(F.lit(0.0))).alias(f"zy_{i}") for i in range(k)],
-    ).collect()[0]
     # Unit-level sums: sum c c' / n and sum c * ybar.
     unit_sums = units.agg(
         *[
@@ -95,15 +105,12 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
             for j in range(i, k)
         ],
         *[F.sum(F.col(f"_c_{i}") * F.col("_ybar")).alias(f"cy_{i}") for i in range(k)],
-    ).collect()[0]
-
-    gram = np.zeros((k, k))
-    rhs = np.zeros(k)
+    ).collect()[0] if k else None
     for i in range(k):
-        rhs[i] = (row_sums[f"zy_{i}"] or 0.0) - (unit_sums[f"cy_{i}"] or 0.0)
+        rhs[i] -= unit_sums[f"cy_{i}"] or 0.0
         for j in range(i, k):
-            v = (row_sums[f"zz_{i}_{j}"] or 0.0) - (unit_sums[f"cc_{i}_{j}"] or 0.0)
-            gram[i, j] = gram[j, i] = v
+            gram[i, j] -= unit_sums[f"cc_{i}_{j}"] or 0.0
+            gram[j, i] = gram[i, j]
     if k:
         eigval, eigvec = np.linalg.eigh(gram)
         cutoff = max(eigval.max(), 1.0) * 1e-10

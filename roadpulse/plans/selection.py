@@ -9,7 +9,7 @@ the hand-picked points on other holiday roads.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,30 +23,47 @@ from roadpulse.plans.series import build_curated_series, build_road_traffic_seri
 from roadpulse.sources.tables import Tables
 
 
-@dataclass
 class Inputs:
-    """The derived tables the selections work on, built once per plan."""
+    """The derived tables the selections work on, each built on first use.
 
-    on_roads: DataFrame
-    series: DataFrame
-    summer_index: DataFrame
-    curated: DataFrame
-    curated_series: DataFrame
-    curated_index: DataFrame
+    Building a gap-explicit series reads its calendar from the data, so
+    tables an analysis does not need are never built.
+    """
+
+    def __init__(self, t: Tables):
+        self.t = t
 
     @classmethod
     def from_tables(cls, t: Tables) -> "Inputs":
-        catalog = build_point_catalog(t.points, None)
-        on_roads = build_points_on_roads(catalog, t.road_links)
-        curated = build_curated_catalog(catalog, t.curated_points)
-        return cls(
-            on_roads=on_roads,
-            series=build_road_traffic_series(t.monthly_traffic, on_roads),
-            summer_index=build_summer_point_index(t.point_index, on_roads),
-            curated=curated,
-            curated_series=build_curated_series(t.monthly_traffic, curated),
-            curated_index=build_curated_point_index(t.point_index, curated),
-        )
+        return cls(t)
+
+    @cached_property
+    def catalog(self) -> DataFrame:
+        return build_point_catalog(self.t.points, None)
+
+    @cached_property
+    def on_roads(self) -> DataFrame:
+        return build_points_on_roads(self.catalog, self.t.road_links)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        return build_road_traffic_series(self.t.monthly_traffic, self.on_roads)
+
+    @cached_property
+    def summer_index(self) -> DataFrame:
+        return build_summer_point_index(self.t.point_index, self.on_roads)
+
+    @cached_property
+    def curated(self) -> DataFrame:
+        return build_curated_catalog(self.catalog, self.t.curated_points)
+
+    @cached_property
+    def curated_series(self) -> DataFrame:
+        return build_curated_series(self.t.monthly_traffic, self.curated)
+
+    @cached_property
+    def curated_index(self) -> DataFrame:
+        return build_curated_point_index(self.t.point_index, self.curated)
 
 
 KEY3 = ["trp_id", "year", "month"]
