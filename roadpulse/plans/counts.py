@@ -276,14 +276,19 @@ def approx_hourly_volume_quantiles(
 
 
 def approx_active_detectors_by_month(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01
+    spark: SparkSession, data_dir: str, lg_config_k: int = 14
 ) -> DataFrame:
-    """Approximate distinct detectors and points with valid data per month, and exact row counts."""
+    """Approximate distinct detectors and points with valid data per month, and exact row counts.
+
+    Uses HyperLogLog sketches (``hll_sketch_agg``): each task builds a compact
+    binary sketch per month and only sketches are shuffled and merged.  With
+    ``lg_config_k = 14`` the relative standard error is about 0.8%.
+    """
     valid = build_valid_current(_hourly(spark, data_dir), carry=("trp_id", "volume"))
     return valid.groupBy(
         F.year("hour_start").alias("year"), F.month("hour_start").alias("month")
     ).agg(
-        F.approx_count_distinct("sensor_id", rsd).alias("n_detectors"),
-        F.approx_count_distinct("trp_id", rsd).alias("n_points"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", lg_config_k)).alias("n_detectors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("trp_id", lg_config_k)).alias("n_points"),
         F.count(F.lit(1)).alias("n_rows"),
     )
