@@ -127,11 +127,15 @@ class OutputStore:
         return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
 
     def current_path(self, name: str) -> str:
-        """Path of the latest committed run of ``name``."""
+        """Path of ``name`` as this run committed it, else of its latest committed run."""
         rows = (
             self.commits()
             .where(F.col("name") == name)
-            .orderBy(F.col("committed_at").desc(), F.col("run_id").desc())
+            .orderBy(
+                (F.col("run_id") == self.run_id).desc(),
+                F.col("committed_at").desc(),
+                F.col("run_id").desc(),
+            )
             .select("path")
             .limit(1)
             .collect()
