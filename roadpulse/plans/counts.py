@@ -140,15 +140,22 @@ def hourly_counts_ingest(
 
     The current rows are range-partitioned by (hour_start, sensor_id) for the
     deduplication; this also satisfies the aggregation's clustering, so the
-    feed is shuffled once and each date folder receives few files.
+    feed is shuffled once and each date folder receives few files.  Valid and
+    quarantined rows are written by the same job, as the ``status=valid`` and
+    ``status=quarantine`` parts of one dataset, so the feed is read and
+    deduplicated once.
     """
     hourly = _hourly(spark, data_dir)
     current = build_current_hourly(hourly.repartitionByRange("hour_start", "sensor_id"))
     store = OutputStore(spark, out_root)
-    dated = current.withColumn("date", F.to_date("hour_start"))
-    store.save("hourly_quarantine", dated.where(~is_valid_volume()).withColumn("reason", invalid_reason()),
-               partition_by=["date"])
-    store.save("hourly_valid", dated.where(is_valid_volume()), partition_by=["date"])
+    reason = invalid_reason()
+    rows = current.withColumn("reason", reason).withColumn(
+        "status", F.when(reason.isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    ).withColumn("date", F.to_date("hour_start"))
+    store.save_split(
+        "hourly_current", rows, "status",
+        {"valid": "hourly_valid", "quarantine": "hourly_quarantine"}, partition_by=["date"],
+    )
     return store.load("hourly_valid").select(*HOURLY_COLUMNS)
 
 

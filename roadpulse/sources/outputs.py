@@ -102,6 +102,33 @@ class OutputStore:
         self._commit(name, path, "parquet", n_rows)
         return path
 
+    def save_split(
+        self,
+        name: str,
+        df: DataFrame,
+        split_col: str,
+        parts: dict[str, str],
+        partition_by: list[str] | None = None,
+    ) -> dict[str, str]:
+        """Write ``df`` once, partitioned by ``split_col``, and commit each part under its own name.
+
+        ``parts`` maps a value of ``split_col`` to the output name of that part.
+        One job writes every part, so the input plan runs once; each part's row
+        count is observed during that write.
+        """
+        path = self._run_path(name)
+        observation = Observation(f"rows_{name}")
+        counts = [F.count(F.when(F.col(split_col) == v, 1)).alias(f"n_{i}") for i, v in enumerate(parts)]
+        writer = df.observe(observation, *counts).write.mode("errorifexists")
+        writer.partitionBy(split_col, *(partition_by or [])).parquet(path)
+        seen = observation.get
+        out = {}
+        for i, (value, part_name) in enumerate(parts.items()):
+            part_path = f"{path}/{split_col}={value}"
+            self._commit(part_name, part_path, "parquet", seen[f"n_{i}"])
+            out[part_name] = part_path
+        return out
+
     def export_csv(self, name: str, df: DataFrame, order_by: list | None = None) -> str:
         """Write a headed UTF-8 CSV table for spreadsheet users and commit it.
 
