@@ -146,7 +146,10 @@ def hourly_counts_ingest(
     deduplicated once.
     """
     hourly = _hourly(spark, data_dir)
-    current = build_current_hourly(hourly.repartitionByRange("hour_start", "sensor_id"))
+    # An explicit count keeps the write parallel: adaptive execution would
+    # merge the ranges of a small feed into one task writing every date folder.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    current = build_current_hourly(hourly.repartitionByRange(n_parts, "hour_start", "sensor_id"))
     store = OutputStore(spark, out_root)
     reason = invalid_reason()
     rows = current.withColumn("reason", reason).withColumn(
