@@ -185,7 +185,12 @@ def read_daily(spark: SparkSession, table_root: str) -> DataFrame:
 def start_quarantine(
     stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Append each invalid delivery once, with its reason, whether or not it is later superseded."""
+    """Append each invalid delivery once, with its reason, whether or not it is later superseded.
+
+    The table is partitioned by the date of ``hour_start``; the duplicate check
+    of a batch reads only the dates the batch carries (pruned at run time), so
+    its cost follows the batch, not the table.
+    """
     spark = stream.sparkSession
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -194,11 +199,13 @@ def start_quarantine(
             .select("trp_id", "sensor_id", "hour_start", "received_at", "volume")
             .dropDuplicates(QUARANTINE_KEY)
             .withColumn("reason", invalid_reason())
+            .withColumn("date", F.to_date("hour_start"))
         )
         stored = _read_or_none(spark, table_path)
         if stored is not None:
-            invalid = invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
-        invalid.write.mode("append").parquet(table_path)
+            touched = stored.join(invalid.select("date").distinct(), "date", "left_semi")
+            invalid = invalid.join(touched.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
+        invalid.write.mode("append").partitionBy("date").parquet(table_path)
 
     return _start(stream, append, checkpoint, available_now)
 
