@@ -70,3 +70,31 @@ def test_volume_index_and_strict_mean(spark):
 def test_half_to_even(spark):
     got = one_col(spark, [2.5, 3.5, -2.5, 0.25], lambda c: F.bround(c, 0), "double")
     assert got == [2.0, 4.0, -2.0, 0.0]
+
+
+def _title_case_reference(text):
+    out, prev_word = [], False
+    for ch in text:
+        word = ch.isalpha() or ch.isdigit()
+        out.append(ch.lower() if prev_word and word else ch.upper() if word else ch)
+        if not word:
+            out[-1] = ch
+        prev_word = word
+    return "".join(out)
+
+
+def test_title_case_matches_rule_on_random_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("abcæøåABCÆØÅéÉ0189 -()'./"))
+    samples = []
+
+    @settings(max_examples=300, deadline=None, derandomize=True)
+    @given(st.text(alphabet, max_size=24))
+    def collect(text):
+        samples.append(text)
+
+    collect()
+    got = one_col(spark, samples, title_case)
+    assert got == [_title_case_reference(t) for t in samples]
