@@ -67,8 +67,9 @@ class EffectsFit:
 def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year: str = "year") -> EffectsFit:
     """Fit ``y ~ unit + month + year`` by least squares over ``rows`` (no NULL ``y``).
 
-    Two Spark aggregations: one over (month, year) cells, which gives the levels
-    and every row-level sum, and one over units.
+    Two small collected aggregations over (month, year) cells: one gives the
+    levels and every row-level sum, the other (rows joined to their unit's
+    level shares) every unit-level sum.
     """
     cells = rows.groupBy(month, year).agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")
@@ -97,20 +98,26 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
         F.avg(y).alias("_ybar"),
         *[F.sum(ind.cast("double")).alias(f"_c_{i}") for i, ind in enumerate(indicators)],
     )
-    # Unit-level sums: sum c c' / n and sum c * ybar.
-    unit_sums = units.agg(
-        *[
-            F.sum(F.col(f"_c_{i}") * F.col(f"_c_{j}") / F.col("_n")).alias(f"cc_{i}_{j}")
-            for i in range(k)
-            for j in range(i, k)
-        ],
-        *[F.sum(F.col(f"_c_{i}") * F.col("_ybar")).alias(f"cy_{i}") for i in range(k)],
-    ).collect()[0] if k else None
-    for i in range(k):
-        rhs[i] -= unit_sums[f"cy_{i}"] or 0.0
-        for j in range(i, k):
-            gram[i, j] -= unit_sums[f"cc_{i}_{j}"] or 0.0
-            gram[j, i] = gram[i, j]
+    unit_table = units.select(
+        unit, "_n", "_ybar", *[(F.col(f"_c_{i}") / F.col("_n")).alias(f"_frac_{i}") for i in range(k)]
+    )
+    # Unit-level sums, taken through the rows of each (month, year) cell:
+    # sum_u c_u c_u' / n_u = sum_rows z_r (c_u / n_u)' and sum_u c_u ybar_u = sum_rows z_r ybar_u.
+    through_rows = (
+        rows.select(unit, month, year)
+        .join(unit_table, unit)
+        .groupBy(month, year)
+        .agg(F.sum("_ybar").alias("_sybar"), *[F.sum(f"_frac_{i}").alias(f"_sf_{i}") for i in range(k)])
+        .collect()
+        if k
+        else []
+    )
+    for c in through_rows:
+        for i in (pos[("m", c[month])], pos[("y", c[year])]):
+            rhs[i] -= c["_sybar"]
+            for j in range(k):
+                gram[i, j] -= c[f"_sf_{j}"]
+    gram = (gram + gram.T) / 2.0
     if k:
         eigval, eigvec = np.linalg.eigh(gram)
         cutoff = max(eigval.max(), 1.0) * 1e-10
@@ -118,7 +125,4 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
         null_space = eigvec[:, eigval <= cutoff]
     else:
         beta, null_space = np.zeros(0), np.zeros((0, 0))
-    unit_table = units.select(
-        unit, "_n", "_ybar", *[(F.col(f"_c_{i}") / F.col("_n")).alias(f"_frac_{i}") for i in range(k)]
-    )
     return EffectsFit(months, years, beta, null_space, unit_table, unit)
