@@ -71,6 +71,8 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
     levels and every row-level sum, the other (rows joined to their unit's
     level shares) every unit-level sum.
     """
+    # Both aggregations below read the same rows; keep them for the fit only.
+    rows = rows.persist()
     cells = rows.groupBy(month, year).agg(
         F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy")
     ).collect()
@@ -117,6 +119,7 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
             rhs[i] -= c["_sybar"]
             for j in range(k):
                 gram[i, j] -= c[f"_sf_{j}"]
+    rows.unpersist()
     gram = (gram + gram.T) / 2.0
     if k:
         eigval, eigvec = np.linalg.eigh(gram)
