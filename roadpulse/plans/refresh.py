@@ -1,16 +1,20 @@
 """Incremental maintenance of stored tables.
 
 ``DailyCountsTable`` keeps a daily-volume table current as hourly deliveries
-arrive, without rebuilding it.  It stores two Parquet tables partitioned by
-month (``period``, the first day of the month): the current row of every
-detector-hour (valid or not, because an invalid latest delivery still
-supersedes earlier ones) and the daily totals.  A batch touches only the
-months it carries: those partitions of the current-row table are merged
-(latest ``received_at`` wins) and rewritten with dynamic partition overwrite,
-and the same months of the daily table are recomputed from them.  Merging is
-idempotent: a batch applied twice leaves both tables unchanged.  Month
-partitions keep the file count low while still bounding the rewrite to the
-period that late deliveries and corrections reach.
+arrive, without rebuilding it.  It stores two Parquet tables: the current row
+of every detector-hour (valid or not, because an invalid latest delivery still
+supersedes earlier ones), partitioned by ``period`` and a detector hash
+``bucket``, and the daily totals, partitioned by ``period``.  A batch touches
+only the (period, bucket) slices it carries: those slices of the current-row
+table are merged (latest ``received_at`` wins) and rewritten with dynamic
+partition overwrite, and the daily totals of the touched periods are
+recomputed.  Merging is idempotent: a batch applied twice leaves both tables
+unchanged.
+
+The period is a month (few partitions, suited to modest feeds) or a date; on
+a large feed use date periods and enough buckets that one slice is a few
+hundred megabytes, so a batch of late deliveries and corrections rewrites only
+the slices it reaches.
 
 A point-day whose current hours are all invalid is stored with ``n_hours = 0``
 so that its partition is rewritten too; :meth:`DailyCountsTable.read` hides
@@ -39,37 +43,54 @@ from roadpulse.sources.schemas import HOURLY_COUNTS
 from roadpulse.sources.tables import Tables
 
 
-def _dated(df: DataFrame) -> DataFrame:
-    return df.withColumn("date", F.to_date("hour_start")).withColumn(
-        "period", F.trunc("hour_start", "month")
-    )
+def _period_of(day: F.Column, period: str) -> F.Column:
+    if period == "month":
+        return F.trunc(day, "month")
+    if period == "date":
+        return day
+    raise ValueError(f"period must be 'month' or 'date', not {period!r}")
 
 
-def _daily_with_empty_days(current: DataFrame) -> DataFrame:
+def _daily_with_empty_days(current: DataFrame, period: str) -> DataFrame:
     """Daily totals of current rows; point-days without a valid hour get ``n_hours = 0``."""
     valid = is_valid_volume()
     point_hours = current.groupBy("trp_id", "date", "hour_start").agg(
         F.sum(F.when(valid, F.col("volume"))).alias("volume"),
         F.max(valid.cast("int")).alias("_valid"),
     )
-    return point_hours.groupBy("trp_id", "date", F.trunc("date", "month").alias("period")).agg(
+    return point_hours.groupBy("trp_id", "date", _period_of(F.col("date"), period).alias("period")).agg(
         F.coalesce(F.sum(F.when(F.col("_valid") == 1, F.col("volume"))), F.lit(0)).cast("bigint").alias("volume"),
         F.sum("_valid").cast("bigint").alias("n_hours"),
     )
 
 
 class DailyCountsTable:
-    """A daily-volume table at ``path`` kept current by merging hourly deliveries."""
+    """A daily-volume table at ``path`` kept current by merging hourly deliveries.
+
+    ``period`` is ``"month"`` or ``"date"``; ``buckets`` splits each period of
+    the current-row table by a hash of the detector id.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, period: str = "month", buckets: int = 1):
+        _period_of(F.lit(None), period)
         self.spark = spark
         self.path = path.rstrip("/")
+        self.period = period
+        self.buckets = max(int(buckets), 1)
         self.current_path = f"{self.path}/hourly_current"
         self.daily_path = f"{self.path}/daily"
 
-    def _write(self, df: DataFrame, path: str, overwrite_dates: bool) -> None:
-        writer = df.write.partitionBy("period")
-        if overwrite_dates:
+    def _keyed(self, df: DataFrame) -> DataFrame:
+        day = F.to_date("hour_start")
+        return (
+            df.withColumn("date", day)
+            .withColumn("period", _period_of(day, self.period))
+            .withColumn("bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(self.buckets)).cast("int"))
+        )
+
+    def _write(self, df: DataFrame, path: str, parts: list[str], replace: bool) -> None:
+        writer = df.write.partitionBy(*parts)
+        if replace:
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         else:
             writer = writer.mode("errorifexists")
@@ -77,31 +98,32 @@ class DailyCountsTable:
 
     def initialize(self, rows: DataFrame) -> None:
         """Build the stored tables from a first set of hourly rows."""
-        current = _dated(build_current_hourly(rows))
-        self._write(current, self.current_path, overwrite_dates=False)
+        current = self._keyed(build_current_hourly(rows))
+        self._write(current, self.current_path, ["period", "bucket"], replace=False)
         stored = self.spark.read.parquet(self.current_path)
-        self._write(_daily_with_empty_days(stored), self.daily_path, overwrite_dates=False)
+        self._write(_daily_with_empty_days(stored, self.period), self.daily_path, ["period"], replace=False)
 
     def merge(self, batch: DataFrame) -> None:
         """Merge one batch of hourly deliveries into the stored tables."""
         ensure_checkpoint_dir(self.spark)
         incoming = batch.select(*HOURLY_COLUMNS)
-        periods = _dated(incoming).select("period").distinct()
-        stored = self._stored_current().join(periods, "period", "left_semi")
-        merged = _dated(build_current_hourly(stored.select(*HOURLY_COLUMNS).unionByName(incoming)))
-        # The merged partitions replace files they were read from, so cut the
+        slices = self._keyed(incoming).select("period", "bucket").distinct()
+        stored = self._stored_current().join(slices, ["period", "bucket"], "left_semi")
+        merged = self._keyed(build_current_hourly(stored.select(*HOURLY_COLUMNS).unionByName(incoming)))
+        # The merged slices replace files they were read from, so cut the
         # lineage first (to the shared checkpoint folder).
         merged = merged.checkpoint(eager=True)
-        self._write(merged, self.current_path, overwrite_dates=True)
-        self._write(_daily_with_empty_days(merged), self.daily_path, overwrite_dates=True)
+        self._write(merged, self.current_path, ["period", "bucket"], replace=True)
+        periods = slices.select("period").distinct()
+        touched = self.spark.read.parquet(self.current_path).join(periods, "period", "left_semi")
+        self._write(_daily_with_empty_days(touched, self.period), self.daily_path, ["period"], replace=True)
 
     def _stored_current(self) -> DataFrame:
         """The stored current rows, or an empty table before the first merge."""
         try:
             return self.spark.read.parquet(self.current_path)
         except AnalysisException:
-            empty = self.spark.createDataFrame([], HOURLY_COUNTS)
-            return _dated(empty)
+            return self._keyed(self.spark.createDataFrame([], HOURLY_COUNTS))
 
     def exists(self) -> bool:
         try:
@@ -110,9 +132,6 @@ class DailyCountsTable:
         except AnalysisException:
             return False
 
-    def affected_periods(self, batch: DataFrame) -> DataFrame:
-        return _dated(batch.select("hour_start")).select("period").distinct()
-
     def read(self) -> DataFrame:
         """The stored daily table: one row per point-day with a valid hour."""
         return self.spark.read.parquet(self.daily_path).where(F.col("n_hours") > 0).select(*DAILY_COLUMNS)
@@ -124,6 +143,8 @@ def daily_counts_upsert(
     cutoff: str = "2023-07-01 00:00:00",
     n_batches: int = 4,
     out_root: str | None = None,
+    period: str = "month",
+    buckets: int = 1,
 ) -> DataFrame:
     """Build the daily table from deliveries before ``cutoff``, then merge the rest in batches.
 
@@ -133,7 +154,7 @@ def daily_counts_upsert(
     """
     hourly = Tables(spark, data_dir).hourly_counts
     store = OutputStore(spark, out_root)
-    table = DailyCountsTable(spark, f"{store.root}/daily_counts/run={store.run_id}")
+    table = DailyCountsTable(spark, f"{store.root}/daily_counts/run={store.run_id}", period, buckets)
     cut = F.to_timestamp_ntz(F.lit(cutoff))
     table.initialize(hourly.where(F.col("received_at") < cut))
     later = hourly.where(F.col("received_at") >= cut)

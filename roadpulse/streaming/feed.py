@@ -66,19 +66,22 @@ def start_daily_counts(
     checkpoint: str,
     with_monthly: bool = False,
     available_now: bool = False,
+    period: str = "month",
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Merge each micro-batch into the daily table at ``table_root``.
 
     With ``with_monthly`` the monthly MDT and coverage rows of the months a
-    batch touches are recomputed and replaced in place.
+    batch touches are recomputed and replaced in place.  ``period`` and
+    ``buckets`` set the stored table's slices (see ``DailyCountsTable``).
     """
     spark = stream.sparkSession
-    table = DailyCountsTable(spark, table_root)
+    table = DailyCountsTable(spark, table_root, period, buckets)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch)
         if with_monthly:
-            periods = table.affected_periods(batch)
+            periods = batch.select(F.trunc("hour_start", "month").alias("period")).distinct()
             daily = table.read().withColumn("period", F.trunc("date", "month")).join(periods, "period", "left_semi")
             monthly = build_monthly_from_daily(daily).withColumn(
                 "period", F.make_date("year", "month", F.lit(1))
@@ -127,6 +130,8 @@ def start_daily_with_lateness(
     checkpoint: str,
     lateness_days: int = 7,
     available_now: bool = False,
+    period: str = "month",
+    buckets: int = 1,
 ) -> StreamingQuery:
     """Daily totals that accept deliveries up to ``lateness_days`` after their day ends.
 
@@ -137,7 +142,7 @@ def start_daily_with_lateness(
     """
     spark = stream.sparkSession
     root = table_root.rstrip("/")
-    table = DailyCountsTable(spark, f"{root}/daily")
+    table = DailyCountsTable(spark, f"{root}/daily", period, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -90,3 +90,12 @@ def test_upsert_batch_applied_twice_is_noop(spark, sf001):
     table.merge(later)
     assert same_rows(_rows(table.read()), once) is None
     assert same_rows(once, _rows(counts.daily_counts_from_hourly(spark, sf001))) is None
+
+
+def test_upsert_with_date_periods_and_buckets(spark, sf001):
+    hourly = load(spark, sf001, "hourly_counts")
+    table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily", period="date", buckets=4)
+    cut = F.to_timestamp_ntz(F.lit("2022-06-01 00:00:00"))
+    table.initialize(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") >= cut))
+    assert same_rows(_rows(table.read()), _rows(counts.daily_counts_from_hourly(spark, sf001))) is None
