@@ -138,7 +138,7 @@ def scan_point_time_span(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_roads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tourist roads with their road length, one row per road and link owner."""
+    """Tourist roads, one row per road, with the road length in metres from its link rows."""
     t = Tables(spark, data_dir)
     lengths = t.road_links.groupBy("road_id").agg(F.max("road_length_m").alias("road_length_m"))
     return t.roads.select("road_id", "road_name").join(lengths, "road_id", "left")
