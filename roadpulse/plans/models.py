@@ -12,7 +12,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import DEFAULTS, SUMMER_MONTHS
@@ -223,18 +223,19 @@ def hourly_volume_anomalies(
         (F.weekday("hour_start") + 1).alias("weekday"), F.hour("hour_start").alias("hour"),
         F.month("hour_start").alias("month"), F.log1p("volume").alias("lv"),
     )
-    weekly = ph.groupBy("trp_id", "weekday", "hour").agg(_median("lv").alias("weekly"))
-    step1 = ph.join(weekly, ["trp_id", "weekday", "hour"])
-    seasonal = step1.groupBy("trp_id", "month").agg(_median(F.col("lv") - F.col("weekly")).alias("seasonal"))
-    fitted = step1.join(seasonal, ["trp_id", "month"]).withColumn(
-        "resid", F.col("lv") - F.col("weekly") - F.col("seasonal")
-    )
-    scale = fitted.groupBy("trp_id").agg(
-        F.greatest(F.lit(1.4826) * _median(F.abs("resid")), F.lit(min_scale)).alias("scale")
-    )
-    scored = fitted.join(scale, "trp_id").where(F.col("scale") > 0).withColumn(
-        "score", F.col("resid") / F.col("scale")
-    )
+    # Point hours are bounded per point (8,784 a year), so one shuffle by point
+    # serves all three per-point windows below without further exchanges.
+    by_point = ph.repartition("trp_id")
+    cell = Window.partitionBy("trp_id", "weekday", "hour")
+    season = Window.partitionBy("trp_id", "month")
+    point = Window.partitionBy("trp_id")
+    fitted = (
+        by_point.withColumn("weekly", _median("lv").over(cell))
+        .withColumn("seasonal", _median(F.col("lv") - F.col("weekly")).over(season))
+        .withColumn("resid", F.col("lv") - F.col("weekly") - F.col("seasonal"))
+        .withColumn("scale", F.greatest(F.lit(1.4826) * _median(F.abs("resid")).over(point), F.lit(min_scale)))
+    )
+    scored = fitted.withColumn("score", F.col("resid") / F.col("scale"))
     return scored.where(F.abs("score") > threshold).select(
         "trp_id", "hour_start", "volume",
         F.expm1(F.col("weekly") + F.col("seasonal")).alias("expected_volume"), "score",
