@@ -77,16 +77,11 @@ QUERIES = {
     "hourly_profile_by_weekday": counts.hourly_profile_by_weekday,
     "design_hour_volume": counts.design_hour_volume,
 }
-# Checked against the same SQL through their streaming jobs in the driver-side tests.
-STREAMING = {
-    "counts_stream_restart", "stream_monthly_mdt", "stream_daily_totals_with_lateness",
-    "stream_late_rows", "stream_hourly_quarantine", "stream_point_last_seen",
-}
 SLOW = {"daily_counts_upsert", "hourly_counts_ingest", "tourist_road_report"}
 
 
 def test_every_reference_has_a_query():
-    assert set(names()) - STREAMING <= set(QUERIES)
+    assert set(names()) <= set(QUERIES)
 
 
 def _compare(spark, folder, name):
