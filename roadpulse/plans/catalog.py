@@ -19,7 +19,7 @@ from roadpulse.functions.columns import (
     strip_all,
     title_case,
 )
-from roadpulse.operators.relational import first_row_per_key, ordered_distinct_list
+from roadpulse.operators.relational import first_row_per_key
 from roadpulse.sources.tables import Tables
 
 CATALOG_COLUMNS = [
@@ -80,15 +80,32 @@ def build_points_on_roads(catalog: DataFrame, road_links: DataFrame) -> DataFram
 
 
 def build_tourist_road_points(on_roads: DataFrame) -> DataFrame:
-    """Points on roads with each road's point count and ordered road-number and county lists."""
-    counts = on_roads.groupBy("road_id").agg(F.count(F.lit(1)).alias("n_trps"))
-    roads_list = ordered_distinct_list(
-        on_roads, "road_id", F.coalesce(F.col("road_category_and_number"), F.lit("NA")), "source_order"
-    ).withColumnRenamed("_list", "roads")
-    county_list = ordered_distinct_list(
-        on_roads, "road_id", F.coalesce(F.col("county_name"), F.lit("NA")), "source_order"
-    ).withColumnRenamed("_list", "counties")
-    stats = counts.join(roads_list, "road_id").join(county_list, "road_id")
+    """Points on roads with each road's point count and ordered road-number and county lists.
+
+    The count and both lists come from one aggregation chain: each point
+    contributes a (road, kind, value) row per kind, reduced to its first
+    ``source_order`` per distinct value, so a road's lists hold only its
+    distinct values.
+    """
+    def kind(name: str, value) -> DataFrame:
+        return on_roads.select("road_id", F.lit(name).alias("_kind"), value.alias("_v"), "source_order")
+
+    values = (
+        kind("point", F.col("trp_id"))
+        .unionByName(kind("road", F.coalesce(F.col("road_category_and_number"), F.lit("NA"))))
+        .unionByName(kind("county", F.coalesce(F.col("county_name"), F.lit("NA"))))
+    )
+    firsts = values.groupBy("road_id", "_kind", "_v").agg(F.min("source_order").alias("_o"))
+
+    def ordered(name: str):
+        items = F.collect_list(F.when(F.col("_kind") == name, F.struct("_o", "_v")))
+        return F.array_join(F.transform(F.array_sort(items), lambda s: s["_v"]), ", ")
+
+    stats = firsts.groupBy("road_id").agg(
+        F.count(F.when(F.col("_kind") == "point", 1)).alias("n_trps"),
+        ordered("road").alias("roads"),
+        ordered("county").alias("counties"),
+    )
     return on_roads.join(stats, "road_id", "left")
 
 

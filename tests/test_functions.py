@@ -98,3 +98,14 @@ def test_title_case_matches_rule_on_random_text(spark):
     collect()
     got = one_col(spark, samples, title_case)
     assert got == [_title_case_reference(t) for t in samples]
+
+
+def test_ordered_distinct_list_first_seen(spark):
+    from roadpulse.operators.relational import ordered_distinct_list
+
+    df = spark.createDataFrame(
+        [(1, "Nordland", 3), (1, "Innlandet", 2), (1, "Nordland", 1), (2, None, 5), (2, "Viken", 6)],
+        "g int, v string, o int",
+    )
+    got = {r.g: r._list for r in ordered_distinct_list(df, "g", F.coalesce(F.col("v"), F.lit("NA")), "o").collect()}
+    assert got == {1: "Nordland, Innlandet", 2: "NA, Viken"}
