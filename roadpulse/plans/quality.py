@@ -72,3 +72,30 @@ def detector_lane_history(spark: SparkSession, data_dir: str) -> DataFrame:
             F.timestamp_diff("HOUR", prev_end, F.col("first_hour")) - 1,
         ).cast("bigint").alias("gap_hours"),
     )
+
+
+def lane_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lane's monthly share of its point's valid volume, and the change from the previous month.
+
+    A lane whose share drops sharply while the point's total holds is the
+    usual sign of a detector that under-counts, often right after a
+    replacement.  Built from the valid current hourly rows summed per point,
+    lane and month (bounded groups), then per-point and per-lane windows.
+    ``share_change`` compares with the lane's share in the previous calendar
+    month and is NULL when that month has no volume for the lane.
+    """
+    valid = build_valid_current(Tables(spark, data_dir).hourly_counts, carry=("trp_id", "lane", "volume"))
+    lanes = valid.groupBy(
+        "trp_id", "lane", F.year("hour_start").alias("year"), F.month("hour_start").alias("month")
+    ).agg(F.sum("volume").alias("lane_volume"))
+    point_month = Window.partitionBy("trp_id", "year", "month")
+    with_share = lanes.withColumn("point_volume", F.sum("lane_volume").over(point_month)).withColumn(
+        "share", F.when(F.col("point_volume") > 0, F.col("lane_volume") / F.col("point_volume"))
+    )
+    month_no = F.col("year") * 12 + F.col("month")
+    lane_order = Window.partitionBy("trp_id", "lane").orderBy(month_no)
+    prev_share = F.when(F.lag(month_no).over(lane_order) == month_no - 1, F.lag("share").over(lane_order))
+    return with_share.select(
+        "trp_id", "lane", "year", "month", "lane_volume", "point_volume", "share",
+        (F.col("share") - prev_share).alias("share_change"),
+    )

@@ -55,3 +55,29 @@ def test_detector_history_one_row_per_detector(spark, data_root):
     folder = os.path.join(data_root, "odd")
     df = quality.detector_lane_history(spark, folder)
     assert df.groupBy("trp_id", "lane", "sensor_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_lane_volume_balance_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    valid = build_valid_current(load(spark, folder, "hourly_counts")).collect()
+    lanes = {}
+    for r in valid:
+        key = (r.trp_id, r.lane, r.hour_start.year, r.hour_start.month)
+        lanes[key] = lanes.get(key, 0) + r.volume
+    points = {}
+    for (trp, lane, y, m), v in lanes.items():
+        points[(trp, y, m)] = points.get((trp, y, m), 0) + v
+    share = {k: (v / points[(k[0], k[2], k[3])] if points[(k[0], k[2], k[3])] > 0 else None) for k, v in lanes.items()}
+    got = {(r.trp_id, r.lane, r.year, r.month): r for r in quality.lane_volume_balance(spark, folder).collect()}
+    assert set(got) == set(lanes)
+    for (trp, lane, y, m), r in got.items():
+        assert r.lane_volume == lanes[(trp, lane, y, m)]
+        assert r.point_volume == points[(trp, y, m)]
+        want = share[(trp, lane, y, m)]
+        assert (r.share is None and want is None) or abs(r.share - want) < 1e-12
+        py, pm = (y, m - 1) if m > 1 else (y - 1, 12)
+        prev = share.get((trp, lane, py, pm))
+        if prev is None or want is None:
+            assert r.share_change is None
+        else:
+            assert abs(r.share_change - (want - prev)) < 1e-12
