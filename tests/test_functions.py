@@ -109,3 +109,15 @@ def test_ordered_distinct_list_first_seen(spark):
     )
     got = {r.g: r._list for r in ordered_distinct_list(df, "g", F.coalesce(F.col("v"), F.lit("NA")), "o").collect()}
     assert got == {1: "Nordland, Innlandet", 2: "NA, Viken"}
+
+
+def test_road_names_norwegian_order_with_case_ties(spark):
+    from roadpulse.plans.catalog import build_road_names
+
+    # Made-up road names: two differ only by case, three start with æ, ø and å.
+    roads = spark.createDataFrame(
+        [(2, "alfa", b""), (1, "Alfa", b""), (3, "Østvegen", b""), (4, "Zulu", b""), (5, "Åre", b""), (6, "Ærø", b"")],
+        "road_id bigint, road_name string, geometry binary",
+    )
+    got = [(r.name_rank, r.road_id) for r in build_road_names(roads).orderBy("name_rank").collect()]
+    assert got == [(1, 1), (2, 2), (3, 4), (4, 6), (5, 3), (6, 5)]
