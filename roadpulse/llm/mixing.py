@@ -18,6 +18,8 @@ from roadpulse.llm.staging import stage
 # Rows are dealt by hash into this many buckets per source, so that only one
 # bucket of each source has to be put in order to find where its sample ends.
 BUCKET_BITS = 12
+# Rows per source that may be exchanged to bring its sample closer to the target.
+EXCHANGES = 2
 
 
 def fill_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
@@ -46,25 +48,37 @@ def fill_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
     return sources.withColumn("target", wanted)
 
 
-def _with_exchange(keyed: DataFrame, decided: DataFrame, sampled: Column) -> DataFrame:
-    """Name one row per source to add to or take from the sample, if that brings it closer to its size.
+def _taken(ticket: Column) -> Column:
+    """Whether a row is in the sample that its source's plan describes."""
+    bucket = F.shiftrightunsigned(ticket, 64 - BUCKET_BITS)
+    sampled = (bucket < F.col("last_bucket")) | ((bucket == F.col("last_bucket")) & (ticket <= F.col("last_ticket")))
+    return F.coalesce(sampled, F.lit(False)) != F.array_contains("exchanged", ticket)
+
+
+def _exchange(keyed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Name one more row per source to add to or take from its sample, if that brings it closer to its size.
 
     A long row at the end of a small source's sample would else leave it far from the target.
     """
-    sized = keyed.join(decided, F.col("_source").eqNullSafe(F.col("_mix_source"))).withColumn("_in", sampled)
+    sized = keyed.join(plan, F.col("_source").eqNullSafe(F.col("_mix_source"))).withColumn("_in", _taken(F.col("_ticket")))
     missing = stage(
-        sized.groupBy("_source").agg(
+        sized.groupBy(F.col("_source").alias("m_source")).agg(
             (F.max("part") - F.sum(F.when(F.col("_in"), F.col("_size")).otherwise(F.lit(0)))).alias("missing")
-        ).withColumnRenamed("_source", "m_source"),
+        ),
         "mix-missing",
     )
     left_over = F.abs(F.abs("missing") - F.col("_size"))
-    exchange = (
+    best = (
         sized.join(missing, F.col("_source").eqNullSafe(F.col("m_source")))
         .where((F.col("_in") == (F.col("missing") < 0)) & (left_over < F.abs("missing")))
-        .groupBy("m_source").agg(F.min_by("_ticket", F.struct(left_over, "_ticket")).alias("exchanged"))
+        .groupBy("m_source").agg(F.min_by("_ticket", F.struct(left_over, "_ticket")).alias("ticket"))
     )
-    return stage(decided.join(exchange, F.col("_mix_source").eqNullSafe(F.col("m_source")), "left"), "mix-exchange")
+    changed = F.when(F.col("ticket").isNull(), F.col("exchanged")).otherwise(
+        F.when(F.array_contains("exchanged", F.col("ticket")), F.array_remove("exchanged", F.col("ticket")))
+        .otherwise(F.array_append("exchanged", F.col("ticket")))
+    )
+    joined = plan.join(best, F.col("_mix_source").eqNullSafe(F.col("m_source")), "left")
+    return stage(joined.withColumn("exchanged", changed).select(*plan.columns), "mix-exchange")
 
 
 def mix(
@@ -135,17 +149,12 @@ def mix(
         plan.join(cuts, F.col("_source").eqNullSafe(F.col("e_source")), "left").select(
             F.col("_source").alias("_mix_source"), F.col("size").alias("_mix_size"),
             F.col("target").alias("_mix_target"), "whole", "part", "last_bucket", "last_ticket",
+            F.array().cast("array<long>").alias("exchanged"),
         ),
         "mix-plan",
     )
-    bucket = F.shiftrightunsigned("_ticket", 64 - BUCKET_BITS)
-    sampled = F.coalesce(
-        (bucket < F.col("last_bucket"))
-        | ((bucket == F.col("last_bucket")) & (F.col("_ticket") <= F.col("last_ticket"))),
-        F.lit(False),
-    )
-    decided = _with_exchange(keyed, decided, sampled)
-    extra = sampled != F.coalesce(F.col("_ticket") == F.col("exchanged"), F.lit(False))
+    for _ in range(EXCHANGES):
+        decided = _exchange(keyed, decided)
     whole_rows = rows.select(
         F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_row"), F.col(source).alias("_source"), ticket.alias("_ticket")
     )
@@ -153,5 +162,5 @@ def mix(
         *[F.col(f"_row.`{c}`") for c in rows.columns if c not in added],
         F.col("_mix_size").alias("source_size"),
         F.col("_mix_target").alias("target"),
-        (F.col("whole") + extra.cast("int")).cast("int").alias("repetitions"),
+        (F.col("whole") + _taken(F.col("_ticket")).cast("int")).cast("int").alias("repetitions"),
     )

@@ -22,8 +22,8 @@ SYMBOLS = "#*$%&|<>"
 MEASURES = {
     "symbol_share": 0.02,
     "mean_word_chars": 1.0,
-    "dup_line_share": 0.15,
-    "repeat_word_share": 0.15,
+    "dup_line_share": 0.5,
+    "repeat_word_share": 0.35,
     "capital_share": 0.1,
     "shout_share": 0.05,
 }
