@@ -6,15 +6,32 @@ Every function takes the session and the folder that holds the tables as
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadpulse.llm import line_dedup, mixing, quality_rules, topk_search
+from roadpulse.llm import language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, topk_search
 from roadpulse.llm.staging import stage
 from roadpulse.llm.text import word_count
 
 
+# Rows of this remainder are kept from training, so that results can be judged on them.
+HELD_OUT_REMAINDER = 2
+# Texts that score at least this much count as good.
+GOOD_QUALITY = 0.7
+
+
+def held_out(key: Column) -> Column:
+    return F.crc32(key.cast("string").cast("binary")) % 4 == HELD_OUT_REMAINDER
+
+
+def tokenizer_file() -> str:
+    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
@@ -60,3 +77,32 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("repetitions") * F.col("size")).alias("taken"), "repetitions"
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document's tokens in training sequences of 2048."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = packing.cut_documents(docs, tokenizer_file(), length=2048)
+    pieces = stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pack-pieces")
+    return packing.pack(pieces, length=2048).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, data_dir, "documents")
+    models = language_id.train(docs.where(~held_out(F.col("doc_id"))))
+    found = language_id.identify(docs.select("doc_id", "text"), models)
+    return found.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    scored = quality_classifier.score(docs, quality_classifier.train(docs, labels))
+    return scored.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"),
+    )
