@@ -27,7 +27,7 @@ from roadpulse.llm.staging import stage
 
 END_OF_DOCUMENT = 1
 # Lengths are rounded up to multiples of this when patterns are sought.
-LENGTH_STEP = 4
+LENGTH_STEP = 8
 # Rows that share a length class are ranked in buckets of about this many.
 RANKED_TOGETHER = 200_000
 # Words whose ids a Python worker remembers: some 250 MB at most.
@@ -142,7 +142,7 @@ def _best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]
 
 
 def fractional_patterns(
-    demand: np.ndarray, tolerance: float = 5e-4, max_columns: int = 5000
+    demand: np.ndarray, tolerance: float = 2e-3, max_columns: int = 5000
 ) -> tuple[np.ndarray, np.ndarray]:
     """Solve the linear program: patterns (one column each) and how often each is used.
 
