@@ -133,7 +133,8 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         "language-grams",
     )
     languages = [row["lang"] for row in top.select("lang").distinct().orderBy("lang").collect()]
-    place = {name: at for at, name in enumerate(languages)}
+    # Numbers instead of names keep the tables that reach the driver small.
+    numbered = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int") - 1
     keys, found, back = [], [], []
     grams = top
     tables: dict[int, tuple[pd.DataFrame, pd.DataFrame]] = {}
@@ -143,8 +144,8 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         )
         shares = grams.withColumn("context", F.shiftright("gram", CHAR_BITS)).join(contexts, ["lang", "context"])
         tables[order] = (
-            _folded(shares, "gram", (F.col("n") - DISCOUNT) / F.col("total")),
-            _folded(contexts, "context", DISCOUNT * F.col("kinds") / F.col("total")),
+            _folded(shares, numbered, "gram", (F.col("n") - DISCOUNT) / F.col("total")),
+            _folded(contexts, numbered, "context", DISCOUNT * F.col("kinds") / F.col("total")),
         )
         # In how many contexts does the next shorter n-gram occur?
         mask = (1 << (CHAR_BITS * (order - 1))) - 1
@@ -157,25 +158,24 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         for table, target, unseen in ((own, found, 0.0), (context, back, 1.0)):
             values = np.full((len(all_keys) + 1, len(languages)), unseen, dtype=np.float32)
             if table is not None:
-                columns = table["lang"].map(place).to_numpy()
-                values[np.searchsorted(all_keys, table["key"].to_numpy()), columns] = table["value"].to_numpy()
+                values[np.searchsorted(all_keys, table["key"].to_numpy()), table["column"].to_numpy()] = table["value"].to_numpy()
             target.append(values)
     models = LanguageModels(languages, keys, found, back)
     _calibrate(models, top)
     return models
 
 
-def _folded(rows: DataFrame, code: str, value: Column) -> pd.DataFrame:
+def _folded(rows: DataFrame, column: Column, code: str, value: Column) -> pd.DataFrame:
     """Values by hashed key: at most ``2 ** KEY_BITS`` rows a language, the largest value of a shared key."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.assign(key=_key(batch["code"].to_numpy()))[["lang", "key", "value"]]
+            yield batch.assign(key=_key(batch["code"].to_numpy()))[["column", "key", "value"]]
 
     return (
-        rows.select("lang", F.col(code).alias("code"), value.cast("float").alias("value"))
-        .mapInPandas(hashed, "lang string, key int, value float")
-        .groupBy("lang", "key").agg(F.max("value").alias("value"))
+        rows.select(column.alias("column"), F.col(code).alias("code"), value.cast("float").alias("value"))
+        .mapInPandas(hashed, "column int, key int, value float")
+        .groupBy("column", "key").agg(F.max("value").alias("value"))
         .toPandas()
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, line_dedup, mixing, packing, quality_classifier, quality_rules, topk_search
+from roadpulse.llm import language_id, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, topk_search
 from roadpulse.llm.staging import stage
 from roadpulse.llm.text import word_count
 
@@ -106,3 +106,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"),
     )
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of near copies and number of links of every document."""
+    return ngram_join.join_near_copies(_read(spark, data_dir, "documents").select("doc_id", "text"))
