@@ -40,7 +40,7 @@ def fill_targets(sources: DataFrame, max_epochs: float = 3.0) -> DataFrame:
             F.sum(F.when(~full, weight)).alias("open"),
             F.count_if(full).alias("clamped"),
         ).first()
-        if row["clamped"] == clamped or not row["open"]:
+        if row["clamped"] <= clamped or not row["open"]:
             break
         clamped = row["clamped"]
         level = max(0.0, (row["total"] or 0) - (row["fixed"] or 0.0)) / row["open"]

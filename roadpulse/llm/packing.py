@@ -142,13 +142,14 @@ def _best_pattern(prices: np.ndarray, capacity: int) -> tuple[float, np.ndarray]
 
 
 def fractional_patterns(
-    demand: np.ndarray, tolerance: float = 2e-3, max_columns: int = 5000
+    demand: np.ndarray, tolerance: float = 2e-3, max_columns: int = 1500
 ) -> tuple[np.ndarray, np.ndarray]:
     """Solve the linear program: patterns (one column each) and how often each is used.
 
     ``demand[i]`` pieces have length ``i + 1``; the capacity is ``len(demand)``.
     The simplex method starts from patterns of one length each and ends when the
-    number of sequences is within ``tolerance`` of the least possible.
+    number of sequences is within ``tolerance`` of the least possible, or after
+    ``max_columns`` patterns: any state of it covers the demand.
     """
     capacity = len(demand)
     sizes = np.flatnonzero(demand) + 1
@@ -156,7 +157,8 @@ def fractional_patterns(
     per_sequence = capacity // sizes
     basis = np.diag(per_sequence.astype(float))
     inverse = np.diag(1.0 / per_sequence)
-    used = inverse @ demand[rows].astype(float)
+    # Slightly uneven demands keep the method from going in circles.
+    used = inverse @ (demand[rows] + np.random.default_rng(0).uniform(0, 1e-3, len(rows)))
     cost = np.ones(len(rows))
     least = float(sizes @ demand[rows]) / capacity
     for step in range(max_columns):
@@ -182,13 +184,9 @@ def fractional_patterns(
         used = used - ratio[out] * change
         used[out] = ratio[out]
         basis[:, out], cost[out] = column, price
-        if step % 200 == 199:
-            inverse = np.linalg.inv(basis)
-            used = inverse @ demand[rows]
-        else:
-            pivot = inverse[out] / change[out]
-            inverse = inverse - np.outer(change, pivot)
-            inverse[out] = pivot
+        pivot = inverse[out] / change[out]
+        inverse = inverse - np.outer(change, pivot)
+        inverse[out] = pivot
         used = np.maximum(used, 0)
     real = cost > 0
     patterns = np.zeros((capacity, int(real.sum())))

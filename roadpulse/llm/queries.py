@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, topk_search
+from roadpulse.llm import language_id, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, suffix_dedup, topk_search
 from roadpulse.llm.staging import stage
 from roadpulse.llm.text import word_count
 
@@ -65,15 +65,18 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return topk_search.top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
+def rotating_weights(docs: DataFrame) -> DataFrame:
+    """One row per source, in order of code points and NULL last, with the weights 1, 2, 3, 1, ..."""
+    rank = F.row_number().over(W.orderBy(F.col("source").isNull(), "source"))
+    return docs.select("source").distinct().withColumn("weight", (rank - 1) % 3 + 1)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix takes of every document; sources weigh 1, 2, 3, repeating."""
     sizes = stage(
         _read(spark, data_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes"
     )
-    # One row per source; strings are put in order by code point.
-    rank = F.row_number().over(W.orderBy(F.col("source").isNull(), "source"))
-    weights = sizes.select("source").distinct().withColumn("weight", (rank - 1) % 3 + 1)
-    mixed = mixing.mix(sizes, weights, max_epochs=3.0)
+    mixed = mixing.mix(sizes, rotating_weights(sizes), max_epochs=3.0)
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("repetitions") * F.col("size")).alias("taken"), "repetitions"
     )
@@ -111,3 +114,9 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class of near copies and number of links of every document."""
     return ngram_join.join_near_copies(_read(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 200 bytes that occur more than once."""
+    kept = suffix_dedup.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"), length=200)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
