@@ -49,22 +49,34 @@ def _first_bytes(data: np.ndarray) -> np.ndarray:
     return four[:-4] << np.uint64(32) | four[4:]
 
 
-def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last string start of each segment, and the anchor hash that its strings share."""
-    if len(data) < length:
-        empty = np.zeros(0, dtype=np.int64)
-        return empty, empty, empty
+def _anchor_hashes(data: np.ndarray) -> np.ndarray:
+    """Hash of the ``ANCHOR`` bytes from each position."""
     by_8 = _first_bytes(data)
     by_16 = _joined(by_8, by_8[8:], _MIX[0])
     by_32 = _joined(by_16, by_16[16:], _MIX[1])
     by_64 = _joined(by_32, by_32[32:], _MIX[2])
-    least = _joined(by_64, by_32[64:], _MIX[0])  # 96 bytes
-    width, span = length - ANCHOR + 1, 1
+    return _joined(by_64, by_32[64:], _MIX[0])
+
+
+def _over_windows(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``choose`` (minimum or maximum) over each window of ``width`` values."""
+    span = 1
     while span * 2 <= width:
-        least = np.minimum(least[:-span], least[span:])
+        values = choose(values[:-span], values[span:])
         span *= 2
-    if width > span:
-        least = np.minimum(least[: len(least) - (width - span)], least[width - span :])
+    return choose(values[: len(values) - (width - span)], values[width - span :]) if width > span else values
+
+
+def anchors_of(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all places that are the smallest in some string of ``length`` bytes."""
+    hashes, width = _anchor_hashes(data), length - ANCHOR + 1
+    least = np.pad(_over_windows(np.minimum, hashes, width), width - 1)
+    return hashes[_over_windows(np.maximum, least, width) == hashes]
+
+
+def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last string start of each segment, and the anchor hash that its strings share."""
+    least = _over_windows(np.minimum, _anchor_hashes(data), length - ANCHOR + 1)
     cuts = np.flatnonzero(least[1:] != least[:-1]) + 1
     starts = np.concatenate([[0], cuts])
     return starts, np.append(cuts, len(least)) - 1, least[starts].view(np.int64)
@@ -180,12 +192,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
-                part = [segments(np.frombuffer(x, dtype=np.uint8), length) for x in batch["bytes"].iloc[first : first + 1000]]
-                starts, lasts, keys = (np.concatenate(x) for x in zip(*part, strict=True))
-                found, place = np.unique(keys, return_inverse=True)
-                # One anchor is in so many strings at most; a longer segment repeats its own.
-                times = 1 + (lasts - starts > length - ANCHOR)
-                yield pd.DataFrame({"anchor": found, "n": np.bincount(place, times).astype(np.int64)})
+                part = [anchors_of(np.frombuffer(x, dtype=np.uint8), length) for x in batch["bytes"].iloc[first : first + 1000]]
+                found, times = np.unique(np.concatenate(part), return_counts=True)
+                yield pd.DataFrame({"anchor": found.view(np.int64), "n": times})
 
     place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
     words = (
