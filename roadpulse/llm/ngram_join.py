@@ -34,8 +34,9 @@ BLOCK = 512
 BROADCAST_IDS = 4_000_000
 
 _RNG = np.random.default_rng(20)
-_FACTORS = _RNG.integers(1, 1 << 32, TREES * MAX_DEPTH, dtype=np.uint64) | np.uint64(1)
-_SHIFTS = _RNG.integers(0, 1 << 32, TREES * MAX_DEPTH, dtype=np.uint64)
+# Products must wrap around: factors of 32 bits would put all n-grams in the same order.
+_FACTORS = _RNG.integers(1, 1 << 63, TREES * MAX_DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_SHIFTS = _RNG.integers(0, 1 << 63, TREES * MAX_DEPTH, dtype=np.uint64)
 
 
 def ngram_hashes(text: str, n: int = 5) -> np.ndarray:
@@ -61,11 +62,10 @@ def prefix_depth(similarity: float, recall: float, trees: int = TREES) -> int:
 
 def tree_prefixes(grams: np.ndarray, depth: int) -> np.ndarray:
     """One 64-bit key per tree for the first ``depth`` minima of its signature."""
-    low = grams & np.uint64(0xFFFFFFFF)
     keys = np.arange(1, TREES + 1, dtype=np.uint64)
     for level in range(depth):
         least = np.array([
-            ((low * _FACTORS[at] + _SHIFTS[at]) >> np.uint64(20)).min() for at in range(level, TREES * MAX_DEPTH, MAX_DEPTH)
+            ((grams * _FACTORS[at] + _SHIFTS[at]) >> np.uint64(20)).min() for at in range(level, TREES * MAX_DEPTH, MAX_DEPTH)
         ])
         keys = (keys ^ least) * np.uint64(0xBF58476D1CE4E5B9)
         keys ^= keys >> np.uint64(31)

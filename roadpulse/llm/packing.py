@@ -30,8 +30,8 @@ END_OF_DOCUMENT = 1
 LENGTH_STEP = 8
 # Rows that share a length class are ranked in buckets of about this many.
 RANKED_TOGETHER = 200_000
-# Words whose ids a Python worker remembers: some 250 MB at most.
-REMEMBERED_WORDS = 1_000_000
+# Words whose ids a Python worker remembers: some 100 MB at most.
+REMEMBERED_WORDS = 500_000
 
 # Characters for which lower-casing and splitting need no look at their neighbours.
 _SIMPLE = bytes([*range(0x09, 0x0E), *range(0x20, 0x7F), *range(0xA0, 0x100)])
@@ -54,8 +54,9 @@ class WordIds(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        parts = _STEM_AND_MARKS.fullmatch(word)
-        ids = self[parts[1]] + self[parts[2]] if parts else self.encode(word)
+        if parts := _STEM_AND_MARKS.fullmatch(word):
+            return self[parts[1]] + self[parts[2]]
+        ids = self.encode(word)
         if len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
