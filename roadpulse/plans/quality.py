@@ -33,7 +33,7 @@ def point_coverage_gaps(
     NULL rows.
     """
     usable = gated_facts(Tables(spark, data_dir).monthly_traffic, None, min_coverage).where(
-        F.col("mdt").isNotNull()
+        F.col("mdt").isNotNull() & F.col("month").between(1, 12)
     )
     months = usable.select("trp_id", (F.col("year") * 12 + F.col("month") - 1).alias("idx")).distinct()
     prev = F.lag("idx").over(Window.partitionBy("trp_id").orderBy("idx"))

@@ -198,7 +198,7 @@ def annual_average_daily_traffic(
 ) -> DataFrame:
     """AADT per point and year from twelve gated monthly MDT values, weighted by month length."""
     gated = gated_facts(Tables(spark, data_dir).monthly_traffic, None, min_coverage).where(
-        F.col("mdt").isNotNull()
+        F.col("mdt").isNotNull() & F.col("month").between(1, 12)
     )
     year_days = F.datediff(
         F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), F.make_date("year", F.lit(1), F.lit(1))
