@@ -42,10 +42,13 @@ def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> Da
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no rows were written yet; other errors are raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
@@ -86,8 +89,9 @@ def start_daily_counts(
             monthly = build_monthly_from_daily(daily).withColumn(
                 "period", F.make_date("year", "month", F.lit(1))
             )
+            # A month without valid hours left gets an empty row, so that its partition is replaced too.
             (
-                monthly.write.mode("overwrite")
+                periods.join(monthly, "period", "left").write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("period")
                 .parquet(monthly_path(table_root))
@@ -97,7 +101,8 @@ def start_daily_counts(
 
 
 def read_monthly(spark: SparkSession, table_root: str) -> DataFrame:
-    return spark.read.parquet(monthly_path(table_root)).select("trp_id", "year", "month", "mdt", "coverage")
+    stored = spark.read.parquet(monthly_path(table_root)).where(F.col("year").isNotNull())
+    return stored.select("trp_id", "year", "month", "mdt", "coverage")
 
 
 # ------------------------------------------------------------------- lateness

@@ -57,6 +57,21 @@ def test_daily_counts_stream_survives_restart(spark):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
+def test_month_that_loses_its_only_hour_disappears(spark):
+    # Made-up deliveries: a correction without a volume replaces the only hour of March.
+    march, april = dt.datetime(2022, 3, 5), dt.datetime(2022, 4, 5)
+    rows = [
+        ("P1", 11, 1, march, 10, 100.0, march + dt.timedelta(hours=1)),
+        ("P1", 11, 1, april, 20, 100.0, april + dt.timedelta(hours=1)),
+        ("P1", 11, 1, march, None, 100.0, april + dt.timedelta(days=1)),
+    ]
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(spark, rows, f"{base}/landing", n_files=3)
+    stream = feed.read_feed(spark, f"{base}/landing")
+    feed.start_daily_counts(stream, f"{base}/daily", f"{base}/cp", with_monthly=True, available_now=True).awaitTermination()
+    assert [(r.year, r.month) for r in feed.read_monthly(spark, f"{base}/daily").collect()] == [(2022, 4)]
+
+
 def test_lateness_and_quarantine(spark):
     rows = _feed_rows()
     landing = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/landing"
