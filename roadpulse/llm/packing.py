@@ -45,8 +45,9 @@ class WordIds(dict):
     that a text's ids are those of its words in a row.  A word is encoded once.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_WORDS):
         super().__init__()
+        self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
 
@@ -57,7 +58,7 @@ class WordIds(dict):
         if parts := _STEM_AND_MARKS.fullmatch(word):
             return self[parts[1]] + self[parts[2]]
         ids = self.encode(word)
-        if len(self) < REMEMBERED_WORDS:
+        if len(self) < self.remembered:
             self[word] = ids
         return ids
 
@@ -70,19 +71,22 @@ class WordIds(dict):
 
 
 @functools.cache
-def word_ids(path: str) -> WordIds:
+def word_ids(path: str, remembered: int) -> WordIds:
     """The words that this Python worker has encoded so far."""
-    return WordIds(path)
+    return WordIds(path, remembered)
 
 
-def cut_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", length: int = 2048) -> DataFrame:
+def cut_documents(
+    docs: DataFrame, tokenizer_path: str, text: str = "text", length: int = 2048, remembered: int = REMEMBERED_WORDS
+) -> DataFrame:
     """Replace ``text`` by the token pieces of each document.
 
     Adds ``start`` (the document's ids before the piece), ``length``,
     ``doc_tokens`` and ``ids`` (binary, little-endian unsigned 32-bit).  A document
     ends with one end marker, so that a NULL or empty text gives one piece of
     length 1.  ``tokenizer_path`` names a tokenizer file that every executor can
-    open, of the kind described at ``WordIds``.
+    open, of the kind described at ``WordIds``.  A Python worker keeps the ids of up to
+    ``remembered`` words, also after the task: fewer take less memory and more time.
     """
     added = ("start", "length", "doc_tokens", "ids")
     kept = [c for c in docs.columns if c != text and c not in added]
@@ -94,7 +98,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, text: str = "text", leng
     end = np.array([END_OF_DOCUMENT], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = word_ids(tokenizer_path)
+        words = word_ids(tokenizer_path, remembered)
         for batch in batches:
             for first in range(0, len(batch), 500):
                 part = batch.iloc[first : first + 500]
