@@ -17,6 +17,8 @@ from roadpulse.llm.text import word_count
 
 # Documents that are more likely bad than good go.
 LEAST_QUALITY = 0.5
+# Python workers serve all stages in turn, so packing leaves them little to keep.
+REMEMBERED_WORDS = 100_000
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -52,7 +54,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of every document's tokens in sequences of 2048, with a checksum of each piece's ids."""
-    pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_file())
+    pieces = packing.cut_documents(docs.select("doc_id", "text"), tokenizer_file(), remembered=REMEMBERED_WORDS)
     return packing.pack(stage(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pipeline-pieces"))
 
 
