@@ -26,6 +26,7 @@ from roadpulse.llm.staging import stage
 # Bytes of the k-gram whose hash sends a string to its task.
 ANCHOR = 96
 # Bits of the filter that tells anchors seen twice; a wrong yes costs work, never results.
+# Anchors are the smallest hashes around, so only their low bits are spread evenly.
 FILTER_BITS = 27
 # Bytes of segments that are put in order together, and shards that they are dealt to.
 CHUNK_BYTES = 3_000_000
@@ -196,11 +197,11 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
                 found, times = np.unique(np.concatenate(part), return_counts=True)
                 yield pd.DataFrame({"anchor": found.view(np.int64), "n": times})
 
-    place = F.shiftrightunsigned("anchor", 64 - FILTER_BITS)
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     words = (
         texts.mapInPandas(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
         .groupBy(F.shiftright(place, 5).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 31 as int))")).alias("bits"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 31 as int))")).alias("bits"))
         .toPandas()
     )
     seen_twice = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
@@ -213,7 +214,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
                 rows = []
                 for content in batch["bytes"].iloc[first : first + 500]:
                     starts, lasts, keys = segments(np.frombuffer(content, dtype=np.uint8), length)
-                    at = keys.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+                    at = keys.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
                     marked = shared.value[(at >> np.uint64(5)).astype(np.int64)] >> (at & np.uint64(31)).astype(np.uint32) & 1
                     chosen = np.flatnonzero(marked)
                     if len(chosen):
@@ -231,10 +232,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def judged(rows: pd.DataFrame) -> pd.DataFrame:
-            found = repeated_starts(rows["bytes"].tolist(), length)
+            anchor, copied = rows["anchor"].to_numpy(), rows["n"].to_numpy() > 1
+            first = np.append(True, anchor[1:] != anchor[:-1])
+            # A copied segment that has its anchor to itself has no others to be merged with.
+            merged = np.flatnonzero(~(copied & first & np.append(first[1:], True)))
+            contents = rows["bytes"].tolist()
+            found = dict(zip(merged.tolist(), repeated_starts([contents[at] for at in merged], length) if len(merged) else [], strict=True))
             spans = [
-                np.array([[0, len(content)]]) if n > 1 else _spans(starts, length)
-                for content, n, starts in zip(rows["bytes"], rows["n"], found, strict=True)
+                np.array([[0, len(content)]]) if copied[at] else _spans(found[at], length) for at, content in enumerate(contents)
             ]
             keep = [at for at, x in enumerate(spans) if len(x)]
             return pd.DataFrame({
@@ -242,18 +247,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
             })
 
         held: list[pd.DataFrame] = []
-        size = 0
+        size, last = 0, None
         for batch in batches:
+            if not len(batch):
+                continue
             anchor = batch["anchor"].to_numpy()
-            sizes = batch["bytes"].map(len).to_numpy()
-            start = 0
-            for end in [*(np.flatnonzero(anchor[1:] != anchor[:-1]) + 1), len(batch)] if len(batch) else []:
-                if size >= CHUNK_BYTES and held[-1]["anchor"].iat[-1] != anchor[start]:
-                    yield judged(pd.concat(held))
-                    held, size = [], 0
-                held.append(batch.iloc[start:end])
-                size += int(sizes[start:end].sum())
-                start = end
+            before = size + np.append(0, np.cumsum(batch["bytes"].map(len).to_numpy()))
+            start, taken = 0, 0
+            for at in np.flatnonzero(np.append(last != anchor[0], anchor[1:] != anchor[:-1])).tolist():
+                if before[at] - taken >= CHUNK_BYTES:
+                    yield judged(pd.concat([*held, batch.iloc[start:at]]))
+                    held, start, taken = [], at, before[at]
+            held.append(batch.iloc[start:])
+            size, last = int(before[-1] - taken), anchor[-1]
         if held:
             yield judged(pd.concat(held))
 
