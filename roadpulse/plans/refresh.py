@@ -51,6 +51,16 @@ def _period_of(day: F.Column, period: str) -> F.Column:
     raise ValueError(f"period must be 'month' or 'date', not {period!r}")
 
 
+def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if no rows were written yet; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def _daily_with_empty_days(current: DataFrame, period: str) -> DataFrame:
     """Daily totals of current rows; point-days without a valid hour get ``n_hours = 0``."""
     valid = is_valid_volume()
@@ -120,17 +130,11 @@ class DailyCountsTable:
 
     def _stored_current(self) -> DataFrame:
         """The stored current rows, or an empty table before the first merge."""
-        try:
-            return self.spark.read.parquet(self.current_path)
-        except AnalysisException:
-            return self._keyed(self.spark.createDataFrame([], HOURLY_COUNTS))
+        stored = read_or_none(self.spark, self.current_path)
+        return self._keyed(self.spark.createDataFrame([], HOURLY_COUNTS)) if stored is None else stored
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.daily_path)
-            return True
-        except AnalysisException:
-            return False
+        return read_or_none(self.spark, self.daily_path) is not None
 
     def read(self) -> DataFrame:
         """The stored daily table: one row per point-day with a valid hour."""

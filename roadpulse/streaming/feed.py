@@ -20,13 +20,12 @@ counts every delivery exactly once however often the job is stopped.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.plans.counts import build_monthly_from_daily, invalid_reason, is_valid_volume
-from roadpulse.plans.refresh import DailyCountsTable
+from roadpulse.plans.refresh import DailyCountsTable, read_or_none
 from roadpulse.sources.schemas import HOURLY_COUNTS
 
 QUARANTINE_KEY = ["sensor_id", "hour_start", "received_at"]
@@ -41,16 +40,6 @@ def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> Da
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if no rows were written yet; other errors are raised."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
-
-
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
@@ -155,7 +144,7 @@ def start_daily_with_lateness(
         late_rows(batch, lateness_days).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
         # The latest delivery seen so far is kept per batch, so each batch reads
         # only its predecessor's mark.
-        previous = _read_or_none(spark, f"{root}/progress/batch={batch_id - 1}") if batch_id > 0 else None
+        previous = read_or_none(spark, f"{root}/progress/batch={batch_id - 1}") if batch_id > 0 else None
         prev = previous.collect()[0]["wm"] if previous is not None else None
         latest = batch.agg(F.max("received_at").alias("wm")).collect()[0]["wm"]
         now = max(x for x in (prev, latest) if x is not None) if (prev or latest) else None
@@ -178,7 +167,7 @@ def start_daily_with_lateness(
 
 
 def read_late_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    late = _read_or_none(spark, f"{table_root.rstrip('/')}/late")
+    late = read_or_none(spark, f"{table_root.rstrip('/')}/late")
     cols = ["trp_id", "sensor_id", "hour_start", "received_at", "volume", "delay_hours"]
     if late is None:
         return spark.createDataFrame([], "trp_id string, sensor_id bigint, hour_start timestamp_ntz, "
@@ -211,7 +200,7 @@ def start_quarantine(
             .withColumn("reason", invalid_reason())
             .withColumn("date", F.to_date("hour_start"))
         )
-        stored = _read_or_none(spark, table_path)
+        stored = read_or_none(spark, table_path)
         if stored is not None:
             touched = stored.join(invalid.select("date").distinct(), "date", "left_semi")
             invalid = invalid.join(touched.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
@@ -241,7 +230,7 @@ def start_point_last_seen(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        previous = _read_or_none(spark, f"{root}/v={batch_id - 1}") if batch_id > 0 else None
+        previous = read_or_none(spark, f"{root}/v={batch_id - 1}") if batch_id > 0 else None
         merged = updates
         if previous is not None:
             merged = previous.join(updates.select("trp_id"), "trp_id", "left_anti").unionByName(updates)
@@ -253,7 +242,7 @@ def start_point_last_seen(
 
 
 def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _read_or_none(spark, root)
+    versions = read_or_none(spark, root)
     if versions is None:
         return None
     latest = versions.agg(F.max("v").alias("v"))
