@@ -1,27 +1,22 @@
 """Incremental maintenance of stored tables.
 
 ``DailyCountsTable`` keeps a daily-volume table current as hourly deliveries
-arrive, without rebuilding it.  It stores two Parquet tables: the current row
-of every detector-hour (valid or not, because an invalid latest delivery still
-supersedes earlier ones), partitioned by ``period`` and a detector hash
-``bucket``, and the daily totals, partitioned by ``period``.  A batch touches
-only the (period, bucket) slices it carries: those slices of the current-row
-table are merged (latest ``received_at`` wins) and rewritten with dynamic
-partition overwrite, and the daily totals of the touched periods are
-recomputed.  Merging is idempotent: a batch applied twice leaves both tables
-unchanged.
-
-The period is a month (few partitions, suited to modest feeds) or a date; on
-a large feed use date periods and enough buckets that one slice is a few
-hundred megabytes, so a batch of late deliveries and corrections rewrites only
-the slices it reaches.
-
-A point-day whose current hours are all invalid is stored with ``n_hours = 0``
-so that its partition is rewritten too; :meth:`DailyCountsTable.read` hides
-such days, which is the table a reader sees.
+arrive, without rebuilding it.  It stores the current row of every detector-hour
+(valid or not, because an invalid latest delivery still supersedes earlier ones),
+in slices by ``period`` and a detector hash ``bucket``, and the daily totals, in
+slices by ``period``; on request also the monthly MDT rows.  A batch reads and
+rewrites only the slices it carries: their current rows are merged (latest
+``received_at`` wins) and the totals of the touched periods are recomputed.  All
+tables switch to the new slices with one commit, so a stop at any moment loses
+nothing, and a batch applied twice leaves the tables unchanged.
+
+The period is a month (few slices, suited to modest feeds) or a date; on a large
+feed use date periods and enough buckets that one slice is a few hundred
+megabytes, so a batch of late deliveries and corrections rewrites only the
+slices it reaches.
 
 ``refresh_monthly_years`` loads published monthly traffic one delivered year at
-a time into a table partitioned by year, replacing only that year's partition.
+a time into a table in slices by year, replacing only that year.
 """
 
 from __future__ import annotations
@@ -29,19 +24,27 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, StructField, StructType
 
 from roadpulse.plans.counts import (
     DAILY_COLUMNS,
     HOURLY_COLUMNS,
     build_current_hourly,
+    build_daily_from_point_hours,
+    build_monthly_from_daily,
+    build_point_hours,
     is_valid_volume,
 )
-from roadpulse.sources.outputs import OutputStore, ensure_checkpoint_dir
-from roadpulse.sources.schemas import HOURLY_COUNTS
+from roadpulse.sources.outputs import OutputStore
+from roadpulse.sources.schemas import HOURLY_COUNTS, MONTHLY_TRAFFIC
+from roadpulse.sources.slices import SlicedTables, Update, slice_name
 from roadpulse.sources.tables import Tables
 
+CURRENT_ROWS = StructType([*HOURLY_COUNTS.fields, StructField("period", DateType()), StructField("bucket", IntegerType())])
+DAILY_ROWS = "trp_id string, date date, volume bigint, n_hours bigint, period date"
+MONTHLY_ROWS = "trp_id string, year int, month int, mdt double, coverage double, period date"
+
 
 def _period_of(day: F.Column, period: str) -> F.Column:
     if period == "month":
@@ -61,84 +64,63 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _daily_with_empty_days(current: DataFrame, period: str) -> DataFrame:
-    """Daily totals of current rows; point-days without a valid hour get ``n_hours = 0``."""
-    valid = is_valid_volume()
-    point_hours = current.groupBy("trp_id", "date", "hour_start").agg(
-        F.sum(F.when(valid, F.col("volume"))).alias("volume"),
-        F.max(valid.cast("int")).alias("_valid"),
-    )
-    return point_hours.groupBy("trp_id", "date", _period_of(F.col("date"), period).alias("period")).agg(
-        F.coalesce(F.sum(F.when(F.col("_valid") == 1, F.col("volume"))), F.lit(0)).cast("bigint").alias("volume"),
-        F.sum("_valid").cast("bigint").alias("n_hours"),
-    )
-
-
 class DailyCountsTable:
     """A daily-volume table at ``path`` kept current by merging hourly deliveries.
 
     ``period`` is ``"month"`` or ``"date"``; ``buckets`` splits each period of
-    the current-row table by a hash of the detector id.
+    the current rows by a hash of the detector id.  Both must stay the same for
+    the life of a table.  ``with_monthly`` keeps monthly MDT rows beside it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, period: str = "month", buckets: int = 1):
+    def __init__(
+        self, spark: SparkSession, path: str, period: str = "month", buckets: int = 1, with_monthly: bool = False
+    ):
         _period_of(F.lit(None), period)
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.tables = SlicedTables(spark, path)
         self.period = period
         self.buckets = max(int(buckets), 1)
-        self.current_path = f"{self.path}/hourly_current"
-        self.daily_path = f"{self.path}/daily"
+        self.with_monthly = with_monthly
 
     def _keyed(self, df: DataFrame) -> DataFrame:
-        day = F.to_date("hour_start")
-        return (
-            df.withColumn("date", day)
-            .withColumn("period", _period_of(day, self.period))
-            .withColumn("bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(self.buckets)).cast("int"))
+        return df.withColumn("period", _period_of(F.to_date("hour_start"), self.period)).withColumn(
+            "bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(self.buckets)).cast("int")
         )
 
-    def _write(self, df: DataFrame, path: str, parts: list[str], replace: bool) -> None:
-        writer = df.write.partitionBy(*parts)
-        if replace:
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        else:
-            writer = writer.mode("errorifexists")
-        writer.parquet(path)
-
-    def initialize(self, rows: DataFrame) -> None:
-        """Build the stored tables from a first set of hourly rows."""
-        current = self._keyed(build_current_hourly(rows))
-        self._write(current, self.current_path, ["period", "bucket"], replace=False)
-        stored = self.spark.read.parquet(self.current_path)
-        self._write(_daily_with_empty_days(stored, self.period), self.daily_path, ["period"], replace=False)
-
     def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of hourly deliveries into the stored tables."""
-        ensure_checkpoint_dir(self.spark)
-        incoming = batch.select(*HOURLY_COLUMNS)
-        slices = self._keyed(incoming).select("period", "bucket").distinct()
-        stored = self._stored_current().join(slices, ["period", "bucket"], "left_semi")
-        merged = self._keyed(build_current_hourly(stored.select(*HOURLY_COLUMNS).unionByName(incoming)))
-        # The merged slices replace files they were read from, so cut the
-        # lineage first (to the shared checkpoint folder).
-        merged = merged.checkpoint(eager=True)
-        self._write(merged, self.current_path, ["period", "bucket"], replace=True)
-        periods = slices.select("period").distinct()
-        touched = self.spark.read.parquet(self.current_path).join(periods, "period", "left_semi")
-        self._write(_daily_with_empty_days(touched, self.period), self.daily_path, ["period"], replace=True)
-
-    def _stored_current(self) -> DataFrame:
-        """The stored current rows, or an empty table before the first merge."""
-        stored = read_or_none(self.spark, self.current_path)
-        return self._keyed(self.spark.createDataFrame([], HOURLY_COUNTS)) if stored is None else stored
-
-    def exists(self) -> bool:
-        return read_or_none(self.spark, self.daily_path) is not None
+        """Merge one batch of hourly deliveries into the stored tables; rows without an hour are left out."""
+        update = self.tables.update()
+        self.merge_into(update, batch)
+        update.commit()
+
+    def merge_into(self, update: Update, batch: DataFrame) -> None:
+        """Merge a batch as a part of ``update``, which the caller commits."""
+        incoming = self._keyed(batch.select(*HOURLY_COLUMNS).where(F.col("hour_start").isNotNull()))
+        # At most one row per period and bucket that the batch carries.
+        keys = incoming.select("period", "bucket").distinct().collect()
+        if not keys:
+            return
+        touched = {slice_name(period=k["period"], bucket=k["bucket"]) for k in keys}
+        periods = {slice_name(period=k["period"]) for k in keys}
+        months = {str(k["period"])[:7] for k in keys}
+        rows = self.tables.read("hourly_current", CURRENT_ROWS, touched.__contains__).unionByName(incoming)
+        merged = self._keyed(build_current_hourly(rows.select(*HOURLY_COLUMNS)))
+        update.replace("hourly_current", merged, ["period", "bucket"], touched)
+        current = update.read("hourly_current", CURRENT_ROWS, lambda s: s.split("/")[0] in periods)
+        daily = build_daily_from_point_hours(build_point_hours(current.where(is_valid_volume())))
+        daily = daily.withColumn("period", _period_of(F.col("date"), self.period))
+        update.replace("daily", daily, ["period"], periods)
+        if self.with_monthly:
+            whole_months = update.read("daily", DAILY_ROWS, lambda s: s.removeprefix("period=")[:7] in months)
+            monthly = build_monthly_from_daily(whole_months).withColumn("period", F.make_date("year", "month", F.lit(1)))
+            update.replace("monthly", monthly, ["period"], {slice_name(period=f"{m}-01") for m in months})
 
     def read(self) -> DataFrame:
         """The stored daily table: one row per point-day with a valid hour."""
-        return self.spark.read.parquet(self.daily_path).where(F.col("n_hours") > 0).select(*DAILY_COLUMNS)
+        return self.tables.read("daily", DAILY_ROWS).select(*DAILY_COLUMNS)
+
+    def read_monthly(self) -> DataFrame:
+        """Monthly MDT and coverage of the stored days."""
+        return self.tables.read("monthly", MONTHLY_ROWS).drop("period")
 
 
 def daily_counts_upsert(
@@ -160,7 +142,7 @@ def daily_counts_upsert(
     store = OutputStore(spark, out_root)
     table = DailyCountsTable(spark, f"{store.root}/daily_counts/run={store.run_id}", period, buckets)
     cut = F.to_timestamp_ntz(F.lit(cutoff))
-    table.initialize(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") < cut))
     later = hourly.where(F.col("received_at") >= cut)
     probs = [i / n_batches for i in range(1, n_batches)]
     bounds = later.agg(F.percentile_approx("received_at", probs, 1000).alias("b")).collect()[0]["b"] or []
@@ -175,18 +157,13 @@ def daily_counts_upsert(
     return table.read()
 
 
-def refresh_monthly_years(
-    spark: SparkSession, monthly: DataFrame, path: str, years: Iterable[int]
-) -> None:
-    """Load the delivered years one at a time, replacing only each year's partition."""
+def refresh_monthly_years(monthly: DataFrame, stored: SlicedTables, years: Iterable[int]) -> None:
+    """Load the delivered years one at a time, replacing only each year's rows."""
     for year in years:
+        update = stored.update()
         delivery = monthly.where(F.col("year") == year).distinct()
-        (
-            delivery.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(path)
-        )
+        update.replace("monthly_traffic", delivery, ["year"], {slice_name(year=year)})
+        update.commit()
 
 
 def monthly_traffic_year_refresh(
@@ -203,10 +180,8 @@ def monthly_traffic_year_refresh(
     monthly = Tables(spark, data_dir).monthly_traffic
     if load_order is None:
         years = monthly.select("year").distinct().orderBy("year").collect()
-        load_order = [r["year"] for r in years]
+        load_order = [r["year"] for r in years if r["year"] is not None]
     store = OutputStore(spark, out_root)
-    path = f"{store.root}/monthly_traffic_by_year/run={store.run_id}"
-    refresh_monthly_years(spark, monthly, path, load_order)
-    return spark.read.parquet(path).select(
-        "trp_id", F.col("year").cast("int").alias("year"), "month", "mdt", "coverage"
-    )
+    stored = SlicedTables(spark, f"{store.root}/monthly_traffic_by_year/run={store.run_id}")
+    refresh_monthly_years(monthly, stored, load_order)
+    return stored.read("monthly_traffic", MONTHLY_TRAFFIC).select("trp_id", "year", "month", "mdt", "coverage")

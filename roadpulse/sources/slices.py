@@ -1,0 +1,121 @@
+"""Stored tables that are updated slice by slice and switch to a new state at once.
+
+A table is cut into slices by partition columns.  An update writes the slices it
+touches to fresh folders and then appends one commit record that names them, for
+all tables it changed.  Readers follow the records, so they see every table
+before the update or after it, never in between: a job that is stopped at any
+point leaves the committed state untouched, and running the update again gives
+the same result.  Nothing that was written before is deleted or overwritten.
+
+One writer at a time may update the tables under a root.  It keeps the list of
+current slices in memory, so an update costs what it touches, not what is stored.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from roadpulse.sources.outputs import new_run_id
+
+_RECORD = "seq bigint, changes array<struct<name: string, slice: string, version: string>>"
+
+
+def slice_name(**values: object) -> str:
+    """Name of the slice with these partition values, given in the order of the partition columns."""
+    return "/".join(f"{column}={value}" for column, value in values.items())
+
+
+class SlicedTables:
+    """The tables under ``root`` in their last committed state."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.seq = 0
+        self.current: dict[str, dict[str, str]] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take over what other sessions committed."""
+        try:
+            records = self.spark.read.schema(_RECORD).json(f"{self.root}/_commits")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return
+        latest = (
+            records.select("seq", F.explode("changes").alias("change")).select("seq", "change.*")
+            .groupBy("name", "slice").agg(F.max_by("version", "seq").alias("version"), F.max("seq").alias("seq"))
+        )
+        self.current = {}
+        for row in latest.collect():
+            self.seq = max(self.seq, row["seq"])
+            if row["version"] is not None:
+                self.current.setdefault(row["name"], {})[row["slice"]] = row["version"]
+
+    def read(self, name: str, schema: StructType | str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """Current rows of a table, from the slices whose name is ``wanted`` (all by default)."""
+        return self._read(name, schema, self.current.get(name, {}), wanted)
+
+    def update(self) -> "Update":
+        return Update(self)
+
+    def _read(
+        self, name: str, schema: StructType | str, slices: dict[str, str], wanted: Callable[[str], bool] | None
+    ) -> DataFrame:
+        paths = [f"{self.root}/{name}/v={v}/{s}" for s, v in slices.items() if wanted is None or wanted(s)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{name}")
+        return reader.parquet(*paths).drop("v")
+
+
+class Update:
+    """New slices of one or more tables; readers see them after :meth:`commit`."""
+
+    def __init__(self, tables: SlicedTables):
+        self.tables = tables
+        self.version = new_run_id()
+        self.changes: dict[tuple[str, str], str | None] = {}
+
+    def replace(self, name: str, rows: DataFrame, by: list[str], touched: Iterable[str]) -> None:
+        """Replace the ``touched`` slices of a table by ``rows``; those without a row become empty.
+
+        ``by`` names the partition columns.  Rows of one slice are brought together
+        before they are written, and large slices are split again, so that a slice
+        gets few files of a good size.
+        """
+        path = f"{self.tables.root}/{name}/v={self.version}"
+        rows.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
+        stored = self.tables.spark.read.schema(rows.schema).parquet(path)
+        written = {slice_name(**row.asDict()) for row in stored.select(*by).distinct().collect()}
+        touched = set(touched)
+        if written - touched:
+            raise ValueError(f"rows of {name} outside the slices to replace: {sorted(written - touched)[:5]}")
+        self.changes |= {(name, s): self.version if s in written else None for s in touched}
+
+    def read(self, name: str, schema: StructType | str, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+        """Rows of a table as they will be after the commit."""
+        return self.tables._read(name, schema, self._after().get(name, {}), wanted)
+
+    def commit(self) -> None:
+        """Make all changes visible with one record."""
+        changes = [(name, s, version) for (name, s), version in self.changes.items()]
+        record = self.tables.spark.createDataFrame([(self.tables.seq + 1, changes)], _RECORD)
+        record.coalesce(1).write.mode("append").json(f"{self.tables.root}/_commits")
+        self.tables.current = self._after()
+        self.tables.seq += 1
+
+    def _after(self) -> dict[str, dict[str, str]]:
+        after = {name: dict(slices) for name, slices in self.tables.current.items()}
+        for (name, s), version in self.changes.items():
+            slices = after.setdefault(name, {})
+            slices.pop(s, None)
+            if version is not None:
+                slices[s] = version
+        return after

@@ -8,7 +8,7 @@ folder) makes a restart resume after the last committed batch.  Together this
 counts every delivery exactly once however often the job is stopped.
 
 * :func:`start_daily_counts` keeps the daily table current (latest delivery
-  per detector-hour wins), optionally with monthly MDT rows maintained in place.
+  per detector-hour wins), optionally with monthly MDT rows.
 * :func:`start_daily_with_lateness` accepts deliveries up to ``lateness_days``
   after their day ends, writes the rest to a late-rows table, and publishes a
   day's totals once its lateness window has closed.
@@ -20,15 +20,29 @@ counts every delivery exactly once however often the job is stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.plans.counts import build_monthly_from_daily, invalid_reason, is_valid_volume
-from roadpulse.plans.refresh import DailyCountsTable, read_or_none
+from roadpulse.plans.counts import DAILY_COLUMNS, invalid_reason, is_valid_volume
+from roadpulse.plans.refresh import DAILY_ROWS, DailyCountsTable
 from roadpulse.sources.schemas import HOURLY_COUNTS
+from roadpulse.sources.slices import SlicedTables, slice_name
 
 QUARANTINE_KEY = ["sensor_id", "hour_start", "received_at"]
+LATE_ROWS = (
+    "trp_id string, sensor_id bigint, hour_start timestamp_ntz, received_at timestamp_ntz, "
+    "volume bigint, delay_hours bigint, batch bigint"
+)
+QUARANTINE_ROWS = (
+    "trp_id string, sensor_id bigint, hour_start timestamp_ntz, received_at timestamp_ntz, "
+    "volume bigint, reason string, date date, batch bigint"
+)
+LAST_SEEN_ROWS = (
+    "trp_id string, n_rows bigint, last_hour_start timestamp_ntz, last_received_at timestamp_ntz, bucket int"
+)
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -48,10 +62,6 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Strea
 
 # ----------------------------------------------------------------- daily totals
 
-def monthly_path(table_root: str) -> str:
-    return f"{table_root.rstrip('/')}/monthly"
-
-
 def start_daily_counts(
     stream: DataFrame,
     table_root: str,
@@ -64,34 +74,19 @@ def start_daily_counts(
     """Merge each micro-batch into the daily table at ``table_root``.
 
     With ``with_monthly`` the monthly MDT and coverage rows of the months a
-    batch touches are recomputed and replaced in place.  ``period`` and
-    ``buckets`` set the stored table's slices (see ``DailyCountsTable``).
+    batch touches are recomputed and replaced in the same commit.  ``period``
+    and ``buckets`` set the stored table's slices (see ``DailyCountsTable``).
     """
-    spark = stream.sparkSession
-    table = DailyCountsTable(spark, table_root, period, buckets)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch)
-        if with_monthly:
-            periods = batch.select(F.trunc("hour_start", "month").alias("period")).distinct()
-            daily = table.read().withColumn("period", F.trunc("date", "month")).join(periods, "period", "left_semi")
-            monthly = build_monthly_from_daily(daily).withColumn(
-                "period", F.make_date("year", "month", F.lit(1))
-            )
-            # A month without valid hours left gets an empty row, so that its partition is replaced too.
-            (
-                periods.join(monthly, "period", "left").write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("period")
-                .parquet(monthly_path(table_root))
-            )
-
-    return _start(stream, merge, checkpoint, available_now)
+    table = DailyCountsTable(stream.sparkSession, table_root, period, buckets, with_monthly)
+    return _start(stream, lambda batch, batch_id: table.merge(batch), checkpoint, available_now)
+
+
+def read_daily(spark: SparkSession, table_root: str) -> DataFrame:
+    return DailyCountsTable(spark, table_root).read()
 
 
 def read_monthly(spark: SparkSession, table_root: str) -> DataFrame:
-    stored = spark.read.parquet(monthly_path(table_root)).where(F.col("year").isNotNull())
-    return stored.select("trp_id", "year", "month", "mdt", "coverage")
+    return DailyCountsTable(spark, table_root).read_monthly()
 
 
 # ------------------------------------------------------------------- lateness
@@ -101,6 +96,10 @@ def deadline(lateness_days: int) -> F.Column:
     return F.date_add(F.to_date("hour_start"), 1 + lateness_days).cast("timestamp_ntz")
 
 
+def _wall_clock(time: dt.datetime | None) -> F.Column:
+    return F.lit(None if time is None else str(time)).cast("timestamp_ntz")
+
+
 def is_accepted(lateness_days: int) -> F.Column:
     return F.col("received_at") < deadline(lateness_days)
 
@@ -129,68 +128,61 @@ def start_daily_with_lateness(
 ) -> StreamingQuery:
     """Daily totals that accept deliveries up to ``lateness_days`` after their day ends.
 
-    Per batch: accepted rows are merged into the daily table, late rows are
-    written to ``late/batch=<id>``, and days whose window has closed by the
-    latest delivery seen so far are published to ``closed/batch=<id>``.  Each
-    batch folder is replaced on a replay, so restarts neither lose nor repeat.
+    Per batch, accepted rows are merged into the daily table, late rows are kept
+    aside, and days whose window has closed by the latest delivery seen so far are
+    published.  All of it becomes visible with one commit, and a replayed batch
+    replaces what it wrote before, so restarts neither lose nor repeat.
     """
-    spark = stream.sparkSession
-    root = table_root.rstrip("/")
-    table = DailyCountsTable(spark, f"{root}/daily", period, buckets)
+    table = DailyCountsTable(stream.sparkSession, table_root, period, buckets)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        table.merge(batch.where(is_accepted(lateness_days)))
-        late_rows(batch, lateness_days).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
-        # The latest delivery seen so far is kept per batch, so each batch reads
-        # only its predecessor's mark.
-        previous = read_or_none(spark, f"{root}/progress/batch={batch_id - 1}") if batch_id > 0 else None
-        prev = previous.collect()[0]["wm"] if previous is not None else None
-        latest = batch.agg(F.max("received_at").alias("wm")).collect()[0]["wm"]
-        now = max(x for x in (prev, latest) if x is not None) if (prev or latest) else None
-        spark.createDataFrame([(now,)], "wm timestamp_ntz").write.mode("overwrite").parquet(
-            f"{root}/progress/batch={batch_id}"
-        )
-        if now is None:
-            batch.unpersist()
-            return
+        update = table.tables.update()
+        own = slice_name(batch=batch_id)
+        number = F.lit(batch_id).cast("bigint").alias("batch")
+        table.merge_into(update, batch.where(is_accepted(lateness_days)))
+        update.replace("late", late_rows(batch, lateness_days).select("*", number), ["batch"], {own})
+        # The latest delivery seen so far is kept per batch; a batch starts from its predecessor's.
+        before = slice_name(batch=batch_id - 1)
+        mark = "latest timestamp_ntz, batch bigint"
+        earlier = update.read("progress", mark, before.__eq__).agg(F.max("latest")).first()[0]
+        seen = batch.agg(F.max("received_at")).first()[0]
+        latest = max((x for x in (earlier, seen) if x is not None), default=None)
+        update.replace("progress", table.tables.spark.createDataFrame([(latest, batch_id)], mark), ["batch"], {own})
         closing = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
-        window_closed = closing <= F.lit(now)
-        if prev is not None:
-            window_closed = window_closed & (closing > F.lit(prev))
-        closed = table.read().where(window_closed) if table.exists() else None
-        if closed is not None:
-            closed.write.mode("overwrite").parquet(f"{root}/closed/batch={batch_id}")
-        batch.unpersist()
+        window_closed = closing <= _wall_clock(latest)
+        if earlier is not None:
+            window_closed = window_closed & (closing > _wall_clock(earlier))
+        # Only periods that end after the earlier mark's window can hold such days.
+        first = "" if earlier is None else slice_name(period=(earlier.date() - dt.timedelta(lateness_days + 1)).replace(day=1))
+        closed = update.read("daily", DAILY_ROWS, lambda s: s >= first).where(window_closed)
+        update.replace("closed", closed.select(*DAILY_COLUMNS, number), ["batch"], {own})
+        update.commit()
 
     return _start(stream, process, checkpoint, available_now)
 
 
 def read_late_rows(spark: SparkSession, table_root: str) -> DataFrame:
-    late = read_or_none(spark, f"{table_root.rstrip('/')}/late")
-    cols = ["trp_id", "sensor_id", "hour_start", "received_at", "volume", "delay_hours"]
-    if late is None:
-        return spark.createDataFrame([], "trp_id string, sensor_id bigint, hour_start timestamp_ntz, "
-                                         "received_at timestamp_ntz, volume bigint, delay_hours bigint")
-    return late.select(*cols).distinct()
+    """Deliveries that came too late to count, each once."""
+    return SlicedTables(spark, table_root).read("late", LATE_ROWS).drop("batch").distinct()
 
 
-def read_daily(spark: SparkSession, table_root: str) -> DataFrame:
-    return DailyCountsTable(spark, f"{table_root.rstrip('/')}/daily").read()
+def read_closed_days(spark: SparkSession, table_root: str) -> DataFrame:
+    """Totals of the days whose lateness window has closed, as they were published."""
+    return SlicedTables(spark, table_root).read("closed", f"{DAILY_ROWS.removesuffix('period date')}batch bigint").drop("batch")
 
 
 # ------------------------------------------------------------------ quarantine
 
 def start_quarantine(
-    stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = False
+    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
-    """Append each invalid delivery once, with its reason, whether or not it is later superseded.
+    """Keep each invalid delivery once, with its reason, whether or not it is later superseded.
 
-    The table is partitioned by the date of ``hour_start``; the duplicate check
-    of a batch reads only the dates the batch carries (pruned at run time), so
-    its cost follows the batch, not the table.
+    The table is cut by the date of ``hour_start`` and the batch; the duplicate
+    check of a batch reads only the dates that the batch carries, so its cost
+    follows the batch, not the table.
     """
-    spark = stream.sparkSession
+    tables = SlicedTables(stream.sparkSession, table_root)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         invalid = (
@@ -199,30 +191,35 @@ def start_quarantine(
             .dropDuplicates(QUARANTINE_KEY)
             .withColumn("reason", invalid_reason())
             .withColumn("date", F.to_date("hour_start"))
+            .withColumn("batch", F.lit(batch_id).cast("bigint"))
         )
-        stored = read_or_none(spark, table_path)
-        if stored is not None:
-            touched = stored.join(invalid.select("date").distinct(), "date", "left_semi")
-            invalid = invalid.join(touched.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
-        invalid.write.mode("append").partitionBy("date").parquet(table_path)
+        dates = {slice_name(date=row["date"]) for row in invalid.select("date").distinct().collect()}
+        own = f"/{slice_name(batch=batch_id)}"
+        stored = tables.read("invalid", QUARANTINE_ROWS, lambda s: s.split("/")[0] in dates and not s.endswith(own))
+        fresh = invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
+        update = tables.update()
+        update.replace("invalid", fresh, ["date", "batch"], {date + own for date in dates})
+        update.commit()
 
     return _start(stream, append, checkpoint, available_now)
 
 
+def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
+    """Invalid deliveries with the reason of each."""
+    return SlicedTables(spark, table_root).read("invalid", QUARANTINE_ROWS).drop("date", "batch")
+
+
 # ------------------------------------------------------------------ last seen
 
 def start_point_last_seen(
-    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False
+    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False, buckets: int = 16
 ) -> StreamingQuery:
     """Per point: deliveries so far, latest valid hour, latest arrival; upserted per batch.
 
     The running aggregates live in Spark's state store; each batch's updated
-    points replace their rows in the previous version, written as a new
-    version ``v=<batch id>`` (a replayed batch rewrites the same version), so a
-    batch reads one version of a point-sized table.
+    points replace their rows in the ``buckets`` they hash to.
     """
-    spark = stream.sparkSession
-    root = table_root.rstrip("/")
+    tables = SlicedTables(stream.sparkSession, table_root)
     state = stream.groupBy("trp_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.when(is_valid_volume(), F.col("hour_start"))).alias("last_hour_start"),
@@ -230,25 +227,20 @@ def start_point_last_seen(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        previous = read_or_none(spark, f"{root}/v={batch_id - 1}") if batch_id > 0 else None
-        merged = updates
-        if previous is not None:
-            merged = previous.join(updates.select("trp_id"), "trp_id", "left_anti").unionByName(updates)
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        # The state store's rows are read once: they are needed for the buckets and for the rows.
+        updates = updates.withColumn("bucket", F.pmod(F.xxhash64("trp_id"), F.lit(buckets)).cast("int")).persist()
+        touched = {slice_name(bucket=row["bucket"]) for row in updates.select("bucket").distinct().collect()}
+        stored = tables.read("last_seen", LAST_SEEN_ROWS, touched.__contains__)
+        merged = stored.join(updates.select("trp_id"), "trp_id", "left_anti").unionByName(updates)
+        update = tables.update()
+        update.replace("last_seen", merged, ["bucket"], touched)
+        update.commit()
+        updates.unpersist()
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
     return writer.start()
 
 
-def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = read_or_none(spark, root)
-    if versions is None:
-        return None
-    latest = versions.agg(F.max("v").alias("v"))
-    return versions.join(latest, "v", "left_semi").drop("v")
-
-
 def read_point_last_seen(spark: SparkSession, table_root: str) -> DataFrame:
-    latest = _latest_version(spark, table_root.rstrip("/"))
-    return latest.select("trp_id", "n_rows", "last_hour_start", "last_received_at")
+    return SlicedTables(spark, table_root).read("last_seen", LAST_SEEN_ROWS).drop("bucket")

@@ -83,7 +83,7 @@ def test_upsert_batch_applied_twice_is_noop(spark, sf001):
     hourly = load(spark, sf001, "hourly_counts")
     cut = F.to_timestamp_ntz(F.lit("2023-01-01 00:00:00"))
     table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily")
-    table.initialize(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") < cut))
     later = hourly.where(F.col("received_at") >= cut)
     table.merge(later)
     once = _rows(table.read())
@@ -96,6 +96,6 @@ def test_upsert_with_date_periods_and_buckets(spark, sf001):
     hourly = load(spark, sf001, "hourly_counts")
     table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily", period="date", buckets=4)
     cut = F.to_timestamp_ntz(F.lit("2022-06-01 00:00:00"))
-    table.initialize(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") < cut))
     table.merge(hourly.where(F.col("received_at") >= cut))
     assert same_rows(_rows(table.read()), _rows(counts.daily_counts_from_hourly(spark, sf001))) is None

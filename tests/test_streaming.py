@@ -4,9 +4,13 @@ import datetime as dt
 import tempfile
 import time
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from roadpulse.plans.counts import build_daily_counts
 from roadpulse.plans.refresh import DailyCountsTable
 from roadpulse.sources.schemas import HOURLY_COUNTS
+from roadpulse.sources.slices import Update
 from roadpulse.streaming import feed
 from tests.comparison import same_rows
 
@@ -57,6 +61,50 @@ def test_daily_counts_stream_survives_restart(spark):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
+def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
+    rows = _feed_rows()
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _stage(spark, rows, f"{base}/landing")
+
+    def run():
+        stream = feed.read_feed(spark, f"{base}/landing")
+        feed.start_daily_counts(stream, f"{base}/daily", f"{base}/cp", available_now=True).awaitTermination()
+
+    commit, calls = Update.commit, []
+
+    def fail_once(update):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped before the commit")
+        commit(update)
+
+    monkeypatch.setattr(Update, "commit", fail_once)
+    with pytest.raises(StreamingQueryException):
+        run()
+    before = feed.read_daily(spark, f"{base}/daily").count()
+    run()
+    want = build_daily_counts(spark.createDataFrame(rows, HOURLY_COUNTS))
+    got = feed.read_daily(spark, f"{base}/daily")
+    assert before > 0
+    assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
+
+
+def test_merge_reads_and_writes_only_touched_slices(spark):
+    # Made-up deliveries: one hour in each of three months, then another one in the second.
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
+    table = DailyCountsTable(spark, path)
+    hours = [dt.datetime(2022, month, 5) for month in (1, 2, 3)]
+    table.merge(spark.createDataFrame([("P1", 11, 1, h, 10, 100.0, h) for h in hours], HOURLY_COUNTS))
+    before = {name: dict(slices) for name, slices in table.tables.current.items()}
+    later = dt.datetime(2022, 2, 6)
+    table.merge(spark.createDataFrame([("P1", 11, 1, later, 10, 100.0, later)], HOURLY_COUNTS))
+    for name, slices in DailyCountsTable(spark, path).tables.current.items():
+        assert [s for s in slices if slices[s] != before[name][s]] == [s for s in slices if "2022-02-01" in s]
+        files = table.tables.read(name, "period date", lambda s: "2022-02-01" in s).inputFiles()
+        assert len(files) == 1
+    assert table.read().count() == 4
+
+
 def test_month_that_loses_its_only_hour_disappears(spark):
     # Made-up deliveries: a correction without a volume replaces the only hour of March.
     march, april = dt.datetime(2022, 3, 5), dt.datetime(2022, 4, 5)
@@ -85,7 +133,11 @@ def test_lateness_and_quarantine(spark):
     got = feed.read_daily(spark, root)
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
+    # The last delivery comes on 21 July, long after the windows of both days have closed.
+    closed = feed.read_closed_days(spark, root)
+    assert same_rows([tuple(r) for r in closed.collect()], [tuple(r) for r in want.collect()]) is None
+
     table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/quarantine"
     _run_twice(spark, landing, lambda s, cp, now: feed.start_quarantine(s, table, cp, available_now=now))
-    reasons = sorted(r.reason for r in spark.read.parquet(table).collect())
+    reasons = sorted(r.reason for r in feed.read_quarantine(spark, table).collect())
     assert reasons == ["no_volume", "overflow"]
