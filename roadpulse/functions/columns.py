@@ -139,6 +139,16 @@ def strict_mean(c: ColumnOrName) -> Column:
     return F.when(F.count(x) == F.count(F.lit(1)), F.avg(x))
 
 
-def bround_half_even(c: ColumnOrName, digits: int) -> Column:
-    """Round half to even, as report values are rounded."""
-    return F.bround(_col(c), digits)
+def display_number(c: ColumnOrName, digits: int = 1, mark: str = "") -> Column:
+    """Text with fixed digits, rounded half to even, and a thousands mark; NULL gives an empty text.
+
+    A value that rounds to zero has no sign.
+    """
+    rounded = F.bround(_col(c).cast("double"), digits) + F.lit(0.0)
+    return F.coalesce(F.replace(F.format_number(rounded, digits), F.lit(","), F.lit(mark)), F.lit(""))
+
+
+def date_label(date: ColumnOrName) -> Column:
+    """A date in words, as in ``3. juli, 2023``; NULL for a NULL date."""
+    d = _col(date)
+    return F.concat(F.dayofmonth(d).cast("string"), F.lit(". "), month_name(F.month(d)), F.lit(", "), F.year(d).cast("string"))

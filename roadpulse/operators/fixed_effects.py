@@ -102,7 +102,7 @@ def fit_effects(rows: DataFrame, unit: str, y: str, month: str = "month", year:
     )
     unit_table = units.select(
         unit, "_n", "_ybar", *[(F.col(f"_c_{i}") / F.col("_n")).alias(f"_frac_{i}") for i in range(k)]
-    )
+    ).persist()  # predictions join it again, after the rows themselves are released
     # Unit-level sums, taken through the rows of each (month, year) cell:
     # sum_u c_u c_u' / n_u = sum_rows z_r (c_u / n_u)' and sum_u c_u ybar_u = sum_rows z_r ybar_u.
     through_rows = (

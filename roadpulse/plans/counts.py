@@ -180,12 +180,21 @@ def point_index_from_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def road_index_from_counts(
     spark: SparkSession, data_dir: str, years: Sequence[int] = DEFAULTS.index_years
 ) -> DataFrame:
-    """The road index table computed from the hourly feed instead of published indexes."""
+    """The road index table computed from the hourly feed instead of published indexes.
+
+    Only hours of the wanted years and of the year before the first (its base) are
+    read; other months and points leave before the hours are summed.
+    """
     t = Tables(spark, data_dir)
     on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
-    counted = build_point_index_from_daily(build_daily_counts(t.hourly_counts)).where(
-        F.col("year").isin(list(years)) & F.col("month").isin(list(SUMMER_MONTHS))
+    first, end = (F.lit(f"{y}-01-01 00:00:00").cast("timestamp_ntz") for y in (min(years) - 1, max(years) + 1))
+    hours = t.hourly_counts.where(
+        (F.col("hour_start") >= first) & (F.col("hour_start") < end)
+        & F.month("hour_start").isin(list(SUMMER_MONTHS))
     )
+    valid = build_valid_current(hours, carry=("trp_id", "volume")).join(on_roads.select("trp_id"), "trp_id", "left_semi")
+    daily = build_daily_from_point_hours(build_point_hours(valid))
+    counted = build_point_index_from_daily(daily).where(F.col("year").isin(list(years)))
     summer = counted.join(on_roads.select("trp_id", "road_id"), "trp_id", "inner")
     return build_road_index_report(summer, t.roads)
 

@@ -103,9 +103,8 @@ def network_index_report(
 ) -> DataFrame:
     """Saves the network-wide summer index table."""
     store = _store(spark, store, out_root)
-    t = Tables(spark, data_dir)
-    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
-    store.save("network_index", build_index_table(build_summer_point_index(t.point_index, on_roads), []))
+    summer_index = Inputs.from_run(Tables(spark, data_dir), store).summer_index
+    store.save("network_index", build_index_table(summer_index, []))
     return store.load("network_index")
 
 
@@ -114,7 +113,7 @@ def busiest_point_july(
 ) -> DataFrame:
     """Saves each road's busiest July point with two Julys side by side."""
     store = _store(spark, store, out_root)
-    store.save("busiest_point_july", build_busiest_point_july(Inputs.from_tables(Tables(spark, data_dir))))
+    store.save("busiest_point_july", build_busiest_point_july(Inputs.from_run(Tables(spark, data_dir), store)))
     return store.load("busiest_point_july")
 
 
@@ -123,10 +122,10 @@ def curated_point_july(
 ) -> DataFrame:
     """Saves the curated catalogue, its series and the two-July comparison of every curated point."""
     store = _store(spark, store, out_root)
-    inp = Inputs.from_tables(Tables(spark, data_dir))
-    store.save("curated_catalog", inp.curated)
-    store.save("curated_series", inp.curated_series)
-    store.save("curated_point_july", build_curated_point_july(inp))
+    t = Tables(spark, data_dir)
+    store.save("curated_catalog", Inputs.from_run(t, store).curated)
+    store.save("curated_series", Inputs.from_run(t, store).curated_series)
+    store.save("curated_point_july", build_curated_point_july(Inputs.from_run(t, store)))
     return store.load("curated_point_july")
 
 
@@ -135,9 +134,10 @@ def summer_selection_workbook(
 ) -> DataFrame:
     """Exports summer month and season rows of road winners and curated points, area type first."""
     store = _store(spark, store, out_root)
-    rows = build_summer_selection(Inputs.from_tables(Tables(spark, data_dir)))
-    store.export_csv("summer_selection_export", rows, ["area_type", "area", "trp_id", "months"])
-    return rows
+    store.save("summer_selection", build_summer_selection(Inputs.from_run(Tables(spark, data_dir), store)))
+    saved = store.load("summer_selection")
+    store.export_csv("summer_selection_export", saved, ["area_type", "area", "trp_id", "months"])
+    return saved
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

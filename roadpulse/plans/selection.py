@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.config import AREA_TYPE_CURATED, AREA_TYPE_ROAD, DEFAULTS, SUMMER_MONTHS
@@ -20,6 +20,7 @@ from roadpulse.operators.relational import top_per_group
 from roadpulse.plans.catalog import build_curated_catalog, build_point_catalog, build_points_on_roads
 from roadpulse.plans.index import build_curated_point_index, build_summer_point_index
 from roadpulse.plans.series import build_curated_series, build_road_traffic_series
+from roadpulse.sources.outputs import OutputStore
 from roadpulse.sources.tables import Tables
 
 
@@ -37,6 +38,18 @@ class Inputs:
     def from_tables(cls, t: Tables) -> "Inputs":
         return cls(t)
 
+    @classmethod
+    def from_run(cls, t: Tables, store: OutputStore) -> "Inputs":
+        """Inputs that read back what this run has already saved and build only the rest."""
+        inputs = cls(t)
+        for attribute, name in (
+            ("series", "monthly_series"), ("summer_index", "point_index_summer"),
+            ("curated", "curated_catalog"), ("curated_series", "curated_series"),
+        ):
+            if name in store.paths:
+                setattr(inputs, attribute, store.load(name))
+        return inputs
+
     @cached_property
     def catalog(self) -> DataFrame:
         return build_point_catalog(self.t.points, None)
@@ -98,95 +111,107 @@ def build_busiest_in_season(inp: Inputs, year: int, months: Sequence[int] = SUMM
     )
 
 
-def _month_value(df: DataFrame, year: int, month: int, col: str, alias: str) -> DataFrame:
-    return df.where((F.col("year") == year) & (F.col("month") == month)).select(
-        "trp_id", F.col(col).alias(alias)
-    )
-
-
-def build_side_by_side(
-    base: DataFrame, series: DataFrame, index: DataFrame, index_col: str, years: Sequence[int], month: int
-) -> DataFrame:
-    """Add ``mdt_<year>`` and ``index_<year>`` for one month of each year, NULL if absent."""
-    out = base
-    for y in years:
-        out = out.join(_month_value(series, y, month, "mdt", f"mdt_{y}"), "trp_id", "left")
-        out = out.join(_month_value(index, y, month, index_col, f"index_{y}"), "trp_id", "left")
-    return out
+def _year_columns(measures: dict[str, str], years: Sequence[int]) -> list[Column]:
+    """Aggregates ``<prefix>_<year>`` for one month's rows; ``measures`` maps prefixes to columns."""
+    return [
+        F.max(F.when(F.col("year") == y, F.col(column))).alias(f"{prefix}_{y}")
+        for y in years for prefix, column in measures.items()
+    ]
 
 
 def build_busiest_point_july(
     inp: Inputs, years: Sequence[int] = DEFAULTS.compare_years, month: int = DEFAULTS.pick_month
 ) -> DataFrame:
-    winners = build_busiest_in_month(inp, years[-1], month).select("road_name", "trp_id", "label")
-    out = build_side_by_side(winners, inp.series, inp.summer_index, "index_total_p", years, month)
-    cols = ["road_name", "trp_id", "label"] + [c for y in years for c in (f"mdt_{y}", f"index_{y}")]
-    return out.select(*cols)
+    """The busiest indexed point of the last year per road, with all years side by side.
+
+    Series and index are read once: the year columns of all points come from one
+    aggregation, and the last year's columns then decide.
+    """
+    in_month = (F.col("month") == month) & F.col("year").isin(list(years))
+    points = (
+        inp.series.where(in_month)
+        .join(inp.summer_index.where(in_month).select(*KEY3, "index_total_p"), KEY3, "left")
+        .groupBy("road_name", "trp_id", "label")
+        .agg(*_year_columns({"mdt": "mdt", "index": "index_total_p"}, years))
+    )
+    indexed = points.where(F.col(f"index_{years[-1]}").isNotNull())
+    return top_per_group(indexed, ["road_name"], f"mdt_{years[-1]}").select(*points.columns)
 
 
 def build_curated_point_july(
     inp: Inputs, years: Sequence[int] = DEFAULTS.compare_years, month: int = DEFAULTS.pick_month
 ) -> DataFrame:
-    out = build_side_by_side(inp.curated, inp.curated_series, inp.curated_index, "index", years, month)
+    out = inp.curated
+    in_month = (F.col("month") == month) & F.col("year").isin(list(years))
+    for rows, measure in ((inp.curated_series, {"mdt": "mdt"}), (inp.curated_index, {"index": "index"})):
+        out = out.join(rows.where(in_month).groupBy("trp_id").agg(*_year_columns(measure, years)), "trp_id", "left")
     cols = ["trp_id", "label", "nearby_name"] + [c for y in years for c in (f"mdt_{y}", f"index_{y}")]
     return out.select(*cols)
 
 
-def _population_rows(inp: Inputs, year: int, months: Sequence[int]) -> DataFrame:
-    """Series rows of both populations in the summer months, left-joined to their index."""
+POINT = ["population", "area", "trp_id", "label"]
+
+
+def _selected_points(inp: Inputs, year: int, months: Sequence[int]) -> DataFrame:
+    """Both populations, one row per point with its summer rows (``months``: month, mdt, index, volumes).
+
+    A point has at most a few months, so they fit in one row; picking the busiest
+    points and both report tables then need no second pass over the inputs.
+    """
     in_summer = (F.col("year") == year) & F.col("month").isin(list(months))
-    winners = build_busiest_in_season(inp, year, months).select("road_name", "trp_id")
-    road_rows = (
-        inp.series.where(in_summer)
-        .join(winners, ["road_name", "trp_id"], "inner")
-        .join(
-            inp.summer_index.where(in_summer).select(
-                *KEY3, F.col("index_total_p").alias("_p"), "base_volume", "calculation_volume"
-            ),
-            KEY3,
-            "left",
-        )
-        .select(
-            F.lit("road").alias("population"), F.col("road_name").alias("area"),
-            "trp_id", "label", "month", "mdt", "_p", "base_volume", "calculation_volume",
-        )
-    )
-    curated_rows = (
-        inp.curated_series.where(in_summer)
-        .join(
-            inp.curated_index.where(in_summer).select(
-                *KEY3, F.col("index").alias("_p"), "base_volume", "calculation_volume"
-            ),
-            KEY3,
-            "left",
-        )
-        .select(
-            F.lit("curated").alias("population"), F.col("nearby_name").alias("area"),
-            "trp_id", "label", "month", "mdt", "_p", "base_volume", "calculation_volume",
+
+    def per_point(series: DataFrame, index: DataFrame, index_col: str, population: str, area: str) -> DataFrame:
+        volumes = index.where(in_summer).select(*KEY3, F.col(index_col).alias("_p"), "base_volume", "calculation_volume")
+        has_index = F.col("_p").isNotNull()
+        indexed_mdt = F.when(has_index, F.col("mdt"))
+        return (
+            series.where(in_summer).join(volumes, KEY3, "left")
+            .groupBy(F.lit(population).alias("population"), F.col(area).alias("area"), "trp_id", "label")
+            .agg(
+                F.collect_list(F.struct("month", "mdt", "_p", "base_volume", "calculation_volume")).alias("months"),
+                F.count_if(has_index).alias("_indexed"),
+                F.when(F.count(indexed_mdt) == F.count_if(has_index), F.avg(indexed_mdt)).alias("_mean"),
+            )
         )
-    )
-    return road_rows.unionByName(curated_rows)
+
+    roads = per_point(inp.series, inp.summer_index, "index_total_p", "road", "road_name")
+    winners = top_per_group(roads.where(F.col("_indexed") == len(months)), ["area"], "_mean")
+    curated = per_point(inp.curated_series, inp.curated_index, "index", "curated", "nearby_name")
+    return winners.select(*POINT, "months").unionByName(curated.select(*POINT, "months"))
+
+
+def _month_rows(points: DataFrame) -> DataFrame:
+    return points.select(*POINT, F.inline("months"))
 
 
 def build_season_month_detail(inp: Inputs, year: int = DEFAULTS.pick_year) -> DataFrame:
-    rows = _population_rows(inp, year, SUMMER_MONTHS)
+    rows = _month_rows(_selected_points(inp, year, SUMMER_MONTHS))
     return rows.select(
-        "population", "area", "trp_id", "label",
+        *POINT,
         month_short("month").alias("months"), "mdt", F.bround("_p", 1).alias("index"),
     )
 
 
-def build_season_summary(inp: Inputs, year: int = DEFAULTS.pick_year) -> DataFrame:
-    rows = _population_rows(inp, year, SUMMER_MONTHS)
-    return rows.groupBy("population", "area", "trp_id", "label").agg(
+def _season_columns() -> list[Column]:
+    return [
         F.lit("jun-aug").alias("months"),
         F.bround(strict_mean("mdt"), 0).alias("mdt"),
         F.bround(volume_index(), 1).alias("index"),
-    )
+    ]
+
+
+def build_season_summary(inp: Inputs, year: int = DEFAULTS.pick_year) -> DataFrame:
+    rows = _month_rows(_selected_points(inp, year, SUMMER_MONTHS))
+    return rows.groupBy(*POINT).agg(*_season_columns())
 
 
 def build_summer_selection(inp: Inputs, year: int = DEFAULTS.pick_year) -> DataFrame:
-    both = build_season_month_detail(inp, year).unionByName(build_season_summary(inp, year))
+    rows = _month_rows(_selected_points(inp, year, SUMMER_MONTHS))
+    detail = F.struct(month_short("month").alias("months"), F.col("mdt"), F.bround("_p", 1).alias("index"))
+    both = (
+        rows.groupBy(*POINT).agg(F.collect_list(detail).alias("_detail"), *_season_columns())
+        .select(*POINT, F.inline(F.concat("_detail", F.array(F.struct("months", "mdt", "index")))))
+    )
     area_type = F.when(F.col("population") == "road", F.lit(AREA_TYPE_ROAD)).otherwise(
         F.lit(AREA_TYPE_CURATED)
     )

@@ -67,6 +67,8 @@ class OutputStore:
         self.spark = spark
         self.root = (root or default_output_root(spark)).rstrip("/")
         self.run_id = run_id or new_run_id()
+        # What this object has committed, by name.
+        self.paths: dict[str, str] = {}
 
     def _run_path(self, name: str) -> str:
         return f"{self.root}/{name}/run={self.run_id}"
@@ -79,6 +81,7 @@ class OutputStore:
             .write.mode("append")
             .json(f"{self.root}/_commits")
         )
+        self.paths[name] = path
 
     def save(
         self,
@@ -132,15 +135,14 @@ class OutputStore:
     def export_csv(self, name: str, df: DataFrame, order_by: list | None = None) -> str:
         """Write a headed UTF-8 CSV table for spreadsheet users and commit it.
 
-        Report exports are bounded by roads, points and months, so one sorted
-        file is written.
+        Sorted tables are written as ranges in parallel: a small table gives one
+        file, a large one several, in order of their names and each with a header.
         """
         path = self._run_path(name)
         observation = Observation(f"rows_{name}")
         out = df.orderBy(*order_by) if order_by else df
         (
             out.observe(observation, F.count(F.lit(1)).alias("n"))
-            .coalesce(1)
             .write.mode("errorifexists")
             .option("header", True)
             .option("encoding", "UTF-8")
@@ -155,6 +157,8 @@ class OutputStore:
 
     def current_path(self, name: str) -> str:
         """Path of ``name`` as this run committed it, else of its latest committed run."""
+        if name in self.paths:
+            return self.paths[name]
         rows = (
             self.commits()
             .where(F.col("name") == name)

@@ -43,3 +43,17 @@ def test_failed_run_leaves_previous_output_visible(spark, out_root):
         failing.save("table", bad)
     assert [r.v for r in OutputStore(spark, out_root).load("table").collect()] == [1]
     assert failing.written().count() == 0
+
+
+def test_large_csv_export_is_written_in_ordered_parts(spark, out_root):
+    store = OutputStore(spark, out_root)
+    rows = spark.range(1000).select(F.col("id").alias("n"), F.repeat(F.lit("x"), 50).alias("text"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = store.export_csv("large", rows.orderBy(F.rand(1)), ["n"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = sorted(spark.read.text(path).inputFiles())
+    assert len(parts) > 1
+    values = [int(r.n) for part in parts for r in spark.read.option("header", True).csv(part).collect()]
+    assert values == list(range(1000))
