@@ -1,6 +1,6 @@
 """Declared schemas of the input tables.
 
-Every read uses one of these, so a file with a drifted schema fails at the scan
+Every read uses one of these, so a file with other types fails at the scan
 instead of deep inside a plan.  Times are local wall-clock times without a zone
 and are read as ``timestamp_ntz``.
 """

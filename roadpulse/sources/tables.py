@@ -1,8 +1,9 @@
 """Typed reads of the input tables.
 
 Each table is one Parquet dataset named ``<base>/<name>.parquet``.  Reads use the
-declared schema, so column pruning and filter pushdown reach the Parquet scan
-and a drifted file fails at the scan.
+declared schema, so column pruning and filter pushdown reach the Parquet scan.
+Spark would read a column that a file lacks as NULL, so missing columns are
+reported before anything is computed.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read one input table from an explicit path with its declared schema."""
+    """Read one input table from an explicit path with its declared schema; a missing column is an error."""
+    found = spark.read.parquet(path).columns
+    missing = [column for column in SCHEMAS[name].names if column not in found]
+    if missing:
+        raise ValueError(f"{path} lacks columns of {name}: {', '.join(missing)}")
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.sources.outputs import OutputStore
+from roadpulse.sources.tables import load
 
 ROWS = [("Åsveg", 1, None), ("Bjørk", None, 2.5), (None, 3, 0.0)]
 SCHEMA = "road_name string, n bigint, x double"
@@ -57,3 +58,10 @@ def test_large_csv_export_is_written_in_ordered_parts(spark, out_root):
     assert len(parts) > 1
     values = [int(r.n) for part in parts for r in spark.read.option("header", True).csv(part).collect()]
     assert values == list(range(1000))
+
+
+def test_missing_input_column_is_reported(spark, out_root):
+    # Made-up table with a renamed column.
+    spark.createDataFrame([("P1", "A")], "trp_id string, nearby string").write.parquet(f"{out_root}/curated_points.parquet")
+    with pytest.raises(ValueError, match="nearby_name"):
+        load(spark, out_root, "curated_points")
