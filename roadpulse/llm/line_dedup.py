@@ -2,8 +2,8 @@
 
 Menus, notices and other boilerplate recur across a site, so a line is judged by
 the share of its host's pages that contain it, not by how often it occurs at all.
-Copies of one page count as one page: a page that was merely collected many times
-keeps its text.
+Copies and near copies of one page count as one page: a page that was merely
+collected many times, with a new date or counter each time, keeps its text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.llm.ngram_join import join_near_copies
 from roadpulse.llm.staging import stage
 
 # Elements whose content is not text, elements that end a line, and the
@@ -42,13 +43,14 @@ def html_text(html: Column) -> Column:
 
 
 def drop_repeated_lines(
-    pages: DataFrame, host: str = "host", text: str = "text", max_share: float = 0.1, min_pages: int = 5
+    pages: DataFrame, host: str = "host", text: str = "text", max_share: float = 0.02, min_pages: int = 3
 ) -> DataFrame:
     """Remove from ``text`` the lines on more than ``max_share`` of the host's pages.
 
     A line must also be on ``min_pages`` pages, so that small sites keep their
     text.  Lines are compared without outer white space; lines without a visible
-    character always stay.  Pages without a host form one group.  A NULL text
+    character always stay.  Pages without a host form one group.  Pages that near
+    copies connect count once, in the line's pages and in the host's.  A NULL text
     stays NULL; a page of boilerplate only gets an empty text.  Adds ``n_lines``
     and ``n_dropped`` (columns of these names are replaced); no row is dropped.
     """
@@ -58,10 +60,18 @@ def drop_repeated_lines(
     distinct_pages = pages.select(
         F.col(host).alias("_host"), F.xxhash64(text).alias("_page"), hashes.alias("_hashes")
     ).groupBy("_host", "_page").agg(F.first("_hashes").alias("_hashes"))
+    near = join_near_copies(pages.select(F.xxhash64(text).alias("_copy"), F.col(text).alias("_text")), "_copy", "_text")
+    copies = stage(
+        near.where(F.col("class_id") != F.col("_copy")).groupBy("_copy").agg(F.min("class_id").alias("_original")), "line-copies"
+    )
     # A NULL element counts the page itself, so totals come from the same aggregation.
     counts = stage(
-        distinct_pages.select("_host", F.explode(F.concat(F.array(F.lit(None).cast("long")), "_hashes")).alias("_line"))
-        .groupBy("_host", "_line").agg(F.count(F.lit(1)).alias("n_pages"))
+        distinct_pages.join(copies, F.col("_page") == F.col("_copy"), "left")
+        .select(
+            "_host", F.coalesce("_original", "_page").alias("_page"),
+            F.explode(F.concat(F.array(F.lit(None).cast("long")), "_hashes")).alias("_line"),
+        )
+        .groupBy("_host", "_line").agg(F.count_distinct("_page").alias("n_pages"))
         .where(F.col("_line").isNull() | (F.col("n_pages") >= min_pages)),
         "line-counts",
     )

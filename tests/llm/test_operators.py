@@ -59,6 +59,18 @@ def test_lines_are_judged_by_their_share_of_distinct_pages(spark):
     assert found[(None, None)] == 1 and found[("y", "menu")] == 1
 
 
+def test_lines_on_few_pages_of_a_site_go_but_near_copies_keep_their_text(spark):
+    rng = random.Random(8)
+    notice, body = "all rights reserved", "\n".join(words(rng, 12) for _ in range(10))
+    rows = [("x", words(rng, 30) + (f"\n{notice}" if i % 25 == 0 else "")) for i in range(100)]
+    rows += [("x", f"{body}\nseen {i} times") for i in range(30)]
+    rows += [("small", words(rng, 30) + f"\n{notice}") for _ in range(3)] + [("two", words(rng, 30) + f"\n{notice}") for _ in range(2)]
+    cleaned = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "host string, text string")).collect()
+    assert Counter(r["host"] for r in cleaned if notice in r["text"]) == {"two": 2}
+    assert sum(r["text"].startswith(body) for r in cleaned) == 30
+    assert sum(r["n_dropped"] for r in cleaned) == 7
+
+
 def test_html_text_and_host(spark):
     page = "<head><title>T</title><script>var a='<p>';</script></head><p>a <b>b</b> &amp;lt;<br>c</p><!-- x -->"
     row = spark.createDataFrame([(page, "HTTP://user@Www.Example.com:80/x")], "html string, url string").select(
