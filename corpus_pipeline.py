@@ -35,14 +35,19 @@ def drop_source_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each class of near copies; those without an id stay."""
-    classes = ngram_join.join_near_copies(docs.select("doc_id", "text"))
-    others = stage(classes.where(F.col("class_id") != F.col("doc_id")).select("doc_id").distinct(), "pipeline-copies")
-    kept = docs.join(others, "doc_id", "left_anti")
-    ids = docs.where(F.col("doc_id").isNotNull()).select("doc_id")
-    if not ids.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
-        kept = kept.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"]).unionByName(kept.where(F.col("doc_id").isNull()))
-    return kept.select(*COLUMNS)
+    """The document with the smallest id of each class of near copies; one without an id only if none has any.
+
+    Rows are told apart by a number of their own, as ids may be missing or repeated.
+    """
+    rows = stage(docs.select(*COLUMNS).withColumn("row", F.monotonically_increasing_id()), "pipeline-rows")
+    linked = stage(
+        ngram_join.join_near_copies(rows.select("row", "text"), key="row").where(F.col("n_links") > 0)
+        .join(rows.select("row", "doc_id"), "row"),
+        "pipeline-linked",
+    )
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"))
+    others = stage(linked.join(first.select("first.row"), "row", "left_anti").select("row"), "pipeline-copies")
+    return rows.join(others, "row", "left_anti").select(*COLUMNS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from roadpulse.llm import (
     chat_format, language_id, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, suffix_dedup,
     topk_search,
@@ -236,6 +237,15 @@ def test_removed_passages_equal_brute_force(spark):
         assert found[i] == bytes(x for p, x in enumerate(b) if p not in gone)
 
 
+def test_only_near_copies_go_whatever_their_ids(spark):
+    rng = random.Random(10)
+    copied, other, third = (words(rng, 60) for _ in range(3))
+    rows = [(1, copied), (2, copied), (2, other), (3, third), (3, words(rng, 60)), (None, third), (None, copied), (None, words(rng, 60))]
+    docs = spark.createDataFrame([(i, x, "en", "a", len(x)) for i, x in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert {(r["doc_id"], r["text"]) for r in kept.collect()} == {rows[at] for at in (0, 2, 3, 4, 7)} and kept.count() == 5
+
+
 def test_empty_tables_give_empty_results(spark, odd_docs):
     none = odd_docs.limit(0)
     assert ngram_join.join_near_copies(none).count() == 0
