@@ -8,6 +8,10 @@ are interleaved by refinement: the order by the first bytes gives each suffix a
 bucket, and pairs of buckets give the order at twice the depth.  As every shard is in
 its final order, a refinement only merges and never sorts all suffixes anew.
 Buckets with several suffixes at full depth are the intervals of repeated strings.
+
+A short passage that very many texts share gives one anchor more segments than a task
+can hold.  The strings of such segments are counted by their digests instead, which
+spreads them over all tasks.
 """
 
 from __future__ import annotations
@@ -29,6 +33,7 @@ ANCHOR = 96
 # Anchors are the smallest hashes around, so only their low bits are spread evenly.
 FILTER_BITS = 27
 # Bytes of segments that are put in order together, and shards that they are dealt to.
+# The strings of an anchor with more bytes than this are counted one by one.
 CHUNK_BYTES = 3_000_000
 SHARDS = 4
 
@@ -225,10 +230,20 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
                 yield pd.DataFrame(rows, columns=["text_key", "start", "anchor", "segment", "bytes"])
 
     pieces = stage(
-        texts.mapInPandas(cut, "text_key binary, start long, anchor long, segment binary, bytes binary"), "repeat-segments"
+        texts.mapInPandas(cut, "text_key binary, start long, anchor long, segment binary, bytes binary")
+        .withColumn("size", F.length("bytes").cast("long")),
+        "repeat-segments",
     )
-    # Copies of a segment are folded before the shuffle; all strings of a copied segment are repeated.
-    distinct = pieces.groupBy("anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("n"))
+    crowded = F.broadcast(stage(
+        pieces.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > CHUNK_BYTES).select("anchor"),
+        "repeat-crowded",
+    ))
+
+    def folded(some: DataFrame) -> DataFrame:
+        """Copies of a segment are folded before the shuffle; all strings of a copied segment are repeated."""
+        return some.groupBy("anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("n"))
+
+    distinct = folded(pieces.join(crowded, "anchor", "left_anti"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def judged(rows: pd.DataFrame) -> pd.DataFrame:
@@ -266,6 +281,28 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
     repeats = (
         distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "segment binary, spans binary")
     )
+    string = F.substring("bytes", F.col("at") + 1, F.lit(length))
+    strings = stage(
+        folded(pieces.join(crowded, "anchor", "left_semi"))
+        .select("segment", "bytes", "n", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at"))
+        .select("segment", "at", "n", F.unhex(F.md5(string)).alias("string")),
+        "repeat-strings",
+    )
+    # Staged, so that the join can split the rows of a very common string.
+    repeated = stage(
+        strings.groupBy("string").agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("string"), "repeat-common"
+    )
+
+    def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            spans = [_spans(np.asarray(starts, dtype=np.int64), length).astype("<i8").tobytes() for starts in batch["starts"]]
+            yield pd.DataFrame({"segment": batch["segment"], "spans": spans})
+
+    repeats = repeats.unionByName(
+        strings.join(repeated, "string", "left_semi")
+        .groupBy("segment").agg(F.sort_array(F.collect_list("at")).alias("starts"))
+        .mapInPandas(joined, "segment binary, spans binary")
+    )
     by_text = (
         pieces.select("text_key", "start", "segment").distinct().join(repeats, "segment")
         .groupBy("text_key").agg(F.collect_list(F.struct("start", "spans")).alias("found"))

@@ -237,6 +237,26 @@ def test_removed_passages_equal_brute_force(spark):
         assert found[i] == bytes(x for p, x in enumerate(b) if p not in gone)
 
 
+def test_a_passage_in_many_surroundings_is_not_compared_in_one_piece(spark, monkeypatch):
+    rng = random.Random(9)
+    passage, longer = words(rng, 25), words(rng, 45)
+    texts = [f"{words(rng, 20)} {passage if i % 3 else longer} {words(rng, 20)}" for i in range(900)]
+    limit, compare = 50_000, suffix_dedup.repeated_starts
+
+    def bounded(contents, length):
+        assert sum(map(len, contents)) <= 2 * limit
+        return compare(contents, length)
+
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", limit)
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    times = Counter(x[i : i + 200] for x in texts for i in range(len(x) - 199))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in suffix_dedup.remove_repeats(df).collect():
+        text = texts[r["doc_id"]]
+        gone = {at for i in range(len(text) - 199) if times[text[i : i + 200]] > 1 for at in range(i, i + 200)}
+        assert r["kept"].decode() == "".join(c for at, c in enumerate(text) if at not in gone)
+
+
 def test_only_near_copies_go_whatever_their_ids(spark):
     rng = random.Random(10)
     copied, other, third = (words(rng, 60) for _ in range(3))
