@@ -12,15 +12,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from roadpulse.llm import language_id, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, suffix_dedup, topk_search
+from roadpulse.llm import (
+    language_id, lexical_search, line_dedup, mixing, ngram_join, packing, quality_classifier, quality_rules, resampling,
+    suffix_dedup, topk_search, toxicity,
+)
 from roadpulse.llm.staging import stage
 from roadpulse.llm.text import word_count
 
 
 # Rows of this remainder are kept from training, so that results can be judged on them.
 HELD_OUT_REMAINDER = 2
-# Texts that score at least this much count as good.
+# Texts that score at least this much count as good, and as toxic.
 GOOD_QUALITY = 0.7
+TOXIC_FROM = 0.3
 
 
 def held_out(key: Column) -> Column:
@@ -120,3 +124,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages of 200 bytes that occur more than once."""
     kept = suffix_dedup.remove_repeats(_read(spark, data_dir, "documents").select("doc_id", "text"), length=200)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by their terms."""
+    index = lexical_search.build_index(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return lexical_search.search(index, _read(spark, data_dir, "benchmark"), k=10).select("item_id", "rank", "doc_id", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark; the others have no rank."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    gains = resampling.bucket_gains(resampling.bucket_counts(docs), resampling.bucket_counts(_read(spark, data_dir, "benchmark")))
+    weighted = docs.select("doc_id", resampling.target_weight(F.col("text"), gains).alias("w")).select("doc_id", "w.*")
+    return resampling.draw(weighted).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document and its offending sentences, learned from three quarters of the labelled ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _read(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    model = toxicity.train(docs, labels)
+    judged = docs.select("doc_id", toxicity.judge(F.col("text"), model, TOXIC_FROM).alias("found")).select("doc_id", "found.*")
+    return judged.select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"), "toxic_sentences",
+    )

@@ -18,3 +18,12 @@ def word_count(text: Column) -> Column:
 def visible_length(text: Column) -> Column:
     """Number of code points outside white space."""
     return F.length(F.translate(text, WHITE_SPACE, ""))
+
+
+# Lower-cases A-Z and turns every other ASCII character that is neither letter nor digit into a space.
+_TERM_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
+
+
+def terms(text: str | None) -> list[bytes]:
+    """UTF-8 bytes of the text's maximal runs of letters, digits and characters beyond ASCII; none for None."""
+    return (text or "").encode("utf-8", "replace").translate(_TERM_BYTES).split()
