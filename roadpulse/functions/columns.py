@@ -142,10 +142,11 @@ def strict_mean(c: ColumnOrName) -> Column:
 def display_number(c: ColumnOrName, digits: int = 1, mark: str = "") -> Column:
     """Text with fixed digits, rounded half to even, and a thousands mark; NULL gives an empty text.
 
-    A value that rounds to zero has no sign.
+    A negative value keeps its sign when it rounds to zero: ``-0.0`` tells a small fall from no change.
     """
-    rounded = F.bround(_col(c).cast("double"), digits) + F.lit(0.0)
-    return F.coalesce(F.replace(F.format_number(rounded, digits), F.lit(","), F.lit(mark)), F.lit(""))
+    value = _col(c).cast("double")
+    text = F.replace(F.format_number(F.bround(F.abs(value), digits), digits), F.lit(","), F.lit(mark))
+    return F.coalesce(F.concat(F.when(value < 0, F.lit("-")).otherwise(F.lit("")), text), F.lit(""))
 
 
 def date_label(date: ColumnOrName) -> Column:

@@ -82,19 +82,18 @@ def build_points_on_roads(catalog: DataFrame, road_links: DataFrame) -> DataFram
 def build_tourist_road_points(on_roads: DataFrame) -> DataFrame:
     """Points on roads with each road's point count and ordered road-number and county lists.
 
-    The count and both lists come from one aggregation chain: each point
+    The count and both lists come from one read of the points: each
     contributes a (road, kind, value) row per kind, reduced to its first
     ``source_order`` per distinct value, so a road's lists hold only its
     distinct values.
     """
-    def kind(name: str, value) -> DataFrame:
-        return on_roads.select("road_id", F.lit(name).alias("_kind"), value.alias("_v"), "source_order")
+    def kind(name: str, value):
+        return F.struct(F.lit(name).alias("_kind"), F.coalesce(value, F.lit("NA")).alias("_v"))
 
-    values = (
-        kind("point", F.col("trp_id"))
-        .unionByName(kind("road", F.coalesce(F.col("road_category_and_number"), F.lit("NA"))))
-        .unionByName(kind("county", F.coalesce(F.col("county_name"), F.lit("NA"))))
+    kinds = F.array(
+        kind("point", F.col("trp_id")), kind("road", F.col("road_category_and_number")), kind("county", F.col("county_name"))
     )
+    values = on_roads.select("road_id", "source_order", F.inline(kinds))
     firsts = values.groupBy("road_id", "_kind", "_v").agg(F.min("source_order").alias("_o"))
 
     def ordered(name: str):

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import DEFAULTS, SUMMER_MONTHS, VOLUME_OVERFLOW
-from roadpulse.functions.columns import days_in_month
+from roadpulse.functions.columns import days_in_month, volume_index_from_sums
 from roadpulse.plans.catalog import build_point_catalog, build_points_on_roads
 from roadpulse.plans.index import build_road_index_report
 from roadpulse.sources.outputs import OutputStore
@@ -311,3 +311,39 @@ def approx_active_detectors_by_month(
         F.hll_sketch_estimate(F.hll_sketch_agg("trp_id", lg_config_k)).alias("n_points"),
         F.count(F.lit(1)).alias("n_rows"),
     )
+
+
+def build_volume_revisions(hourly: DataFrame, wait_days: int = 7) -> DataFrame:
+    """Monthly volumes as first published and as they stand now, from one pass over the feed.
+
+    A month is first published ``wait_days`` after its end, with what has arrived by then.
+    Both states of a detector-hour are kept side by side: its latest delivery of all, and
+    its latest one in time for the first publication.
+    """
+    published = F.date_add(F.add_months(F.trunc("hour_start", "month"), 1), wait_days).cast("timestamp_ntz")
+    delivery = F.struct("received_at", "trp_id", "volume")
+    hours = hourly.groupBy("sensor_id", "hour_start").agg(
+        F.max(delivery).alias("final"), F.max(F.when(F.col("received_at") < published, delivery)).alias("first")
+    )
+    first_counts, final_counts = is_valid_volume(F.col("first.volume")), is_valid_volume(F.col("final.volume"))
+    none = F.lit(0).cast("bigint")
+    states = F.array_compact(F.array(
+        F.when(final_counts, F.struct(
+            F.col("final.trp_id").alias("trp_id"), none.alias("first"), F.col("final.volume").alias("final"),
+            (~first_counts).cast("bigint").alias("late"),
+        )),
+        F.when(first_counts, F.struct(
+            F.col("first.trp_id").alias("trp_id"), F.col("first.volume").alias("first"), none.alias("final"), none.alias("late"),
+        )),
+    ))
+    sums = (
+        hours.select(F.year("hour_start").alias("year"), F.month("hour_start").alias("month"), F.explode(states).alias("s"))
+        .groupBy("s.trp_id", "year", "month")
+        .agg(F.sum("s.first").alias("first_volume"), F.sum("s.final").alias("final_volume"), F.sum("s.late").alias("late_hours"))
+    )
+    return sums.withColumn("change_pct", volume_index_from_sums("first_volume", "final_volume"))
+
+
+def monthly_volume_revisions(spark: SparkSession, data_dir: str, wait_days: int = 7) -> DataFrame:
+    """How far late deliveries and corrections move each month's volume after its first publication."""
+    return build_volume_revisions(_hourly(spark, data_dir), wait_days)

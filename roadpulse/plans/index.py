@@ -85,6 +85,11 @@ def build_index_table(summer_index: DataFrame, keys: Sequence[str]) -> DataFrame
     return agg.select(*keys, index_period("year").alias("index_period"), "juni", "juli", "august", "summer")
 
 
+def build_season_index(summer_index: DataFrame) -> DataFrame:
+    """Whole-summer volume index per road and year."""
+    return summer_index.groupBy("road_id", "year").agg(volume_index().alias("summer"))
+
+
 def build_road_index_report(summer_index: DataFrame, roads: DataFrame) -> DataFrame:
     """The flagship table: monthly and whole-summer change per named road."""
     table = build_index_table(summer_index, ["road_id"])
@@ -126,9 +131,8 @@ def road_index_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def road_index_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole-summer volume index per road and year, from summed volumes."""
-    summer = _summer_index(Tables(spark, data_dir))
-    agg = summer.groupBy("road_id", "year").agg(volume_index().alias("summer"))
-    return agg.select("road_id", index_period("year").alias("index_period"), "summer")
+    season = build_season_index(_summer_index(Tables(spark, data_dir)))
+    return season.select("road_id", index_period("year").alias("index_period"), "summer")
 
 
 def road_index_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,6 +165,56 @@ def index_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def build_index_contributions(summer_index: DataFrame, on_roads: DataFrame) -> DataFrame:
+    """Percentage points that each point adds to its road's summer change, with its one-sided months."""
+    one_sided = F.col("base_volume").isNull() != F.col("calculation_volume").isNull()
+    points = summer_index.groupBy("road_id", "year", "trp_id").agg(
+        null_skipping_sum("base_volume").alias("base_volume"),
+        null_skipping_sum("calculation_volume").alias("calculation_volume"),
+        F.count_if(one_sided).alias("one_sided_months"),
+    )
+    base = F.sum("base_volume").over(Window.partitionBy("road_id", "year"))
+    added = (F.col("calculation_volume") - F.col("base_volume")).cast("double")
+    return (
+        points.withColumn("contribution", F.when(base != 0, F.lit(100.0) * added / base))
+        .join(on_roads.select("trp_id", "label"), "trp_id")
+        .select("road_id", "year", "trp_id", "label", "base_volume", "calculation_volume", "contribution", "one_sided_months")
+    )
+
+
+def mark_distorting_rows(summer_index: DataFrame, twins: DataFrame) -> DataFrame:
+    """Adds ``reason``: ``double`` for a site's second id, ``incomparable`` without two volumes, else NULL."""
+    second = twins.select(F.col("twin_trp_id").alias("_twin")).distinct()
+    base, calculation = F.col("base_volume"), F.col("calculation_volume")
+    reason = F.when(F.col("_twin").isNotNull(), "double").when(
+        base.isNull() | (base == 0) | calculation.isNull(), "incomparable"
+    )
+    return summer_index.join(second, F.col("trp_id") == F.col("_twin"), "left").withColumn("reason", reason).drop("_twin")
+
+
+def build_corrected_index(marked: DataFrame, roads: DataFrame) -> DataFrame:
+    """Summer change per road and year from all rows, and from those without a ``reason`` to leave them out."""
+    kept = F.col("reason").isNull()
+    table = marked.groupBy("road_id", "year").agg(
+        volume_index().alias("published_change"),
+        volume_index_from_sums(
+            F.sum(F.when(kept, F.col("base_volume"))), F.sum(F.when(kept, F.col("calculation_volume")))
+        ).alias("corrected_change"),
+        F.count_if(F.col("reason") == "double").alias("double_rows"),
+        F.count_if(F.col("reason") == "incomparable").alias("incomparable_rows"),
+    )
+    return table.join(roads.select("road_id", "road_name"), "road_id", "left").select(
+        "road_id", "year", "road_name", "published_change", "corrected_change", "double_rows", "incomparable_rows"
+    )
+
+
+def road_index_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every counting point adds to its road's summer change."""
+    t = Tables(spark, data_dir)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
+    return build_index_contributions(build_summer_point_index(t.point_index, on_roads), on_roads)
+
+
 def build_curated_point_index(
     point_index: DataFrame, curated_catalog: DataFrame, years: Sequence[int] = DEFAULTS.curated_years
 ) -> DataFrame:

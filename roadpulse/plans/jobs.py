@@ -8,9 +8,13 @@ share one run, as the full refresh does.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.config import DEFAULTS
 from roadpulse.plans.catalog import (
     CATALOG_COLUMNS,
     TOURIST_ROAD_POINT_COLUMNS,
@@ -21,13 +25,18 @@ from roadpulse.plans.catalog import (
     build_road_overview,
     build_tourist_road_points,
 )
+from roadpulse.plans.display import comparison_as_text, index_as_text, overview_as_text, with_headers
+from roadpulse.plans.geography import build_map_features
 from roadpulse.plans.index import (
+    build_corrected_index,
     build_index_table,
     build_point_index_quarantine,
     build_road_index_report,
     build_road_report_sections,
     build_summer_point_index,
+    mark_distorting_rows,
 )
+from roadpulse.plans.quality import build_double_sites
 from roadpulse.plans.selection import (
     Inputs,
     build_busiest_point_july,
@@ -140,6 +149,87 @@ def summer_selection_workbook(
     return saved
 
 
+def report_display_tables(
+    spark: SparkSession,
+    data_dir: str,
+    updated: dt.date | None = None,
+    store: OutputStore | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Writes the report's five tables as readers see them, and returns the road index table as text.
+
+    ``updated`` is the day of the last update, today unless given; every table carries it.
+    Tables that the run has already saved are read back.
+    """
+    store = _store(spark, store, out_root)
+    updated = updated or dt.date.today()
+    t = Tables(spark, data_dir)
+    inputs = Inputs.from_run(t, store)
+    if "point_index_summer" not in store.paths:
+        store.save("point_index_summer", inputs.summer_index)
+        inputs = Inputs.from_run(t, store)
+
+    def saved(name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return store.load(name) if name in store.paths else build()
+
+    tables = {
+        "road_index": (
+            index_as_text(saved("road_index", lambda: build_road_index_report(inputs.summer_index, t.roads)), updated),
+            ["road_name", "index_period"],
+        ),
+        "network_index": (
+            index_as_text(saved("network_index", lambda: build_index_table(inputs.summer_index, [])), updated), ["index_period"],
+        ),
+        "road_overview": (
+            overview_as_text(build_road_overview(saved("tourist_road_points", lambda: build_tourist_road_points(inputs.on_roads))), updated),
+            ["Turistveg"],
+        ),
+        "busiest_point_july": (
+            comparison_as_text(saved("busiest_point_july", lambda: build_busiest_point_july(inputs)), updated), ["road_name", "label"],
+        ),
+        "curated_point_july": (
+            comparison_as_text(saved("curated_point_july", lambda: build_curated_point_july(inputs)), updated), ["label", "nearby_name"],
+        ),
+    }
+    for name, (table, order) in tables.items():
+        store.save(f"{name}_text", table)
+        store.export_csv(f"{name}_display", with_headers(store.load(f"{name}_text").orderBy(*order)))
+    return store.load("road_index_text")
+
+
+def tourist_road_map(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULTS.pick_year,
+    store: OutputStore | None = None,
+    out_root: str | None = None,
+) -> DataFrame:
+    """Saves the report's map layer: roads and their points with the summer change of one year."""
+    store = _store(spark, store, out_root)
+    t = Tables(spark, data_dir)
+    on_roads = build_points_on_roads(build_point_catalog(t.points, None), t.road_links)
+    summer_index = build_summer_point_index(t.point_index, on_roads, [year])
+    store.save("tourist_road_map", build_map_features(t.roads, on_roads, summer_index))
+    return store.load("tourist_road_map")
+
+
+def corrected_road_index(
+    spark: SparkSession, data_dir: str, store: OutputStore | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Saves each road's summer change without doubly counted sites and months that lack a volume.
+
+    The rows left out are saved with their reason as ``road_index_quarantine``.
+    """
+    store = _store(spark, store, out_root)
+    t = Tables(spark, data_dir)
+    catalog = build_point_catalog(t.points, None)
+    summer_index = build_summer_point_index(t.point_index, build_points_on_roads(catalog, t.road_links))
+    marked = mark_distorting_rows(summer_index, build_double_sites(catalog, t.monthly_traffic, t.road_links))
+    store.save("road_index_quarantine", marked.where(F.col("reason").isNotNull()))
+    store.save("corrected_road_index", build_corrected_index(marked, t.roads))
+    return store.load("corrected_road_index")
+
+
 def full_refresh_run(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rerun every job from the raw tables into one new run and list what was written.
 

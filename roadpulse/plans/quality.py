@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadpulse.config import DEFAULTS
+from roadpulse.plans.catalog import build_link_owner, build_point_catalog
 from roadpulse.plans.counts import build_valid_current
 from roadpulse.plans.series import gated_facts
 from roadpulse.sources.tables import Tables
@@ -99,3 +100,37 @@ def lane_volume_balance(spark: SparkSession, data_dir: str) -> DataFrame:
         "trp_id", "lane", "year", "month", "lane_volume", "point_volume", "share",
         (F.col("share") - prev_share).alias("share_change"),
     )
+
+
+def build_double_sites(catalog: DataFrame, monthly: DataFrame, road_links: DataFrame, min_months: int = 12) -> DataFrame:
+    """Pairs of points on one link whose published traffic is equal in every month that both have.
+
+    Only points that publish the same value for the same month meet in a join; the few
+    pairs with enough equal months are then checked against all months they share.
+    """
+    on_link = catalog.where(F.col("road_network_link").isNotNull()).select("trp_id", "road_network_link")
+    series = (
+        monthly.where(F.col("mdt").isNotNull()).join(on_link, "trp_id")
+        .select("trp_id", "road_network_link", (F.col("year") * 12 + F.col("month")).alias("month"), "mdt").distinct()
+    )
+    equal = series.select(F.col("trp_id").alias("twin_trp_id"), "road_network_link", "month", "mdt")
+    pairs = (
+        series.join(equal, ["road_network_link", "month", "mdt"]).where(F.col("trp_id") < F.col("twin_trp_id"))
+        .groupBy("trp_id", "twin_trp_id", "road_network_link").agg(F.count(F.lit(1)).alias("n_months"))
+        .where(F.col("n_months") >= min_months)
+    )
+    months = series.groupBy("trp_id").agg(F.collect_set("month").alias("own"))
+    twin = months.select(F.col("trp_id").alias("twin_trp_id"), F.col("own").alias("twins"))
+    owner = build_link_owner(road_links).select(F.col("link_id").alias("road_network_link"), "road_id")
+    return (
+        pairs.join(months, "trp_id").join(twin, "twin_trp_id")
+        .where(F.size(F.array_intersect("own", "twins")) == F.col("n_months"))
+        .join(owner, "road_network_link", "left")
+        .select("trp_id", "twin_trp_id", "road_network_link", "n_months", "road_id")
+    )
+
+
+def double_registered_sites(spark: SparkSession, data_dir: str, min_months: int = 12) -> DataFrame:
+    """Sites registered under two ids, which the road and network indexes count twice."""
+    t = Tables(spark, data_dir)
+    return build_double_sites(build_point_catalog(t.points, None), t.monthly_traffic, t.road_links, min_months)

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.config import DEFAULTS, MONTH_NAMES_NO
+from roadpulse.config import DEFAULTS, MONTH_NAMES_NO, SUMMER_MONTHS
 from roadpulse.functions.columns import days_in_month, month_anchor, month_short
 from roadpulse.operators.relational import attach_scalars, explicit_grid
 from roadpulse.plans.catalog import (
@@ -23,6 +23,7 @@ from roadpulse.plans.catalog import (
     build_point_catalog,
     build_points_on_roads,
 )
+from roadpulse.plans.index import build_season_index, build_summer_point_index
 from roadpulse.sources.tables import Tables
 from roadpulse.sources.tables import scan_monthly_traffic as read_monthly
 
@@ -257,3 +258,28 @@ def build_monthly_quarantine(monthly: DataFrame, points: DataFrame) -> DataFrame
         .groupBy(*key, "reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+def build_road_summer_mdt(series: DataFrame, on_roads: DataFrame, roads: DataFrame, season: DataFrame) -> DataFrame:
+    """Mean summer MDT over a road's points per year, beside the road's summer change.
+
+    A point counts in a year only with all of the summer's months.
+    """
+    summer = series.where(F.col("year").isNotNull()).join(on_roads.select("trp_id", "road_id"), "trp_id")
+    in_summer = F.when(F.col("month").isin(list(SUMMER_MONTHS)), F.col("mdt"))
+    points = summer.groupBy("road_id", "year", "trp_id").agg(
+        F.when(F.count(in_summer) == len(SUMMER_MONTHS), F.avg(in_summer)).alias("mdt")
+    )
+    levels = points.groupBy("road_id", "year").agg(F.count("mdt").alias("n_points"), F.avg("mdt").alias("mean_mdt"))
+    return (
+        levels.join(roads.select("road_id", "road_name"), "road_id", "left").join(season, ["road_id", "year"], "left")
+        .select("road_id", "road_name", "year", "n_points", "mean_mdt", F.col("summer").alias("summer_index"))
+    )
+
+
+def road_summer_mdt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tourist road's traffic level per summer, beside its change."""
+    t = Tables(spark, data_dir)
+    on_roads = _on_roads(t)
+    season = build_season_index(build_summer_point_index(t.point_index, on_roads))
+    return build_road_summer_mdt(build_road_traffic_series(t.monthly_traffic, on_roads), on_roads, t.roads, season)

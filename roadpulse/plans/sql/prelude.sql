@@ -124,3 +124,21 @@ counted_index AS (
     FROM counted_volume c
     LEFT JOIN counted_volume b ON b.trp_id = c.trp_id AND b.month = c.month AND b.year = c.year - 1
 ),
+road_season AS (
+    SELECT road_id, year, CASE WHEN coalesce(sum(base_volume), 0) <> 0
+           THEN 100.0 * (CAST(coalesce(sum(calculation_volume), 0) AS DOUBLE) / sum(base_volume) - 1.0) END AS summer
+    FROM summer_index GROUP BY road_id, year
+),
+double_sites AS (
+    SELECT a.trp_id, b.trp_id AS twin_trp_id, a.road_network_link, count(*) AS n_months
+    FROM (SELECT DISTINCT m.*, c.road_network_link FROM monthly_traffic m JOIN catalog c USING (trp_id) WHERE mdt IS NOT NULL) a
+    JOIN (SELECT DISTINCT m.*, c.road_network_link FROM monthly_traffic m JOIN catalog c USING (trp_id) WHERE mdt IS NOT NULL) b
+      ON a.road_network_link = b.road_network_link AND a.year = b.year AND a.month = b.month AND a.trp_id < b.trp_id
+    GROUP BY ALL HAVING count(*) >= 12 AND bool_and(a.mdt = b.mdt)
+),
+in_time AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY sensor_id, hour_start ORDER BY received_at DESC) AS rn FROM hourly_counts
+        WHERE received_at < date_trunc('month', hour_start) + INTERVAL 1 MONTH + INTERVAL 7 DAY
+    ) WHERE rn = 1 AND volume IS NOT NULL AND volume >= 0 AND volume < 65535
+),

@@ -5,8 +5,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from roadpulse.plans import quality
+from roadpulse.plans import counts, quality
 from roadpulse.plans.counts import build_valid_current
+from roadpulse.sources.schemas import SCHEMAS
 from roadpulse.sources.tables import load
 
 
@@ -81,3 +82,45 @@ def test_lane_volume_balance_brute_force(spark, data_root):
             assert r.share_change is None
         else:
             assert abs(r.share_change - (want - prev)) < 1e-12
+
+
+def test_three_ids_of_one_site_give_three_pairs(spark):
+    months = [(2020 + m // 12, m % 12 + 1) for m in range(14)]
+    own = {k: [(k, y, m, float(y + m), 10.0) for y, m in months] for k in "abc"}
+    own["b"] += [("b", 2023, 1, 5.0, None)]  # a month that only one id publishes
+    own["d"] = [("d", y, m, float(y + m) + (m == 3), 10.0) for y, m in months]  # differs in one month
+    own["e"] = [("e", y, m, float(y + m), 10.0) for y, m in months][:11]  # too few months
+    own["f"] = [("f", y, m, float(y + m), 10.0) for y, m in months]  # on another link
+    own["g"] = [("g", y, m, float(y + m), 10.0) for y, m in months]  # without a link
+    monthly = spark.createDataFrame([r for rows in own.values() for r in rows] + own["a"][:3], "trp_id string, year int, month int, mdt double, coverage double")
+    known = spark.createDataFrame([(k, {"f": 2, "g": None}.get(k, 1)) for k in own], "trp_id string, road_network_link long")
+    links = spark.createDataFrame([(1, 5, "R", 1.0, 1)], "link_id long, road_id long, road_name string, road_length_m double, source_order long")
+    pairs = quality.build_double_sites(known, monthly, links).collect()
+    assert sorted(map(tuple, pairs)) == [(a, b, 1, 14, 5) for a, b in ("ab", "ac", "bc")]
+
+
+def test_revisions_settle_once_the_wait_is_long_enough(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    daily = counts.daily_counts_from_hourly(spark, folder).agg(F.sum("volume")).first()[0]
+    rows = counts.monthly_volume_revisions(spark, folder).collect()
+    assert sum(r["final_volume"] for r in rows) == daily and any(r["late_hours"] for r in rows)
+    settled = counts.monthly_volume_revisions(spark, folder, wait_days=4000).collect()
+    assert all(r["first_volume"] == r["final_volume"] and r["late_hours"] == 0 for r in settled)
+
+
+def test_revisions_count_late_and_corrected_hours(spark):
+    day = dt.datetime
+    hourly = spark.createDataFrame(
+        [
+            ("p", 1, 1, day(2022, 1, 5, 1), 10, None, day(2022, 1, 5, 2)),
+            ("p", 1, 1, day(2022, 1, 5, 1), 12, None, day(2022, 3, 1)),  # corrected after publication
+            ("p", 1, 1, day(2022, 1, 5, 2), 7, None, day(2022, 2, 8)),  # at the very end of the wait: late
+            ("p", 1, 1, day(2022, 1, 5, 3), 5, None, day(2022, 2, 7, 23)),  # just in time
+            ("p", 1, 1, day(2022, 1, 5, 4), 9, None, day(2022, 1, 5, 5)),
+            ("p", 1, 1, day(2022, 1, 5, 4), -1, None, day(2022, 3, 1)),  # found invalid later
+            ("p", 1, 1, day(2022, 2, 5, 4), -1, None, day(2022, 2, 6)),  # never valid
+        ],
+        SCHEMAS["hourly_counts"],
+    )
+    (row,) = counts.build_volume_revisions(hourly).collect()
+    assert tuple(row)[:6] == ("p", 2022, 1, 24, 24, 1)

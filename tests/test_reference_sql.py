@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from roadpulse.plans import catalog, counts, index, jobs, refresh, selection, series
+from roadpulse.plans import catalog, counts, geography, index, jobs, quality, refresh, selection, series
 from roadpulse.plans.sql import names, reference_sql
 from tests.comparison import duckdb_rows, same_rows
 
@@ -76,6 +76,12 @@ QUERIES = {
     "peak_hour_per_point": counts.peak_hour_per_point,
     "hourly_profile_by_weekday": counts.hourly_profile_by_weekday,
     "design_hour_volume": counts.design_hour_volume,
+    "monthly_volume_revisions": counts.monthly_volume_revisions,
+    "double_registered_sites": quality.double_registered_sites,
+    "road_index_contributions": index.road_index_contributions,
+    "corrected_road_index": jobs.corrected_road_index,
+    "road_summer_mdt": series.road_summer_mdt,
+    "road_index_vs_surroundings": geography.road_index_vs_surroundings,
 }
 
 
