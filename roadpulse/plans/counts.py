@@ -79,7 +79,7 @@ def build_point_hours(valid: DataFrame) -> DataFrame:
 def build_daily_from_point_hours(point_hours: DataFrame) -> DataFrame:
     """Daily volume and delivered hours per point; partly covered hours count unscaled."""
     return point_hours.groupBy("trp_id", F.to_date("hour_start").alias("date")).agg(
-        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_hours")
+        F.sum("volume").alias("volume"), F.count("volume").alias("n_hours")
     )
 
 
@@ -93,13 +93,15 @@ def build_daily_counts(hourly: DataFrame) -> DataFrame:
 
 
 def build_monthly_from_daily(daily: DataFrame) -> DataFrame:
-    """MDT (volume per observed day) and coverage (observed share of the month's days)."""
+    """MDT (volume per observed day) and coverage (observed share of the month's days).
+
+    Days with a NULL volume are not observed; a month without any has no MDT.
+    """
     monthly = daily.groupBy(
         "trp_id", F.year("date").alias("year"), F.month("date").alias("month")
-    ).agg(F.sum("volume").alias("_volume"), F.count(F.lit(1)).alias("_days"))
+    ).agg(F.avg("volume").alias("mdt"), F.count("volume").alias("_days"))
     return monthly.select(
-        "trp_id", "year", "month",
-        (F.col("_volume").cast("double") / F.col("_days")).alias("mdt"),
+        "trp_id", "year", "month", "mdt",
         (F.lit(100.0) * F.col("_days") / days_in_month("year", "month")).alias("coverage"),
     )
 

@@ -1,126 +1,126 @@
 """Incremental maintenance of stored tables.
 
-``DailyCountsTable`` keeps a daily-volume table current as hourly deliveries
-arrive, without rebuilding it.  It stores the current row of every detector-hour
-(valid or not, because an invalid latest delivery still supersedes earlier ones),
-in slices by ``period`` and a detector hash ``bucket``, and the daily totals, in
-slices by ``period``; on request also the monthly MDT rows.  A batch reads and
-rewrites only the slices it carries: their current rows are merged (latest
-``received_at`` wins) and the totals of the touched periods are recomputed.  All
-tables switch to the new slices with one commit, so a stop at any moment loses
-nothing, and a batch applied twice leaves the tables unchanged.
-
-The period is a month (few slices, suited to modest feeds) or a date; on a large
-feed use date periods and enough buckets that one slice is a few hundred
-megabytes, so a batch of late deliveries and corrections rewrites only the
-slices it reaches.
-
-``refresh_monthly_years`` loads published monthly traffic one delivered year at
-a time into a table in slices by year, replacing only that year.
+Stored tables are plain Parquet that batches only ever append to.  A batch adds its
+deliveries, and then the new totals of every point-day that they touch, marked with the
+batch's number; readers keep the row with the highest number for each point-day.  So a
+batch writes what it changes and nothing else, and running it again, also after a stop
+in the middle of it, only adds equal rows.  Tables are cut into folders by month, and a
+batch reads the months that it reaches.
+
+``monthly_traffic_year_refresh`` loads published monthly traffic one delivered year at
+a time into a table partitioned by year, replacing only that year.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from roadpulse.plans.counts import (
     DAILY_COLUMNS,
     HOURLY_COLUMNS,
-    build_current_hourly,
+    MONTHLY_COLUMNS,
     build_daily_from_point_hours,
     build_monthly_from_daily,
     build_point_hours,
     is_valid_volume,
 )
 from roadpulse.sources.outputs import OutputStore
-from roadpulse.sources.schemas import HOURLY_COUNTS, MONTHLY_TRAFFIC
-from roadpulse.sources.slices import SlicedTables, Update, slice_name
+from roadpulse.sources.schemas import HOURLY_COUNTS
 from roadpulse.sources.tables import Tables
 
-CURRENT_ROWS = StructType([*HOURLY_COUNTS.fields, StructField("period", DateType()), StructField("bucket", IntegerType())])
-DAILY_ROWS = "trp_id string, date date, volume bigint, n_hours bigint, period date"
-MONTHLY_ROWS = "trp_id string, year int, month int, mdt double, coverage double, period date"
+DELIVERIES = StructType([*HOURLY_COUNTS.fields, StructField("period", DateType())])
+DAILY_ROWS = "trp_id string, date date, volume bigint, n_hours bigint, batch bigint, period date"
+MONTHLY_ROWS = "trp_id string, year int, month int, mdt double, coverage double, batch bigint, period date"
 
 
-def _period_of(day: F.Column, period: str) -> F.Column:
-    if period == "month":
-        return F.trunc(day, "month")
-    if period == "date":
-        return day
-    raise ValueError(f"period must be 'month' or 'date', not {period!r}")
+def append(rows: DataFrame, path: str) -> None:
+    """Add rows to a stored table, in folders by ``period``, with few files in each."""
+    rows.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(path)
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    """The table at ``path``, or None if no rows were written yet; other errors are raised."""
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """All rows of a stored table; none if nothing was written yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return None
-        raise
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The row of the highest batch for each key."""
+    others = [c for c in rows.columns if c not in (*key, "batch")]
+    return rows.groupBy(*key).agg(F.max(F.struct("batch", *others)).alias("_r")).select(*key, "_r.*")
+
+
+def build_point_days(deliveries: DataFrame) -> DataFrame:
+    """Daily totals of every point-day in ``deliveries``; without a valid hour the volume is NULL.
+
+    A detector-hour counts for the point of its latest delivery.  Points that an earlier
+    one named keep their point-day, so that readers learn of its new total.
+    """
+    hours = deliveries.groupBy("sensor_id", "hour_start").agg(
+        F.max(F.struct("received_at", "trp_id", "volume")).alias("last"), F.collect_set("trp_id").alias("points")
+    )
+    counts = is_valid_volume(F.col("last.volume")) & (F.col("trp_id") == F.col("last.trp_id"))
+    rows = hours.select("hour_start", "last", F.explode("points").alias("trp_id")).select(
+        "trp_id", "hour_start", F.when(counts, F.col("last.volume")).alias("volume")
+    )
+    return build_daily_from_point_hours(build_point_hours(rows))
 
 
 class DailyCountsTable:
-    """A daily-volume table at ``path`` kept current by merging hourly deliveries.
+    """A daily-volume table under ``path``, kept current by merging hourly deliveries.
 
-    ``period`` is ``"month"`` or ``"date"``; ``buckets`` splits each period of
-    the current rows by a hash of the detector id.  Both must stay the same for
-    the life of a table.  ``with_monthly`` keeps monthly MDT rows beside it.
+    ``with_monthly`` keeps monthly MDT rows beside it.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, period: str = "month", buckets: int = 1, with_monthly: bool = False
-    ):
-        _period_of(F.lit(None), period)
-        self.tables = SlicedTables(spark, path)
-        self.period = period
-        self.buckets = max(int(buckets), 1)
+    def __init__(self, spark: SparkSession, path: str, with_monthly: bool = False):
+        self.spark = spark
+        self.path = path.rstrip("/")
         self.with_monthly = with_monthly
 
-    def _keyed(self, df: DataFrame) -> DataFrame:
-        return df.withColumn("period", _period_of(F.to_date("hour_start"), self.period)).withColumn(
-            "bucket", F.pmod(F.xxhash64("sensor_id"), F.lit(self.buckets)).cast("int")
-        )
-
-    def merge(self, batch: DataFrame) -> None:
-        """Merge one batch of hourly deliveries into the stored tables; rows without an hour are left out."""
-        update = self.tables.update()
-        self.merge_into(update, batch)
-        update.commit()
-
-    def merge_into(self, update: Update, batch: DataFrame) -> None:
-        """Merge a batch as a part of ``update``, which the caller commits."""
-        incoming = self._keyed(batch.select(*HOURLY_COLUMNS).where(F.col("hour_start").isNotNull()))
-        # At most one row per period and bucket that the batch carries.
-        keys = incoming.select("period", "bucket").distinct().collect()
-        if not keys:
+    def merge(self, deliveries: DataFrame, batch: int) -> None:
+        """Merge a batch of hourly deliveries; rows without an hour are left out.
+
+        ``batch`` must be higher than the numbers of all earlier batches, or the same
+        as before when a stopped batch runs again.
+        """
+        number = F.lit(batch).cast("bigint").alias("batch")
+        incoming = deliveries.select(*HOURLY_COLUMNS, F.trunc("hour_start", "month").alias("period")).where(F.col("period").isNotNull())
+        append(incoming, f"{self.path}/deliveries")
+        # At most one row for each day of the calendar.
+        days = [r["day"] for r in incoming.select(F.to_date("hour_start").alias("day")).distinct().collect()]
+        if not days:
             return
-        touched = {slice_name(period=k["period"], bucket=k["bucket"]) for k in keys}
-        periods = {slice_name(period=k["period"]) for k in keys}
-        months = {str(k["period"])[:7] for k in keys}
-        rows = self.tables.read("hourly_current", CURRENT_ROWS, touched.__contains__).unionByName(incoming)
-        merged = self._keyed(build_current_hourly(rows.select(*HOURLY_COLUMNS)))
-        update.replace("hourly_current", merged, ["period", "bucket"], touched)
-        current = update.read("hourly_current", CURRENT_ROWS, lambda s: s.split("/")[0] in periods)
-        daily = build_daily_from_point_hours(build_point_hours(current.where(is_valid_volume())))
-        daily = daily.withColumn("period", _period_of(F.col("date"), self.period))
-        update.replace("daily", daily, ["period"], periods)
+        periods = sorted({day.replace(day=1) for day in days})
+        reached = read_stored(self.spark, f"{self.path}/deliveries", DELIVERIES).where(
+            F.col("period").isin(periods) & F.to_date("hour_start").isin(days)
+        )
+        append(build_point_days(reached).select("*", number, F.trunc("date", "month").alias("period")), f"{self.path}/daily")
         if self.with_monthly:
-            whole_months = update.read("daily", DAILY_ROWS, lambda s: s.removeprefix("period=")[:7] in months)
-            monthly = build_monthly_from_daily(whole_months).withColumn("period", F.make_date("year", "month", F.lit(1)))
-            update.replace("monthly", monthly, ["period"], {slice_name(period=f"{m}-01") for m in months})
+            months = build_monthly_from_daily(self._days().where(F.col("period").isin(periods)))
+            append(months.select("*", number, F.make_date("year", "month", F.lit(1)).alias("period")), f"{self.path}/monthly")
 
-    def read(self) -> DataFrame:
-        """The stored daily table: one row per point-day with a valid hour."""
-        return self.tables.read("daily", DAILY_ROWS).select(*DAILY_COLUMNS)
+    def _days(self) -> DataFrame:
+        return latest_rows(read_stored(self.spark, f"{self.path}/daily", DAILY_ROWS), ["period", "trp_id", "date"])
+
+    def read(self, since: dt.date | None = None) -> DataFrame:
+        """The stored daily table: one row per point-day with a valid hour, optionally from one month on."""
+        days = self._days() if since is None else self._days().where(F.col("period") >= F.lit(since.replace(day=1)))
+        return days.where(F.col("n_hours") > 0).select(*DAILY_COLUMNS)
 
     def read_monthly(self) -> DataFrame:
         """Monthly MDT and coverage of the stored days."""
-        return self.tables.read("monthly", MONTHLY_ROWS).drop("period")
+        months = latest_rows(read_stored(self.spark, f"{self.path}/monthly", MONTHLY_ROWS), ["trp_id", "year", "month"])
+        return months.where(F.col("mdt").isNotNull()).select(*MONTHLY_COLUMNS)
 
 
 def daily_counts_upsert(
@@ -129,8 +129,6 @@ def daily_counts_upsert(
     cutoff: str = "2023-07-01 00:00:00",
     n_batches: int = 4,
     out_root: str | None = None,
-    period: str = "month",
-    buckets: int = 1,
 ) -> DataFrame:
     """Build the daily table from deliveries before ``cutoff``, then merge the rest in batches.
 
@@ -140,48 +138,43 @@ def daily_counts_upsert(
     """
     hourly = Tables(spark, data_dir).hourly_counts
     store = OutputStore(spark, out_root)
-    table = DailyCountsTable(spark, f"{store.root}/daily_counts/run={store.run_id}", period, buckets)
+    table = DailyCountsTable(spark, f"{store.root}/daily_counts/run={store.run_id}")
     cut = F.to_timestamp_ntz(F.lit(cutoff))
-    table.merge(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") < cut), 0)
     later = hourly.where(F.col("received_at") >= cut)
     probs = [i / n_batches for i in range(1, n_batches)]
     bounds = later.agg(F.percentile_approx("received_at", probs, 1000).alias("b")).collect()[0]["b"] or []
     edges = [None, *sorted(set(bounds)), None]
-    for lo, hi in zip(edges[:-1], edges[1:]):
+    for number, (lo, hi) in enumerate(zip(edges[:-1], edges[1:], strict=True), start=1):
         cond = F.lit(True)
         if lo is not None:
             cond = cond & (F.col("received_at") >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col("received_at") < F.lit(hi))
-        table.merge(later.where(cond))
+        table.merge(later.where(cond), number)
     return table.read()
 
 
-def refresh_monthly_years(monthly: DataFrame, stored: SlicedTables, years: Iterable[int]) -> None:
-    """Load the delivered years one at a time, replacing only each year's rows."""
-    for year in years:
-        update = stored.update()
-        delivery = monthly.where(F.col("year") == year).distinct()
-        update.replace("monthly_traffic", delivery, ["year"], {slice_name(year=year)})
-        update.commit()
-
-
 def monthly_traffic_year_refresh(
     spark: SparkSession,
     data_dir: str,
     load_order: Iterable[int] | None = None,
     out_root: str | None = None,
 ) -> DataFrame:
-    """Store published monthly traffic by year, one delivery per year.
+    """Store published monthly traffic by year, one delivery per year, in a new table.
 
-    ``load_order`` lists the years in delivery order (repeats allowed); by
-    default every year present in the table is loaded once.
+    ``load_order`` lists the years in delivery order (repeats allowed); by default
+    every year present in the table is loaded once.  A delivery replaces the
+    partition of its year and leaves the others untouched.
     """
     monthly = Tables(spark, data_dir).monthly_traffic
     if load_order is None:
         years = monthly.select("year").distinct().orderBy("year").collect()
         load_order = [r["year"] for r in years if r["year"] is not None]
     store = OutputStore(spark, out_root)
-    stored = SlicedTables(spark, f"{store.root}/monthly_traffic_by_year/run={store.run_id}")
-    refresh_monthly_years(monthly, stored, load_order)
-    return stored.read("monthly_traffic", MONTHLY_TRAFFIC).select("trp_id", "year", "month", "mdt", "coverage")
+    path = f"{store.root}/monthly_traffic_by_year/run={store.run_id}"
+    for year in load_order:
+        delivery = monthly.where(F.col("year") == year).distinct()
+        writer = delivery.hint("rebalance").write.partitionBy("year").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(path)
+    return read_stored(spark, path, monthly.schema).select(*MONTHLY_COLUMNS)

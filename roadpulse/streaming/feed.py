@@ -26,23 +26,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.plans.counts import DAILY_COLUMNS, invalid_reason, is_valid_volume
-from roadpulse.plans.refresh import DAILY_ROWS, DailyCountsTable
+from roadpulse.plans.counts import invalid_reason, is_valid_volume
+from roadpulse.plans.refresh import DailyCountsTable, append, latest_rows, read_stored
 from roadpulse.sources.schemas import HOURLY_COUNTS
-from roadpulse.sources.slices import SlicedTables, slice_name
 
 QUARANTINE_KEY = ["sensor_id", "hour_start", "received_at"]
 LATE_ROWS = (
     "trp_id string, sensor_id bigint, hour_start timestamp_ntz, received_at timestamp_ntz, "
-    "volume bigint, delay_hours bigint, batch bigint"
+    "volume bigint, delay_hours bigint, period date"
 )
 QUARANTINE_ROWS = (
     "trp_id string, sensor_id bigint, hour_start timestamp_ntz, received_at timestamp_ntz, "
-    "volume bigint, reason string, date date, batch bigint"
-)
-LAST_SEEN_ROWS = (
-    "trp_id string, n_rows bigint, last_hour_start timestamp_ntz, last_received_at timestamp_ntz, bucket int"
+    "volume bigint, reason string, period date"
 )
+PROGRESS_ROWS = "latest timestamp_ntz, batch bigint"
+LAST_SEEN_ROWS = "trp_id string, n_rows bigint, last_hour_start timestamp_ntz, last_received_at timestamp_ntz, batch bigint"
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
@@ -63,22 +61,14 @@ def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool) -> Strea
 # ----------------------------------------------------------------- daily totals
 
 def start_daily_counts(
-    stream: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    with_monthly: bool = False,
-    available_now: bool = False,
-    period: str = "month",
-    buckets: int = 1,
+    stream: DataFrame, table_root: str, checkpoint: str, with_monthly: bool = False, available_now: bool = False
 ) -> StreamingQuery:
     """Merge each micro-batch into the daily table at ``table_root``.
 
-    With ``with_monthly`` the monthly MDT and coverage rows of the months a
-    batch touches are recomputed and replaced in the same commit.  ``period``
-    and ``buckets`` set the stored table's slices (see ``DailyCountsTable``).
+    With ``with_monthly`` a batch also renews the MDT and coverage rows of the months it touches.
     """
-    table = DailyCountsTable(stream.sparkSession, table_root, period, buckets, with_monthly)
-    return _start(stream, lambda batch, batch_id: table.merge(batch), checkpoint, available_now)
+    table = DailyCountsTable(stream.sparkSession, table_root, with_monthly)
+    return _start(stream, table.merge, checkpoint, available_now)
 
 
 def read_daily(spark: SparkSession, table_root: str) -> DataFrame:
@@ -118,57 +108,44 @@ def late_rows(batch: DataFrame, lateness_days: int) -> DataFrame:
 
 
 def start_daily_with_lateness(
-    stream: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    lateness_days: int = 7,
-    available_now: bool = False,
-    period: str = "month",
-    buckets: int = 1,
+    stream: DataFrame, table_root: str, checkpoint: str, lateness_days: int = 7, available_now: bool = False
 ) -> StreamingQuery:
     """Daily totals that accept deliveries up to ``lateness_days`` after their day ends.
 
     Per batch, accepted rows are merged into the daily table, late rows are kept
     aside, and days whose window has closed by the latest delivery seen so far are
-    published.  All of it becomes visible with one commit, and a replayed batch
-    replaces what it wrote before, so restarts neither lose nor repeat.
+    published.  A replayed batch adds equal rows only, so restarts neither lose nor repeat.
     """
-    table = DailyCountsTable(stream.sparkSession, table_root, period, buckets)
+    table = DailyCountsTable(stream.sparkSession, table_root)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        update = table.tables.update()
-        own = slice_name(batch=batch_id)
-        number = F.lit(batch_id).cast("bigint").alias("batch")
-        table.merge_into(update, batch.where(is_accepted(lateness_days)))
-        update.replace("late", late_rows(batch, lateness_days).select("*", number), ["batch"], {own})
-        # The latest delivery seen so far is kept per batch; a batch starts from its predecessor's.
-        before = slice_name(batch=batch_id - 1)
-        mark = "latest timestamp_ntz, batch bigint"
-        earlier = update.read("progress", mark, before.__eq__).agg(F.max("latest")).first()[0]
+        spark = table.spark
+        table.merge(batch.where(is_accepted(lateness_days)), batch_id)
+        append(late_rows(batch, lateness_days).withColumn("period", F.trunc("hour_start", "month")), f"{table_root}/late")
+        # One row a batch: the latest delivery seen until then.
+        earlier = read_stored(spark, f"{table_root}/progress", PROGRESS_ROWS).where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
         seen = batch.agg(F.max("received_at")).first()[0]
         latest = max((x for x in (earlier, seen) if x is not None), default=None)
-        update.replace("progress", table.tables.spark.createDataFrame([(latest, batch_id)], mark), ["batch"], {own})
         closing = F.date_add(F.col("date"), 1 + lateness_days).cast("timestamp_ntz")
-        window_closed = closing <= _wall_clock(latest)
+        window_closed, since = closing <= _wall_clock(latest), None
         if earlier is not None:
             window_closed = window_closed & (closing > _wall_clock(earlier))
-        # Only periods that end after the earlier mark's window can hold such days.
-        first = "" if earlier is None else slice_name(period=(earlier.date() - dt.timedelta(lateness_days + 1)).replace(day=1))
-        closed = update.read("daily", DAILY_ROWS, lambda s: s >= first).where(window_closed)
-        update.replace("closed", closed.select(*DAILY_COLUMNS, number), ["batch"], {own})
-        update.commit()
+            since = earlier.date() - dt.timedelta(lateness_days + 1)
+        append(table.read(since).where(window_closed).withColumn("period", F.trunc("date", "month")), f"{table_root}/closed")
+        spark.createDataFrame([(latest, batch_id)], PROGRESS_ROWS).write.mode("append").parquet(f"{table_root}/progress")
 
     return _start(stream, process, checkpoint, available_now)
 
 
 def read_late_rows(spark: SparkSession, table_root: str) -> DataFrame:
     """Deliveries that came too late to count, each once."""
-    return SlicedTables(spark, table_root).read("late", LATE_ROWS).drop("batch").distinct()
+    return read_stored(spark, f"{table_root}/late", LATE_ROWS).drop("period").distinct()
 
 
 def read_closed_days(spark: SparkSession, table_root: str) -> DataFrame:
     """Totals of the days whose lateness window has closed, as they were published."""
-    return SlicedTables(spark, table_root).read("closed", f"{DAILY_ROWS.removesuffix('period date')}batch bigint").drop("batch")
+    schema = "trp_id string, date date, volume bigint, n_hours bigint, period date"
+    return read_stored(spark, f"{table_root}/closed", schema).drop("period").distinct()
 
 
 # ------------------------------------------------------------------ quarantine
@@ -178,48 +155,41 @@ def start_quarantine(
 ) -> StreamingQuery:
     """Keep each invalid delivery once, with its reason, whether or not it is later superseded.
 
-    The table is cut by the date of ``hour_start`` and the batch; the duplicate
-    check of a batch reads only the dates that the batch carries, so its cost
-    follows the batch, not the table.
+    A batch leaves out what the table already holds, be it from an earlier delivery or
+    from its own stopped run.  It looks only into the months that it carries.
     """
-    tables = SlicedTables(stream.sparkSession, table_root)
+    path = f"{table_root}/invalid"
 
-    def append(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         invalid = (
             batch.where(~is_valid_volume())
             .select("trp_id", "sensor_id", "hour_start", "received_at", "volume")
             .dropDuplicates(QUARANTINE_KEY)
             .withColumn("reason", invalid_reason())
-            .withColumn("date", F.to_date("hour_start"))
-            .withColumn("batch", F.lit(batch_id).cast("bigint"))
+            .withColumn("period", F.trunc("hour_start", "month"))
         )
-        dates = {slice_name(date=row["date"]) for row in invalid.select("date").distinct().collect()}
-        own = f"/{slice_name(batch=batch_id)}"
-        stored = tables.read("invalid", QUARANTINE_ROWS, lambda s: s.split("/")[0] in dates and not s.endswith(own))
-        fresh = invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")
-        update = tables.update()
-        update.replace("invalid", fresh, ["date", "batch"], {date + own for date in dates})
-        update.commit()
+        periods = [row["period"] for row in invalid.select("period").distinct().collect()]
+        stored = read_stored(stream.sparkSession, path, QUARANTINE_ROWS).where(F.col("period").isin(periods))
+        append(invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti"), path)
 
-    return _start(stream, append, checkpoint, available_now)
+    return _start(stream, add, checkpoint, available_now)
 
 
 def read_quarantine(spark: SparkSession, table_root: str) -> DataFrame:
     """Invalid deliveries with the reason of each."""
-    return SlicedTables(spark, table_root).read("invalid", QUARANTINE_ROWS).drop("date", "batch")
+    return read_stored(spark, f"{table_root}/invalid", QUARANTINE_ROWS).drop("period")
 
 
 # ------------------------------------------------------------------ last seen
 
 def start_point_last_seen(
-    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False, buckets: int = 16
+    stream: DataFrame, table_root: str, checkpoint: str, available_now: bool = False
 ) -> StreamingQuery:
     """Per point: deliveries so far, latest valid hour, latest arrival; upserted per batch.
 
-    The running aggregates live in Spark's state store; each batch's updated
-    points replace their rows in the ``buckets`` they hash to.
+    The running aggregates live in Spark's state store; each batch adds the new state of
+    the points that it updates.
     """
-    tables = SlicedTables(stream.sparkSession, table_root)
     state = stream.groupBy("trp_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.max(F.when(is_valid_volume(), F.col("hour_start"))).alias("last_hour_start"),
@@ -227,15 +197,7 @@ def start_point_last_seen(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        # The state store's rows are read once: they are needed for the buckets and for the rows.
-        updates = updates.withColumn("bucket", F.pmod(F.xxhash64("trp_id"), F.lit(buckets)).cast("int")).persist()
-        touched = {slice_name(bucket=row["bucket"]) for row in updates.select("bucket").distinct().collect()}
-        stored = tables.read("last_seen", LAST_SEEN_ROWS, touched.__contains__)
-        merged = stored.join(updates.select("trp_id"), "trp_id", "left_anti").unionByName(updates)
-        update = tables.update()
-        update.replace("last_seen", merged, ["bucket"], touched)
-        update.commit()
-        updates.unpersist()
+        updates.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{table_root}/last_seen")
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
@@ -243,4 +205,5 @@ def start_point_last_seen(
 
 
 def read_point_last_seen(spark: SparkSession, table_root: str) -> DataFrame:
-    return SlicedTables(spark, table_root).read("last_seen", LAST_SEEN_ROWS).drop("bucket")
+    """The latest state of every point."""
+    return latest_rows(read_stored(spark, f"{table_root}/last_seen", LAST_SEEN_ROWS), ["trp_id"]).drop("batch")

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from roadpulse.plans.counts import build_daily_counts
+from roadpulse.plans import refresh
 from roadpulse.plans.refresh import DailyCountsTable
 from roadpulse.sources.schemas import HOURLY_COUNTS
-from roadpulse.sources.slices import Update
 from roadpulse.streaming import feed
 from tests.comparison import same_rows
 
@@ -61,7 +61,8 @@ def test_daily_counts_stream_survives_restart(spark):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
-def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("stopped_write", [3, 4, 5])
+def test_a_batch_stopped_between_its_writes_loses_nothing(spark, monkeypatch, stopped_write):
     rows = _feed_rows()
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _stage(spark, rows, f"{base}/landing")
@@ -70,15 +71,15 @@ def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
         stream = feed.read_feed(spark, f"{base}/landing")
         feed.start_daily_counts(stream, f"{base}/daily", f"{base}/cp", available_now=True).awaitTermination()
 
-    commit, calls = Update.commit, []
+    write, calls = refresh.append, []
 
-    def fail_once(update):
+    def fail_once(rows, path):
         calls.append(1)
-        if len(calls) == 3:
-            raise RuntimeError("stopped before the commit")
-        commit(update)
+        if len(calls) == stopped_write:
+            raise RuntimeError("stopped between two writes")
+        write(rows, path)
 
-    monkeypatch.setattr(Update, "commit", fail_once)
+    monkeypatch.setattr(refresh, "append", fail_once)
     with pytest.raises(StreamingQueryException):
         run()
     before = feed.read_daily(spark, f"{base}/daily").count()
@@ -89,20 +90,29 @@ def test_stop_between_write_and_commit_loses_nothing(spark, monkeypatch):
     assert same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in want.collect()]) is None
 
 
-def test_merge_reads_and_writes_only_touched_slices(spark):
-    # Made-up deliveries: one hour in each of three months, then another one in the second.
+def test_a_batch_writes_only_the_point_days_it_touches(spark):
+    # Made-up deliveries: one hour of two points in each of three months, then another one in the second.
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
-    table = DailyCountsTable(spark, path)
+    table = DailyCountsTable(spark, path, with_monthly=True)
     hours = [dt.datetime(2022, month, 5) for month in (1, 2, 3)]
-    table.merge(spark.createDataFrame([("P1", 11, 1, h, 10, 100.0, h) for h in hours], HOURLY_COUNTS))
-    before = {name: dict(slices) for name, slices in table.tables.current.items()}
+    rows = [(f"P{i}", i, 1, h, 10, 100.0, h) for h in hours for i in (1, 2)]
+    table.merge(spark.createDataFrame(rows, HOURLY_COUNTS), 0)
     later = dt.datetime(2022, 2, 6)
-    table.merge(spark.createDataFrame([("P1", 11, 1, later, 10, 100.0, later)], HOURLY_COUNTS))
-    for name, slices in DailyCountsTable(spark, path).tables.current.items():
-        assert [s for s in slices if slices[s] != before[name][s]] == [s for s in slices if "2022-02-01" in s]
-        files = table.tables.read(name, "period date", lambda s: "2022-02-01" in s).inputFiles()
-        assert len(files) == 1
-    assert table.read().count() == 4
+    for _ in range(2):  # a repeated batch changes nothing
+        table.merge(spark.createDataFrame([("P1", 1, 1, later, 10, 100.0, later)], HOURLY_COUNTS), 1)
+        assert table.read().count() == 7
+        assert {(r.trp_id, r.month): r.coverage for r in table.read_monthly().collect()}["P1", 2] == pytest.approx(200 / 28)
+    stored = refresh.read_stored(spark, f"{path}/daily", refresh.DAILY_ROWS).where("batch = 1")
+    assert {(r.trp_id, r.date) for r in stored.collect()} == {("P1", later.date())}
+
+
+def test_an_hour_that_moves_to_another_point_leaves_the_first(spark):
+    # Made-up deliveries: a correction names another point for the same detector-hour.
+    hour = dt.datetime(2022, 2, 6)
+    table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily")
+    table.merge(spark.createDataFrame([("P1", 1, 1, hour, 10, 100.0, hour)], HOURLY_COUNTS), 0)
+    table.merge(spark.createDataFrame([("P2", 1, 1, hour, 11, 100.0, hour + dt.timedelta(1))], HOURLY_COUNTS), 1)
+    assert [(r.trp_id, r.volume) for r in table.read().collect()] == [("P2", 11)]
 
 
 def test_month_that_loses_its_only_hour_disappears(spark):
