@@ -21,9 +21,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from roadpulse.llm.staging import stage
 
@@ -36,6 +36,10 @@ FILTER_BITS = 27
 # The strings of an anchor with more bytes than this are counted one by one.
 CHUNK_BYTES = 3_000_000
 SHARDS = 4
+# Strings of a longer text are looked at part by part, each with the bytes that its last string needs.
+PART_BYTES = 4_000_000
+# Segments that a task remembers, to write the bytes of each only once.
+REMEMBERED_SEGMENTS = 500_000
 
 _MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
@@ -88,6 +92,13 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return starts, np.append(cuts, len(least)) - 1, least[starts].view(np.int64)
 
 
+def parts(content: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Start and bytes of parts that together hold every string of ``length`` bytes once."""
+    data = np.frombuffer(content, dtype=np.uint8)
+    for start in range(0, len(data) - length + 1, PART_BYTES):
+        yield start, data[start : start + PART_BYTES + length - 1]
+
+
 def _buckets(keys: np.ndarray) -> np.ndarray:
     """Dense bucket numbers of sorted keys."""
     return np.concatenate([[0], np.cumsum(keys[1:] != keys[:-1])])
@@ -181,81 +192,102 @@ def _merged(spans: np.ndarray) -> np.ndarray:
     return np.stack([spans[np.append(0, cuts + 1), 0], reach[np.append(cuts, len(spans) - 1)]], axis=1)
 
 
+def _digest(piece: bytes) -> bytes:
+    return hashlib.blake2b(piece, digest_size=16).digest()
+
+
+def anchor_filter(anchors: DataFrame) -> Broadcast[np.ndarray]:
+    """A bit for each anchor, by its low bits: ``FILTER_BITS`` fix its size whatever the number of anchors."""
+    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    words = (
+        anchors.groupBy(F.shiftright(place, 5).cast("int").alias("word"))
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 31 as int))")).alias("bits"))
+        .toArrow()
+    )
+    marked = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
+    marked[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return anchors.sparkSession.sparkContext.broadcast(marked)
+
+
+def marked_segments(content: bytes, length: int, *filters: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
+    """Start, anchor and bytes of the segments whose anchors all filters hold."""
+    for offset, data in parts(content, length):
+        starts, lasts, keys = segments(data, length)
+        at = keys.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
+        word, bit = (at >> np.uint64(5)).astype(np.int64), (at & np.uint64(31)).astype(np.uint32)
+        chosen = np.flatnonzero(np.logical_and.reduce([marked[word] >> bit & 1 for marked in filters]))
+        for start, last, key in zip((starts[chosen] + offset).tolist(), (lasts[chosen] + offset).tolist(), keys[chosen].tolist(), strict=True):
+            yield start, key, content[start : last + length]
+
+
 def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> DataFrame:
     """Replace ``text`` by ``kept``: its UTF-8 bytes without the repeated passages.
 
     Adds ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).  Strings
     are judged on the given texts, never across two of them; NULL counts as an empty
-    text.  Of repeated rows nothing is left, if they have ``length`` bytes.  ``length``
+    text, and an empty table gives an empty result.  Of repeated rows nothing is left, if they have ``length`` bytes.  ``length``
     must be at least 96.  Columns named like the added ones are replaced.
     """
     if length < ANCHOR:
         raise ValueError(f"length must be at least {ANCHOR}")
-    spark = docs.sparkSession
     # Texts go by their digest, so that keys may be NULL or repeated.
     texts = docs.select(F.coalesce(text, F.lit("")).cast("binary").alias("bytes")).where(F.length("bytes") >= length)
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 1000):
-                part = [anchors_of(np.frombuffer(x, dtype=np.uint8), length) for x in batch["bytes"].iloc[first : first + 1000]]
-                found, times = np.unique(np.concatenate(part), return_counts=True)
+                some = batch["bytes"].iloc[first : first + 1000]
+                found, times = np.unique(
+                    np.concatenate([anchors_of(data, length) for x in some for _, data in parts(x, length)]), return_counts=True
+                )
                 yield pd.DataFrame({"anchor": found.view(np.int64), "n": times})
 
-    place = F.col("anchor").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
-    words = (
-        texts.mapInPandas(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
-        .groupBy(F.shiftright(place, 5).cast("int").alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(anchor & 31 as int))")).alias("bits"))
-        .toPandas()
-    )
-    seen_twice = np.zeros(1 << (FILTER_BITS - 5), dtype=np.uint32)
-    seen_twice[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
-    shared = spark.sparkContext.broadcast(seen_twice)
+    twice = texts.mapInPandas(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n")).where(F.col("n") > 1)
+    seen_twice = anchor_filter(twice)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), 500):
                 rows = []
                 for content in batch["bytes"].iloc[first : first + 500]:
-                    starts, lasts, keys = segments(np.frombuffer(content, dtype=np.uint8), length)
-                    at = keys.view(np.uint64) & np.uint64((1 << FILTER_BITS) - 1)
-                    marked = shared.value[(at >> np.uint64(5)).astype(np.int64)] >> (at & np.uint64(31)).astype(np.uint32) & 1
-                    chosen = np.flatnonzero(marked)
-                    if len(chosen):
-                        own = hashlib.md5(content, usedforsecurity=False).digest()
-                        for start, last, key in zip(starts[chosen].tolist(), lasts[chosen].tolist(), keys[chosen].tolist(), strict=True):
-                            piece = content[start : last + length]
-                            rows.append((own, start, key, hashlib.blake2b(piece, digest_size=16).digest(), piece))
-                yield pd.DataFrame(rows, columns=["text_key", "start", "anchor", "segment", "bytes"])
-
-    pieces = stage(
-        texts.mapInPandas(cut, "text_key binary, start long, anchor long, segment binary, bytes binary")
-        .withColumn("size", F.length("bytes").cast("long")),
-        "repeat-segments",
+                    own = hashlib.md5(content, usedforsecurity=False).digest()
+                    rows += [(own, start, key, _digest(piece), len(piece)) for start, key, piece in marked_segments(content, length, seen_twice.value)]
+                yield pd.DataFrame(rows, columns=["text_key", "start", "anchor", "segment", "size"])
+
+    pieces = stage(texts.mapInPandas(cut, "text_key binary, start long, anchor long, segment binary, size long"), "repeat-segments")
+    # All strings of a copied segment are repeated.  Its bytes matter only to other segments with
+    # its anchor; a segment that occurs once may repeat strings within itself.
+    digest = F.xxhash64("segment")
+    compared = anchor_filter(
+        pieces.groupBy("anchor").agg(F.min(digest).alias("least"), F.max(digest).alias("most"), F.count(F.lit(1)).alias("n"))
+        .where((F.col("least") != F.col("most")) | (F.col("n") == 1))
     )
-    crowded = F.broadcast(stage(
-        pieces.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > CHUNK_BYTES).select("anchor"),
-        "repeat-crowded",
-    ))
-
-    def folded(some: DataFrame) -> DataFrame:
-        """Copies of a segment are folded before the shuffle; all strings of a copied segment are repeated."""
-        return some.groupBy("anchor", "segment").agg(F.first("bytes").alias("bytes"), F.count(F.lit(1)).alias("n"))
 
-    distinct = folded(pieces.join(crowded, "anchor", "left_anti"))
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[bytes] = set()
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                rows = []
+                for content in batch["bytes"].iloc[first : first + 500]:
+                    for _, key, piece in marked_segments(content, length, seen_twice.value, compared.value):
+                        segment = _digest(piece)
+                        if segment not in seen:
+                            rows.append((key, segment, piece))
+                            seen.add(segment)
+                if len(seen) > REMEMBERED_SEGMENTS:
+                    seen.clear()
+                yield pd.DataFrame(rows, columns=["anchor", "segment", "bytes"])
+
+    contents = stage(texts.mapInPandas(read, "anchor long, segment binary, bytes binary"), "repeat-bytes")
+    crowded = stage(
+        contents.groupBy("anchor").agg(F.sum(F.length("bytes").cast("long")).alias("size")).where(F.col("size") > CHUNK_BYTES).select("anchor"),
+        "repeat-crowded",
+    )
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def judged(rows: pd.DataFrame) -> pd.DataFrame:
-            anchor, copied = rows["anchor"].to_numpy(), rows["n"].to_numpy() > 1
-            first = np.append(True, anchor[1:] != anchor[:-1])
-            # A copied segment that has its anchor to itself has no others to be merged with.
-            merged = np.flatnonzero(~(copied & first & np.append(first[1:], True)))
-            contents = rows["bytes"].tolist()
-            found = dict(zip(merged.tolist(), repeated_starts([contents[at] for at in merged], length) if len(merged) else [], strict=True))
-            spans = [
-                np.array([[0, len(content)]]) if copied[at] else _spans(found[at], length) for at, content in enumerate(contents)
-            ]
+            rows = rows.drop_duplicates("segment")
+            spans = [_spans(starts, length) for starts in repeated_starts(rows["bytes"].tolist(), length)]
             keep = [at for at, x in enumerate(spans) if len(x)]
             return pd.DataFrame({
                 "segment": rows["segment"].iloc[keep].tolist(), "spans": [spans[at].astype("<i8").tobytes() for at in keep]
@@ -279,18 +311,19 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
             yield judged(pd.concat(held))
 
     repeats = (
-        distinct.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(compare, "segment binary, spans binary")
+        contents.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
+        .mapInPandas(compare, "segment binary, spans binary")
     )
     string = F.substring("bytes", F.col("at") + 1, F.lit(length))
     strings = stage(
-        folded(pieces.join(crowded, "anchor", "left_semi"))
-        .select("segment", "bytes", "n", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at"))
-        .select("segment", "at", "n", F.unhex(F.md5(string)).alias("string")),
+        contents.join(crowded, "anchor", "left_semi").groupBy("segment").agg(F.first("bytes").alias("bytes"))
+        .select("segment", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - length)).alias("at"))
+        .select("segment", "at", F.unhex(F.md5(string)).alias("string")),
         "repeat-strings",
     )
     # Staged, so that the join can split the rows of a very common string.
     repeated = stage(
-        strings.groupBy("string").agg(F.sum("n").alias("n")).where(F.col("n") > 1).select("string"), "repeat-common"
+        strings.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("string"), "repeat-common"
     )
 
     def joined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -303,37 +336,35 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 200) -> Da
         .groupBy("segment").agg(F.sort_array(F.collect_list("at")).alias("starts"))
         .mapInPandas(joined, "segment binary, spans binary")
     )
+    # Without spans, the whole segment goes.
+    copied = pieces.groupBy("segment").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("segment", F.lit(None).cast("binary").alias("spans"))
     by_text = (
-        pieces.select("text_key", "start", "segment").distinct().join(repeats, "segment")
-        .groupBy("text_key").agg(F.collect_list(F.struct("start", "spans")).alias("found"))
+        pieces.select("text_key", "start", "size", "segment").join(copied.unionByName(repeats), "segment")
+        .groupBy("text_key").agg(F.collect_set(F.struct("start", "size", "spans")).alias("found"))
     )
     by_text = stage(by_text, "repeat-spans")
 
-    added = [StructField("kept", BinaryType())] + [StructField(x, LongType()) for x in ("n_bytes", "n_removed", "n_spans")]
-    others = [c for c in docs.columns if c != text and c not in {x.name for x in added}]
-
-    def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for content, found in zip(batch["_bytes"], batch["_found"], strict=True):
-                if found is None:
-                    rows.append((content, len(content), 0, 0))
-                    continue
-                spans = _merged(np.concatenate([
-                    np.frombuffer(x["spans"], dtype="<i8").reshape(-1, 2) + x["start"] for x in found
-                ]))
-                edges = [0, *spans.ravel().tolist(), len(content)]
-                kept = b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-                rows.append((kept, len(content), len(content) - len(kept), len(spans)))
-            out = batch[others].copy()
-            for at, field in enumerate(added):
-                out[field.name] = [row[at] for row in rows]
-            yield out
-
+    @F.pandas_udf("kept binary, n_bytes long, n_removed long, n_spans long")
+    def remove(contents: pd.Series, found: pd.Series) -> pd.DataFrame:
+        rows = []
+        for content, own in zip(contents, found, strict=True):
+            if own is None:
+                rows.append((content, len(content), 0, 0))
+                continue
+            spans = _merged(np.concatenate([
+                np.array([[0, x["size"]]] if x["spans"] is None else np.frombuffer(x["spans"], dtype="<i8").reshape(-1, 2)) + x["start"]
+                for x in own
+            ]))
+            edges = [0, *spans.ravel().tolist(), len(content)]
+            kept = b"".join(content[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
+            rows.append((kept, len(content), len(content) - len(kept), len(spans)))
+        return pd.DataFrame(rows, columns=["kept", "n_bytes", "n_removed", "n_spans"])
+
+    others = [c for c in docs.columns if c not in (text, "kept", "n_bytes", "n_removed", "n_spans")]
     return (
-        docs.select(*others, F.coalesce(text, F.lit("")).cast("binary").alias("_bytes"))
-        .withColumn("text_key", F.unhex(F.md5("_bytes")))
+        docs.select(F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("row"), F.coalesce(text, F.lit("")).cast("binary").alias("bytes"))
+        .withColumn("text_key", F.unhex(F.md5("bytes")))
         .join(by_text, "text_key", "left")
-        .select(*others, "_bytes", F.col("found").alias("_found"))
-        .mapInPandas(remove, StructType([docs.schema[c] for c in others] + added))
+        .select("row", remove("bytes", "found").alias("result"))
+        .select(*[F.col("row").getField(c).alias(c) for c in others], "result.*")
     )

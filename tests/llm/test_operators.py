@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from roadpulse.llm import (
@@ -72,6 +73,24 @@ def test_lines_on_few_pages_of_a_site_go_but_near_copies_keep_their_text(spark):
     assert sum(r["n_dropped"] for r in cleaned) == 7
 
 
+def test_line_shares_equal_a_plain_count(spark):
+    """Hosts with unrelated pages, one of them with a large group of near copies around one long line."""
+    rng = random.Random(13)
+    common = [words(rng, 6) for _ in range(12)]
+    rows = [(host, "\n".join([words(rng, 40)] + [x for x in common if rng.random() < rng.choice([0.01, 0.2])])) for host in ("x", "y", None) for _ in range(120)]
+    body = words(rng, 200)
+    copies = [("y", "\n".join([f"s{i}", f"t{i}", f"u{i}", body])) for i in range(40)]
+    pages = {h: [{x for x in t.split("\n")} for host, t in rows if host == h] for h in ("x", "y", None)}
+    pages["y"].append({body})  # near copies are one page
+    found = line_dedup.drop_repeated_lines(spark.createDataFrame([*rows, *copies], "host string, text string"))
+    want = Counter()
+    for host, text in [*rows, *copies]:
+        lines = text.split("\n")
+        times = [sum(x in page for page in pages[host]) for x in lines]
+        want[host, "\n".join(x for x, n in zip(lines, times, strict=True) if n < 3 or n <= 0.02 * len(pages[host]))] += 1
+    assert Counter((r["host"], r["text"]) for r in found.collect()) == want
+
+
 def test_html_text_and_host(spark):
     page = "<head><title>T</title><script>var a='<p>';</script></head><p>a <b>b</b> &amp;lt;<br>c</p><!-- x -->"
     row = spark.createDataFrame([(page, "HTTP://user@Www.Example.com:80/x")], "html string, url string").select(
@@ -164,12 +183,15 @@ def test_sum_of_squares_identity():
 
 def test_packed_pieces_restore_every_document(spark, odd_docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    texts = ["It's a test, isn't it?!", "É Ü\x1cx 12ab <|endoftext|>", "naïve ΣΑΣ ﬁ", None]
+    texts = ["It's a test, isn't it?!", "É Ü\x1cx 12ab <|endoftext|>", "naïve ΣΑΣ ﬁ", None, "a<|endoftext|>b <|ENDOFTEXT|>"]
     docs = odd_docs.unionByName(spark.createDataFrame([(20 + i, t, None, None) for i, t in enumerate(texts)], DOCS))
     pieces = packing.cut_documents(docs, path)
-    plain = packing.WordIds(path)
-    rows = packing.pack(pieces).collect()
-    given = {r["doc_id"]: plain.encode(r["text"] or "") + b"\1\0\0\0" for r in docs.collect()}
+    rows = packing.pack(pieces.withColumn("copies", F.lit(1)).withColumn("_size", F.lit(2))).collect()
+    plain = Tokenizer.from_file(path)
+    given = {
+        r["doc_id"]: np.array([*plain.encode(r["text"] or "", add_special_tokens=False).ids, 1], dtype="<u4").tobytes()
+        for r in docs.collect()
+    }
     by_sequence = defaultdict(list)
     for r in rows:
         assert bytes(r["ids"]) == given[r["doc_id"]][4 * r["start"] : 4 * (r["start"] + r["length"])]
@@ -257,6 +279,17 @@ def test_a_passage_in_many_surroundings_is_not_compared_in_one_piece(spark, monk
         assert r["kept"].decode() == "".join(c for at, c in enumerate(text) if at not in gone)
 
 
+def test_long_texts_are_searched_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PART_BYTES", 150)
+    rng = random.Random(12)
+    shared = words(rng, 60)
+    texts = [words(rng, 200) + shared + words(rng, 90), shared, shared + "x", None]
+    df = spark.createDataFrame([(t, 1, "a", "b") for t in texts], "text string, found int, text_key string, row string")
+    rows = suffix_dedup.remove_repeats(df).collect()
+    assert sorted(r["n_removed"] for r in rows) == [0, len(shared), len(shared), len(shared)]
+    assert {(r["found"], r["text_key"], r["row"]) for r in rows} == {(1, "a", "b")}
+
+
 def test_only_near_copies_go_whatever_their_ids(spark):
     rng = random.Random(10)
     copied, other, third = (words(rng, 60) for _ in range(3))
