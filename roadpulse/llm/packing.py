@@ -49,7 +49,8 @@ class WordIds(dict):
         super().__init__()
         self.remembered = remembered
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Words that stand for one id of their own, such as an end-of-text marker.
+        self.markers = [x.content.lower() for x in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -67,7 +68,10 @@ class WordIds(dict):
             simple = not text.encode("latin-1").translate(None, _SIMPLE)
         except UnicodeEncodeError:
             simple = False
-        return b"".join(map(self.__getitem__, text.lower().split())) if simple else self.encode(text)
+        lowered = text.lower()
+        if simple and not any(x in lowered for x in self.markers):
+            return b"".join(map(self.__getitem__, lowered.split()))
+        return self.encode(text)
 
 
 @functools.cache
@@ -238,9 +242,11 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     size = F.ceil(F.col("length") / LENGTH_STEP).cast("int")
     n_buckets = max(1, -(-pieces.count() // RANKED_TOGETHER))
     columns = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    own = [c for c in columns if c != "ids"]
     # The row's own values put it in a bucket, so that a repeated task deals rows alike.
-    dealt = pieces.select(*columns).withColumn("_size", size).withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in columns if c != "ids"]), F.lit(n_buckets))
+    dealt = pieces.select(
+        F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.col("length").alias("_length"), size.alias("_size"),
+        F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in own]), F.lit(n_buckets)).alias("_bucket"),
     )
     counts = stage(dealt.groupBy("_size", "_bucket").agg(F.count(F.lit(1)).alias("n")), "pack-counts")
     demand = np.zeros(classes, dtype=np.int64)
@@ -266,7 +272,7 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     starts = counts.select(
         F.col("_size").alias("s_size"), F.col("_bucket").alias("s_bucket"), F.coalesce(F.sum("n").over(before), F.lit(0)).alias("ranked")
     )
-    within = W.partitionBy("_size", "_bucket").orderBy(*[F.col(f"`{c}`") for c in columns if c != "ids"])
+    within = W.partitionBy("_size", "_bucket").orderBy(*[F.col("_row").getField(c) for c in own])
     ranked = (
         dealt.withColumn("_rank", F.row_number().over(within) - 1)
         .join(starts, (F.col("_size") == F.col("s_size")) & (F.col("_bucket") == F.col("s_bucket")))
@@ -277,6 +283,6 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
         .withColumn("_slot", F.col("first_slot") + F.floor(F.col("_turn") / F.col("copies")))
     )
     earlier = W.partitionBy("sequence_id").orderBy("_slot").rowsBetween(W.unboundedPreceding, -1)
-    return ranked.withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)).cast("long")).select(
-        *columns, "sequence_id", "offset"
+    return ranked.withColumn("offset", F.coalesce(F.sum("_length").over(earlier), F.lit(0)).cast("long")).select(
+        *[F.col("_row").getField(c).alias(c) for c in columns], "sequence_id", "offset"
     )
