@@ -83,19 +83,20 @@ def test_upsert_batch_applied_twice_is_noop(spark, sf001):
     hourly = load(spark, sf001, "hourly_counts")
     cut = F.to_timestamp_ntz(F.lit("2023-01-01 00:00:00"))
     table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily")
-    table.merge(hourly.where(F.col("received_at") < cut))
+    table.merge(hourly.where(F.col("received_at") < cut), 0)
     later = hourly.where(F.col("received_at") >= cut)
-    table.merge(later)
+    table.merge(later, 1)
     once = _rows(table.read())
-    table.merge(later)
-    assert same_rows(_rows(table.read()), once) is None
+    for number in (1, 2):  # run again after a stop, and delivered again
+        table.merge(later, number)
+        assert same_rows(_rows(table.read()), once) is None
     assert same_rows(once, _rows(counts.daily_counts_from_hourly(spark, sf001))) is None
 
 
-def test_upsert_with_date_periods_and_buckets(spark, sf001):
+def test_upsert_whose_corrections_arrive_first(spark, sf001):
     hourly = load(spark, sf001, "hourly_counts")
-    table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily", period="date", buckets=4)
+    table = DailyCountsTable(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily")
     cut = F.to_timestamp_ntz(F.lit("2022-06-01 00:00:00"))
-    table.merge(hourly.where(F.col("received_at") < cut))
-    table.merge(hourly.where(F.col("received_at") >= cut))
+    table.merge(hourly.where(F.col("received_at") >= cut), 0)
+    table.merge(hourly.where(F.col("received_at") < cut), 1)
     assert same_rows(_rows(table.read()), _rows(counts.daily_counts_from_hourly(spark, sf001))) is None
