@@ -194,13 +194,8 @@ def point_year_over_year_mdt(
     return out.withColumn("change_pct", change)
 
 
-def annual_average_daily_traffic(
-    spark: SparkSession, data_dir: str, min_coverage: float = DEFAULTS.min_coverage
-) -> DataFrame:
-    """AADT per point and year from twelve gated monthly MDT values, weighted by month length."""
-    gated = gated_facts(Tables(spark, data_dir).monthly_traffic, None, min_coverage).where(
-        F.col("mdt").isNotNull() & F.col("month").between(1, 12)
-    )
+def build_annual_average(gated: DataFrame) -> DataFrame:
+    """AADT of the point-years that have all twelve monthly values, weighted by month length."""
     year_days = F.datediff(
         F.make_date(F.col("year") + 1, F.lit(1), F.lit(1)), F.make_date("year", F.lit(1), F.lit(1))
     )
@@ -215,6 +210,18 @@ def annual_average_daily_traffic(
     )
 
 
+def usable_months(monthly: DataFrame, min_coverage: float = DEFAULTS.min_coverage) -> DataFrame:
+    """Gated facts of all years that have an MDT and name a calendar month."""
+    return gated_facts(monthly, None, min_coverage).where(F.col("mdt").isNotNull() & F.col("month").between(1, 12))
+
+
+def annual_average_daily_traffic(
+    spark: SparkSession, data_dir: str, min_coverage: float = DEFAULTS.min_coverage
+) -> DataFrame:
+    """AADT per point and year from twelve gated monthly MDT values, weighted by month length."""
+    return build_annual_average(usable_months(Tables(spark, data_dir).monthly_traffic, min_coverage))
+
+
 def top_busiest_points_network(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from roadpulse.plans import catalog, counts, geography, index, jobs, quality, refresh, selection, series
+from roadpulse.plans import catalog, counts, geography, hours, index, jobs, quality, refresh, selection, series, trends
 from roadpulse.plans.sql import names, reference_sql
 from tests.comparison import duckdb_rows, same_rows
 
@@ -81,6 +81,8 @@ QUERIES = {
     "road_index_contributions": index.road_index_contributions,
     "corrected_road_index": jobs.corrected_road_index,
     "road_summer_mdt": series.road_summer_mdt,
+    "annual_traffic_estimates": trends.annual_traffic_estimates,
+    "neighbour_point_lag": hours.neighbour_point_lag,
     "road_index_vs_surroundings": geography.road_index_vs_surroundings,
 }
 
