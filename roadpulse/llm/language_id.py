@@ -2,7 +2,8 @@
 
 Every language has a character model with absolute discounting, whose lower orders
 count in how many contexts a character sequence occurs.  N-grams of all orders are
-kept in arrays sorted by hash, with one column per language.  A text gets the
+kept in arrays sorted by a hash that packs their characters side by side, so two n-grams
+never share one, with one column per language.  A text gets the
 language in which it has the lowest cross-entropy per character; texts that fit
 even that language far worse than its own texts do are marked as rejected.
 
@@ -28,8 +29,6 @@ ORDER = 5
 # Twelve bits for each character: exact up to U+0FFF, folded beyond.
 CHAR_BITS = 12
 START, END = "\x01", "\x02"
-# Keys of an order in the sorted arrays; bounds the model's size whatever the corpus.
-KEY_BITS = 21
 DISCOUNT = 0.75
 # Distinct words that a Python worker holds before it passes them on or starts anew.
 HELD_WORDS = 600_000
@@ -55,14 +54,6 @@ def _word_grams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return codes[real], lengths
 
 
-def _key(codes: np.ndarray) -> np.ndarray:
-    """Hash of n-gram codes to ``KEY_BITS`` bits."""
-    mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed ^= mixed >> np.uint64(32)
-    mixed *= np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(64 - KEY_BITS)).astype(np.int32)
-
-
 def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of the highest order, from texts and their languages."""
     held: dict[str, Counter] = {}
@@ -114,15 +105,16 @@ class LanguageModels:
 
     def _rows(self, order: int, codes: np.ndarray) -> np.ndarray:
         """Rows of the codes; the last row stands for what was never seen."""
-        keys, wanted = self.keys[order], _key(codes)
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        return np.where(keys[at] == wanted, at, len(keys)) if len(keys) else np.zeros(len(codes), dtype=np.int64)
+        keys = self.keys[order]
+        at = np.minimum(np.searchsorted(keys, codes), len(keys) - 1)
+        return np.where(keys[at] == codes, at, len(keys)) if len(keys) else np.zeros(len(codes), dtype=np.int64)
 
 
 def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageModels:
     """Learn one model per value of ``lang`` from all rows in which it and the text are not NULL.
 
-    The number of languages bounds the model together with ``KEY_BITS``.
+    The model holds every sequence of up to ``ORDER`` characters inside the words of each
+    language.  It grows with the corpus as long as new sequences appear.
     """
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").isNotNull()
@@ -144,8 +136,8 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
         )
         shares = grams.withColumn("context", F.shiftright("gram", CHAR_BITS)).join(contexts, ["lang", "context"])
         tables[order] = (
-            _folded(shares, numbered, "gram", (F.col("n") - DISCOUNT) / F.col("total")),
-            _folded(contexts, numbered, "context", DISCOUNT * F.col("kinds") / F.col("total")),
+            _collected(shares, numbered, "gram", (F.col("n") - DISCOUNT) / F.col("total")),
+            _collected(contexts, numbered, "context", DISCOUNT * F.col("kinds") / F.col("total")),
         )
         # In how many contexts does the next shorter n-gram occur?
         mask = (1 << (CHAR_BITS * (order - 1))) - 1
@@ -153,7 +145,7 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
     for order in range(ORDER + 1):
         own = tables[order][0] if order else None
         context = tables[order + 1][1] if order < ORDER else None
-        all_keys = np.unique(np.concatenate([t["key"].to_numpy() for t in (own, context) if t is not None])).astype(np.int32)
+        all_keys = np.unique(np.concatenate([t["key"].to_numpy() for t in (own, context) if t is not None])).astype(np.int64)
         keys.append(all_keys)
         for table, target, unseen in ((own, found, 0.0), (context, back, 1.0)):
             values = np.full((len(all_keys) + 1, len(languages)), unseen, dtype=np.float32)
@@ -165,19 +157,11 @@ def train(docs: DataFrame, lang: str = "lang", text: str = "text") -> LanguageMo
     return models
 
 
-def _folded(rows: DataFrame, column: Column, code: str, value: Column) -> pd.DataFrame:
-    """Values by hashed key: at most ``2 ** KEY_BITS`` rows a language, the largest value of a shared key."""
-
-    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(key=_key(batch["code"].to_numpy()))[["column", "key", "value"]]
-
-    return (
-        rows.select(column.alias("column"), F.col(code).alias("code"), value.cast("float").alias("value"))
-        .mapInPandas(hashed, "column int, key int, value float")
-        .groupBy("column", "key").agg(F.max("value").alias("value"))
-        .toPandas()
-    )
+def _collected(rows: DataFrame, column: Column, code: str, value: Column) -> pd.DataFrame:
+    """Values by language and n-gram, brought over as Arrow blocks rather than as rows."""
+    return rows.select(
+        column.alias("column"), F.col(code).alias("key"), value.cast("float").alias("value")
+    ).toArrow().to_pandas()
 
 
 def _calibrate(models: LanguageModels, grams: DataFrame) -> None:
@@ -236,8 +220,9 @@ def identify(docs: DataFrame, models: LanguageModels, text: str = "text", tolera
     likelihood over at most 100 characters, so that it stays a matter of degree.
     ``rejected`` marks texts whose cross-entropy (nats per character) lies more
     than ``tolerance`` and four standard errors above that of the language's own texts.
-    NULL texts and texts without a letter get ``und``, score 0 and are rejected.  Columns named
-    like the added ones are replaced.
+    NULL texts and texts without a letter get ``und``, score 0 and are rejected.  Languages that
+    fit equally well go by name, the first one winning.  Whole texts count, however long; repeated
+    rows get equal results and an empty table none.  Columns named like the added ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(models)
     added = [
