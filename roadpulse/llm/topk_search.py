@@ -5,6 +5,10 @@ list holds the vectors in which it is not zero.  Queries and candidates are cut
 into blocks; for each pair of blocks a task walks the terms, scatters the weighted
 postings into a dense array of scores, and selects each query's best.  The
 selections are merged at the end, so a task never holds more than two blocks.
+
+Every query meets every candidate, so the work grows with both.  Blocks are large, and
+scores are held for a few queries at a time: up to ``QUERY_BLOCK`` queries, each candidate
+is shuffled once.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-QUERY_BLOCK = 256
+QUERY_BLOCK = 16384
 CANDIDATE_BLOCK = 8192
+# Queries of a block whose scores a task holds together.
+SCORED_QUERIES = 256
 
 
 def integer_weights(vector: Column, scale: int = 256) -> Column:
@@ -66,7 +72,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     Both inputs have ``vec_id`` and ``weights`` (array of long; further columns are
     ignored).  Shorter rows count as zero beyond their end.  A query is not compared
     with candidates of its own id.  Ties go to the smaller id; repeated candidate
-    rows count once each.  Rows whose id or weights are NULL take no part.
+    rows count once each.  Rows whose id or weights are NULL take no part; without queries
+    or candidates the result is empty.
     """
     queries, candidates = (
         x.select("vec_id", "weights").where(F.col("vec_id").isNotNull() & F.col("weights").isNotNull())
@@ -84,12 +91,14 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
         found = []
         if len(asked) and len(given):
             given = given.sort_values("vec_id", kind="stable")
-            ids = given["vec_id"].to_numpy()
-            scores = accumulate(_matrix(asked["weights"]), _matrix(given["weights"]))
-            for query_id, row in zip(asked["vec_id"].to_numpy(), scores, strict=True):
-                others = np.flatnonzero(ids != query_id)
-                best = others[select_best(row[others], k)]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": row[best]}))
+            ids, postings = given["vec_id"].to_numpy(), _matrix(given["weights"])
+            for first in range(0, len(asked), SCORED_QUERIES):
+                part = asked.iloc[first : first + SCORED_QUERIES]
+                scores = accumulate(_matrix(part["weights"]), postings)
+                for query_id, row in zip(part["vec_id"].to_numpy(), scores, strict=True):
+                    others = np.flatnonzero(ids != query_id)
+                    best = others[select_best(row[others], k)]
+                    found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[best], "score": row[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
     asked = dealt(queries, "query_block", n_query_blocks, "candidate_block", n_candidate_blocks)
