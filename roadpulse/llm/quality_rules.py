@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs follow from each language and source.
 
 Per language and source a mergeable quantile sketch of every measure is kept.  A
-measure's cutoff lies a few interquartile ranges beyond the upper quartile of its
-group, so it moves with the material and a clean group loses nothing.  Groups that
+measure's cutoff lies some way beyond a high quantile of its group, in proportion to
+the group's spread, so it moves with the material and a clean group loses nothing.  Groups that
 are too small to tell take the sketches of their language, merged; languages that
 are too small take those of the whole table.
 """
@@ -17,16 +17,19 @@ from roadpulse.llm.text import WHITE_SPACE, visible_length
 
 SYMBOLS = "#*$%&|<>"
 
-# Measure: least distance between the upper quartile and the cutoff.  Without it
-# a group in which nearly all texts have the same value would reject any other.
+# Measure: the two quantiles that tell its spread, how many such spreads beyond the higher
+# one its cutoff lies, and the least distance between them.  Without the last, a group in
+# which nearly all texts have the same value would reject any other.  Most texts repeat
+# nothing, so the spread of repeated lines and words lies above the quartiles.
 MEASURES = {
-    "symbol_share": 0.02,
-    "mean_word_chars": 1.0,
-    "dup_line_share": 0.5,
-    "repeat_word_share": 0.35,
-    "capital_share": 0.1,
-    "shout_share": 0.05,
+    "symbol_share": (0.25, 0.75, 3.0, 0.02),
+    "mean_word_chars": (0.25, 0.75, 3.0, 1.0),
+    "dup_line_share": (0.75, 0.99, 1.0, 0.25),
+    "repeat_word_share": (0.75, 0.99, 1.0, 0.2),
+    "capital_share": (0.25, 0.75, 3.0, 0.1),
+    "shout_share": (0.25, 0.75, 3.0, 0.05),
 }
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts")
 
 
 def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -94,22 +97,21 @@ def _measured(stats: DataFrame) -> DataFrame:
     })
 
 
-def adaptive_cutoffs(measured: DataFrame, group: tuple[str, str], min_rows: int, width: float) -> DataFrame:
-    """One row per group with a cutoff for every measure, named ``max_<measure>``."""
-    outer, inner = group
+def adaptive_cutoffs(measured: DataFrame, min_rows: int) -> DataFrame:
+    """One row per ``outer`` and ``inner`` group with a struct ``cutoff`` of every measure."""
     own = stage(
-        measured.groupBy(outer, inner).agg(
+        measured.groupBy("outer", "inner").agg(
             F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]
         ),
         "quality-sketches",
     )
     merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES]]
-    by_outer = own.groupBy(F.col(outer).alias("_outer")).agg(*merged)
+    by_outer = own.groupBy(F.col("outer").alias("same")).agg(*merged)
     overall = own.agg(*merged)
     wide = F.struct("n", *MEASURES)
     joined = (
-        own.select(outer, inner, wide.alias("own"))
-        .join(by_outer.select("_outer", wide.alias("language")), F.col(outer).eqNullSafe(F.col("_outer")), "left")
+        own.select("outer", "inner", wide.alias("own"))
+        .join(by_outer.select("same", wide.alias("language")), F.col("outer").eqNullSafe(F.col("same")), "left")
         .join(F.broadcast(overall.select(wide.alias("overall"))), F.lit(True), "left")
     )
     chosen = (
@@ -117,15 +119,13 @@ def adaptive_cutoffs(measured: DataFrame, group: tuple[str, str], min_rows: int,
         .when(F.col("language.n") >= min_rows, F.col("language"))
         .otherwise(F.col("overall"))
     )
-    joined = joined.select(outer, inner, chosen.alias("s"))
 
-    def cutoff(measure: str, least: float) -> Column:
-        lower, upper = (F.kll_sketch_get_quantile_double(F.col(f"s.{measure}"), F.lit(q)) for q in (0.25, 0.75))
-        return (upper + F.greatest(F.lit(width) * (upper - lower), F.lit(least))).alias(f"max_{measure}")
+    def cutoff(measure: str) -> Column:
+        low, high, spreads, least = MEASURES[measure]
+        lower, upper = (F.kll_sketch_get_quantile_double(F.col(f"s.{measure}"), F.lit(q)) for q in (low, high))
+        return (upper + F.greatest(F.lit(spreads) * (upper - lower), F.lit(least))).alias(measure)
 
-    return joined.select(
-        F.col(outer).alias("_outer"), F.col(inner).alias("_inner"), *[cutoff(m, least) for m, least in MEASURES.items()]
-    )
+    return joined.select("outer", "inner", chosen.alias("s")).select("outer", "inner", F.struct(*map(cutoff, MEASURES)).alias("cutoff"))
 
 
 def apply_quality_rules(
@@ -135,7 +135,6 @@ def apply_quality_rules(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     min_rows: int = 200,
-    width: float = 3.0,
 ) -> DataFrame:
     """Add the text statistics, ``base_failed``, ``failed_rules`` and ``kept``.
 
@@ -143,18 +142,26 @@ def apply_quality_rules(
     more than ``max_repeat_percent`` of them in repeated windows.  Cutoffs are
     learned from the other rows and a row is kept if it passes both.  NULL in a
     group column is a value like any other.  No row is dropped; the text column is.
+
+    Whole texts count, however long.  Repeated rows are judged one by one, alike.  An empty
+    table gives an empty result.  Columns named like the added ones are replaced; all others
+    are kept, whatever their names.
     """
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    stats = stage(text_statistics(docs, text).drop(text).withColumn("base_failed", failed), "quality-statistics")
-    measured = _measured(stats)
-    cutoffs = stage(adaptive_cutoffs(measured.where(~F.col("base_failed")), group, min_rows, width), "quality-cutoffs")
+    added = {*COUNTS, *MEASURES, "base_failed", "failed_rules", "kept"}
+    carried = [F.col(f"`{c}`") for c in docs.columns if c != text and c not in added]
     outer, inner = group
-    rules = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"max_{m}"), F.lit(m)) for m in MEASURES]))
+    rows = docs.select(
+        F.struct(*carried).alias("row"), F.col(outer).alias("outer"), F.col(inner).alias("inner"), F.col(text).alias("text")
+    )
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+    measured = _measured(stage(text_statistics(rows).drop("text").withColumn("base_failed", failed), "quality-statistics"))
+    cutoffs = stage(adaptive_cutoffs(measured.where(~F.col("base_failed")), min_rows), "quality-cutoffs").toDF(
+        "of_outer", "of_inner", "cutoff"
+    )
+    rules = F.array_compact(F.array(*[F.when(F.col(m) > F.col(f"cutoff.{m}"), F.lit(m)) for m in MEASURES]))
     return (
-        measured.join(
-            cutoffs, F.col(outer).eqNullSafe(F.col("_outer")) & F.col(inner).eqNullSafe(F.col("_inner")), "left"
-        )
+        measured.join(cutoffs, F.col("outer").eqNullSafe(F.col("of_outer")) & F.col("inner").eqNullSafe(F.col("of_inner")), "left")
         .withColumn("failed_rules", rules)
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
-        .drop("_outer", "_inner", *[f"max_{m}" for m in MEASURES])
+        .select("row.*", *COUNTS, "base_failed", *MEASURES, "failed_rules", "kept")
     )
