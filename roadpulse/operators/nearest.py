@@ -86,5 +86,7 @@ def nearest_place(positions: DataFrame, places: DataFrame, key: str, place: str,
     )
     compared = positions.join(pairs, [*by, *_CUBE]).select(key, *by, "lon", "lat", *[F.col(f"p{c}").alias(c) for c in _CUBE])
     distance = great_circle_km(F.col("lon"), F.col("lat"), F.col("_lon"), F.col("_lat"))
-    best = compared.join(places, [*by, *_CUBE]).groupBy(key).agg(F.min(F.struct(distance.alias("km"), "_place")).alias("best"))
+    # First the distance to each place: plain numbers are kept per group while pairs stream by, so pairs aren't sorted.
+    apart_km = compared.join(places, [*by, *_CUBE]).groupBy(key, "_place").agg(F.min(distance).alias("km"))
+    best = apart_km.groupBy(key).agg(F.min(F.struct("km", "_place")).alias("best"))
     return best.select(key, F.col("best._place").alias(place), F.col("best.km").alias("distance_km"))

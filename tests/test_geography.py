@@ -47,6 +47,15 @@ def test_nearest_place_equals_brute_force_everywhere(spark):
     assert rows[len(positions) - 1]["road"] == 2
 
 
+def test_distances_are_reduced_without_sorting_them(spark, capsys):
+    # Made-up positions. Every position meets many places, so sorting the pairs would take memory for all of them.
+    places = spark.createDataFrame([(i, 10.0 + i / 1000, 60.0) for i in range(20)], "place long, lon double, lat double")
+    positions = spark.createDataFrame([(f"P{i}", 10.0, 60.0 + i / 1000) for i in range(20)], "key string, lon double, lat double")
+    nearest_place(positions, places, "key", "place").explain()
+    aggregates = [line for line in capsys.readouterr().out.splitlines() if "Aggregate(" in line and "ASIN" in line]
+    assert aggregates and all("HashAggregate(" in line for line in aggregates)
+
+
 def test_nearest_place_among_equals_only(spark):
     positions = spark.createDataFrame([(1, "a", 10.0, 60.0), (2, "b", 10.0, 60.0), (3, "c", 10.0, 60.0), (4, None, 10.0, 60.0)], "id int, kind string, lon double, lat double")
     places = spark.createDataFrame([(7, "a", -80.0, -60.0), (8, "b", 10.0, 60.1), (9, "b", 10.0, 61.0)], "place int, kind string, lon double, lat double")
