@@ -19,29 +19,31 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from roadpulse.plans.counts import (
     DAILY_COLUMNS,
-    HOURLY_COLUMNS,
     MONTHLY_COLUMNS,
-    build_daily_from_point_hours,
     build_monthly_from_daily,
-    build_point_hours,
     is_valid_volume,
 )
 from roadpulse.sources.outputs import OutputStore
-from roadpulse.sources.schemas import HOURLY_COUNTS
 from roadpulse.sources.tables import Tables
 
-DELIVERIES = StructType([*HOURLY_COUNTS.fields, StructField("period", DateType())])
+# What daily totals need of a delivery.
+DELIVERY_COLUMNS = ["trp_id", "sensor_id", "hour_start", "received_at", "volume"]
+DELIVERIES = "trp_id string, sensor_id bigint, hour_start timestamp_ntz, received_at timestamp_ntz, volume bigint, period date"
 DAILY_ROWS = "trp_id string, date date, volume bigint, n_hours bigint, batch bigint, period date"
 MONTHLY_ROWS = "trp_id string, year int, month int, mdt double, coverage double, batch bigint, period date"
 
 
 def append(rows: DataFrame, path: str) -> None:
-    """Add rows to a stored table, in folders by ``period``, with few files in each."""
-    rows.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(path)
+    """Add rows to a stored table, in folders by ``period``, with few files in each.
+
+    Files are sorted, keys first, as neighbours that look alike take less room on disk and in later shuffles.
+    """
+    ordered = rows.hint("rebalance", "period").sortWithinPartitions("period", *[c for c in rows.columns if c != "period"])
+    ordered.write.partitionBy("period").mode("append").parquet(path)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -65,15 +67,24 @@ def build_point_days(deliveries: DataFrame) -> DataFrame:
 
     A detector-hour counts for the point of its latest delivery.  Points that an earlier
     one named keep their point-day, so that readers learn of its new total.
+
+    Rows are shuffled once, by date: a day holds at most the network's detectors times its
+    hours, and each step from delivery to total stays within it.
     """
-    hours = deliveries.groupBy("sensor_id", "hour_start").agg(
-        F.max(F.struct("received_at", "trp_id", "volume")).alias("last"), F.collect_set("trp_id").alias("points")
+    date = F.to_date("hour_start").alias("date")
+    named = deliveries.where(F.col("trp_id").isNotNull()).select("trp_id", date).distinct()
+    totals = (
+        deliveries.select("sensor_id", "hour_start", "received_at", "trp_id", "volume", date)
+        .repartition("date")
+        .groupBy("date", "sensor_id", "hour_start").agg(F.max(F.struct("received_at", "trp_id", "volume")).alias("last"))
+        .select("date", "hour_start", "last.trp_id", "last.volume").where(is_valid_volume())
+        .groupBy("date", "trp_id", "hour_start").agg(F.sum("volume").alias("volume"))
+        .groupBy("date", "trp_id").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_hours"))
     )
-    counts = is_valid_volume(F.col("last.volume")) & (F.col("trp_id") == F.col("last.trp_id"))
-    rows = hours.select("hour_start", "last", F.explode("points").alias("trp_id")).select(
-        "trp_id", "hour_start", F.when(counts, F.col("last.volume")).alias("volume")
+    return (
+        named.join(totals, ["trp_id", "date"], "left")
+        .select("trp_id", "date", "volume", F.coalesce("n_hours", F.lit(0)).cast("bigint").alias("n_hours"))
     )
-    return build_daily_from_point_hours(build_point_hours(rows))
 
 
 class DailyCountsTable:
@@ -94,7 +105,7 @@ class DailyCountsTable:
         as before when a stopped batch runs again.
         """
         number = F.lit(batch).cast("bigint").alias("batch")
-        incoming = deliveries.select(*HOURLY_COLUMNS, F.trunc("hour_start", "month").alias("period")).where(F.col("period").isNotNull())
+        incoming = deliveries.select(*DELIVERY_COLUMNS, F.trunc("hour_start", "month").alias("period")).where(F.col("period").isNotNull())
         append(incoming, f"{self.path}/deliveries")
         # At most one row for each day of the calendar.
         days = [r["day"] for r in incoming.select(F.to_date("hour_start").alias("day")).distinct().collect()]

@@ -106,6 +106,14 @@ def test_a_batch_writes_only_the_point_days_it_touches(spark):
     assert {(r.trp_id, r.date) for r in stored.collect()} == {("P1", later.date())}
 
 
+def test_totals_shuffle_deliveries_once(spark, capsys):
+    # Made-up delivery. The other shuffles carry point-days, of which there are far fewer.
+    hour = dt.datetime(2022, 2, 6)
+    refresh.build_point_days(spark.createDataFrame([("P1", 1, 1, hour, 10, 100.0, hour)], HOURLY_COUNTS)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not any("hour_start" in line or "sensor_id" in line for line in shuffles)
+
+
 def test_an_hour_that_moves_to_another_point_leaves_the_first(spark):
     # Made-up deliveries: a correction names another point for the same detector-hour.
     hour = dt.datetime(2022, 2, 6)
