@@ -44,7 +44,11 @@ LAST_SEEN_ROWS = "trp_id string, n_rows bigint, last_hour_start timestamp_ntz, l
 
 
 def read_feed(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
-    """The hourly feed as a stream of delivery files, oldest first."""
+    """The hourly feed as a stream of delivery files, oldest first.
+
+    Every batch has fixed costs and reads the stored months that it reaches.  So where
+    deliveries have several files, ``files_per_batch`` should take a whole delivery at once.
+    """
     return (
         spark.readStream.schema(HOURLY_COUNTS)
         .option("maxFilesPerTrigger", files_per_batch)
