@@ -201,7 +201,7 @@ def start_point_last_seen(
     )
 
     def upsert(updates: DataFrame, batch_id: int) -> None:
-        updates.withColumn("batch", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(f"{table_root}/last_seen")
+        updates.withColumn("batch", F.lit(batch_id).cast("bigint")).hint("rebalance").write.mode("append").parquet(f"{table_root}/last_seen")
 
     writer = state.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
