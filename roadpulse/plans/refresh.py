@@ -38,12 +38,17 @@ MONTHLY_ROWS = "trp_id string, year int, month int, mdt double, coverage double,
 
 
 def append(rows: DataFrame, path: str) -> None:
-    """Add rows to a stored table, in folders by ``period``, with few files in each.
+    """Add rows to a stored table, in folders by ``period``.
 
-    Files are sorted, keys first, as neighbours that look alike take less room on disk and in later shuffles.
+    Each task adds a file to every folder that it has rows for.  Deliveries are written as
+    they were read; rows that come from a shuffle are :func:`gathered` first.
     """
-    ordered = rows.hint("rebalance", "period").sortWithinPartitions("period", *[c for c in rows.columns if c != "period"])
-    ordered.write.partitionBy("period").mode("append").parquet(path)
+    rows.write.partitionBy("period").mode("append").parquet(path)
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """The same rows, with each ``period`` in as few tasks as its size allows."""
+    return rows.hint("rebalance", "period")
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -115,10 +120,10 @@ class DailyCountsTable:
         reached = read_stored(self.spark, f"{self.path}/deliveries", DELIVERIES).where(
             F.col("period").isin(periods) & F.to_date("hour_start").isin(days)
         )
-        append(build_point_days(reached).select("*", number, F.trunc("date", "month").alias("period")), f"{self.path}/daily")
+        append(gathered(build_point_days(reached).select("*", number, F.trunc("date", "month").alias("period"))), f"{self.path}/daily")
         if self.with_monthly:
             months = build_monthly_from_daily(self._days().where(F.col("period").isin(periods)))
-            append(months.select("*", number, F.make_date("year", "month", F.lit(1)).alias("period")), f"{self.path}/monthly")
+            append(gathered(months.select("*", number, F.make_date("year", "month", F.lit(1)).alias("period"))), f"{self.path}/monthly")
 
     def _days(self) -> DataFrame:
         return latest_rows(read_stored(self.spark, f"{self.path}/daily", DAILY_ROWS), ["period", "trp_id", "date"])

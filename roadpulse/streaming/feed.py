@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.plans.counts import invalid_reason, is_valid_volume
-from roadpulse.plans.refresh import DailyCountsTable, append, latest_rows, read_stored
+from roadpulse.plans.refresh import DailyCountsTable, append, gathered, latest_rows, read_stored
 from roadpulse.sources.schemas import HOURLY_COUNTS
 
 QUARANTINE_KEY = ["sensor_id", "hour_start", "received_at"]
@@ -125,7 +125,7 @@ def start_daily_with_lateness(
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = table.spark
         table.merge(batch.where(is_accepted(lateness_days)), batch_id)
-        append(late_rows(batch, lateness_days).withColumn("period", F.trunc("hour_start", "month")), f"{table_root}/late")
+        append(gathered(late_rows(batch, lateness_days).withColumn("period", F.trunc("hour_start", "month"))), f"{table_root}/late")
         # One row a batch: the latest delivery seen until then.
         earlier = read_stored(spark, f"{table_root}/progress", PROGRESS_ROWS).where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
         seen = batch.agg(F.max("received_at")).first()[0]
@@ -135,7 +135,7 @@ def start_daily_with_lateness(
         if earlier is not None:
             window_closed = window_closed & (closing > _wall_clock(earlier))
             since = earlier.date() - dt.timedelta(lateness_days + 1)
-        append(table.read(since).where(window_closed).withColumn("period", F.trunc("date", "month")), f"{table_root}/closed")
+        append(gathered(table.read(since).where(window_closed).withColumn("period", F.trunc("date", "month"))), f"{table_root}/closed")
         spark.createDataFrame([(latest, batch_id)], PROGRESS_ROWS).write.mode("append").parquet(f"{table_root}/progress")
 
     return _start(stream, process, checkpoint, available_now)
@@ -174,7 +174,7 @@ def start_quarantine(
         )
         periods = [row["period"] for row in invalid.select("period").distinct().collect()]
         stored = read_stored(stream.sparkSession, path, QUARANTINE_ROWS).where(F.col("period").isin(periods))
-        append(invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti"), path)
+        append(gathered(invalid.join(stored.select(*QUARANTINE_KEY), QUARANTINE_KEY, "left_anti")), path)
 
     return _start(stream, add, checkpoint, available_now)
 

@@ -114,6 +114,16 @@ def test_totals_shuffle_deliveries_once(spark, capsys):
     assert shuffles and not any("hour_start" in line or "sensor_id" in line for line in shuffles)
 
 
+def test_deliveries_are_stored_by_the_tasks_that_read_them(spark):
+    # Made-up deliveries of one month, read by three tasks: gathering them would move the whole feed once more.
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
+    hours = [dt.datetime(2022, 2, day) for day in range(1, 10)]
+    rows = spark.sparkContext.parallelize([("P1", 1, 1, h, 10, 100.0, h) for h in hours], 3)
+    DailyCountsTable(spark, path).merge(spark.createDataFrame(rows, HOURLY_COUNTS), 0)
+    assert len(spark.read.parquet(f"{path}/deliveries").inputFiles()) == 3
+    assert len(spark.read.parquet(f"{path}/daily").inputFiles()) == 1
+
+
 def test_an_hour_that_moves_to_another_point_leaves_the_first(spark):
     # Made-up deliveries: a correction names another point for the same detector-hour.
     hour = dt.datetime(2022, 2, 6)
