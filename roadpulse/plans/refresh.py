@@ -17,7 +17,7 @@ import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,14 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
         return spark.createDataFrame([], schema)
 
 
+def is_among(column: str, dates: Iterable[dt.date]) -> Column:
+    """Whether a date is one of ``dates``.
+
+    The list is parsed as a whole: ``isin`` calls Spark for every single date, which takes seconds for a year of days.
+    """
+    return F.expr(f"{column} IN ({', '.join(f"DATE'{date}'" for date in dates)})")
+
+
 def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     """The row of the highest batch for each key."""
     others = [c for c in rows.columns if c not in (*key, "batch")]
@@ -68,27 +76,22 @@ def latest_rows(rows: DataFrame, key: list[str]) -> DataFrame:
 
 
 def build_point_days(deliveries: DataFrame) -> DataFrame:
-    """Daily totals of every point-day in ``deliveries``; without a valid hour the volume is NULL.
+    """Daily totals of every point-day with a valid hour in ``deliveries``.
 
-    A detector-hour counts for the point of its latest delivery.  Points that an earlier
-    one named keep their point-day, so that readers learn of its new total.
+    A detector-hour counts for the point of its latest delivery.
 
     Rows are shuffled once, by date: a day holds at most the network's detectors times its
-    hours, and each step from delivery to total stays within it.
+    hours, and each step from delivery to total stays within it.  Detectors lead the
+    grouping, as the sort for it is quick where the first column tells most rows apart.
     """
-    date = F.to_date("hour_start").alias("date")
-    named = deliveries.where(F.col("trp_id").isNotNull()).select("trp_id", date).distinct()
-    totals = (
-        deliveries.select("sensor_id", "hour_start", "received_at", "trp_id", "volume", date)
+    return (
+        deliveries.select("sensor_id", "hour_start", "received_at", "trp_id", "volume", F.to_date("hour_start").alias("date"))
         .repartition("date")
-        .groupBy("date", "sensor_id", "hour_start").agg(F.max(F.struct("received_at", "trp_id", "volume")).alias("last"))
-        .select("date", "hour_start", "last.trp_id", "last.volume").where(is_valid_volume())
+        .groupBy("sensor_id", "hour_start", "date").agg(F.max(F.struct("received_at", "trp_id", "volume")).alias("last"))
+        .select("date", "hour_start", "last.trp_id", "last.volume").where(is_valid_volume() & F.col("trp_id").isNotNull())
         .groupBy("date", "trp_id", "hour_start").agg(F.sum("volume").alias("volume"))
         .groupBy("date", "trp_id").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_hours"))
-    )
-    return (
-        named.join(totals, ["trp_id", "date"], "left")
-        .select("trp_id", "date", "volume", F.coalesce("n_hours", F.lit(0)).cast("bigint").alias("n_hours"))
+        .select("trp_id", "date", "volume", "n_hours")
     )
 
 
@@ -117,12 +120,22 @@ class DailyCountsTable:
         if not days:
             return
         periods = sorted({day.replace(day=1) for day in days})
-        reached = read_stored(self.spark, f"{self.path}/deliveries", DELIVERIES).where(
-            F.col("period").isin(periods) & F.to_date("hour_start").isin(days)
+        reached = (
+            read_stored(self.spark, f"{self.path}/deliveries", DELIVERIES).withColumn("date", F.to_date("hour_start"))
+            .where(is_among("period", periods) & is_among("date", days))
+        )
+        # Point-days that had a total and lost their last valid hour get a row without one, so that readers learn of it.
+        had_total = read_stored(self.spark, f"{self.path}/daily", DAILY_ROWS).where(
+            is_among("period", periods) & is_among("date", days) & (F.col("n_hours") > 0)
+        )
+        emptied = had_total.select("trp_id", "date", F.lit(None).cast("bigint").alias("volume"), F.lit(0).cast("bigint").alias("n_hours"))
+        totals = (
+            build_point_days(reached).unionByName(emptied)
+            .groupBy("trp_id", "date").agg(F.max("volume").alias("volume"), F.max("n_hours").alias("n_hours"))
         )
-        append(gathered(build_point_days(reached).select("*", number, F.trunc("date", "month").alias("period"))), f"{self.path}/daily")
+        append(gathered(totals.select("*", number, F.trunc("date", "month").alias("period"))), f"{self.path}/daily")
         if self.with_monthly:
-            months = build_monthly_from_daily(self._days().where(F.col("period").isin(periods)))
+            months = build_monthly_from_daily(self._days().where(is_among("period", periods)))
             append(gathered(months.select("*", number, F.make_date("year", "month", F.lit(1)).alias("period"))), f"{self.path}/monthly")
 
     def _days(self) -> DataFrame:

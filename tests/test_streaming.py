@@ -114,6 +114,12 @@ def test_totals_shuffle_deliveries_once(spark, capsys):
     assert shuffles and not any("hour_start" in line or "sensor_id" in line for line in shuffles)
 
 
+def test_totals_read_deliveries_once(spark, capsys):
+    hour = dt.datetime(2022, 2, 6)  # a made-up delivery
+    refresh.build_point_days(spark.createDataFrame([("P1", 1, 1, hour, 10, 100.0, hour)], HOURLY_COUNTS)).explain()
+    assert sum("Scan" in line for line in capsys.readouterr().out.splitlines()) == 1
+
+
 def test_deliveries_are_stored_by_the_tasks_that_read_them(spark):
     # Made-up deliveries of one month, read by three tasks: gathering them would move the whole feed once more.
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
