@@ -83,14 +83,18 @@ def build_point_days(deliveries: DataFrame) -> DataFrame:
     Rows are shuffled once, by date: a day holds at most the network's detectors times its
     hours, and each step from delivery to total stays within it.  Detectors lead the
     grouping, as the sort for it is quick where the first column tells most rows apart.
+
+    A day's hours are counted as the bits of one number, so that no row is kept for each hour
+    of a point.  Hours that start at another minute or second are counted apart from the full ones.
     """
     return (
         deliveries.select("sensor_id", "hour_start", "received_at", "trp_id", "volume", F.to_date("hour_start").alias("date"))
         .repartition("date")
         .groupBy("sensor_id", "hour_start", "date").agg(F.max(F.struct("received_at", "trp_id", "volume")).alias("last"))
         .select("date", "hour_start", "last.trp_id", "last.volume").where(is_valid_volume() & F.col("trp_id").isNotNull())
-        .groupBy("date", "trp_id", "hour_start").agg(F.sum("volume").alias("volume"))
-        .groupBy("date", "trp_id").agg(F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n_hours"))
+        .groupBy("date", "trp_id", F.minute("hour_start").alias("minute"), F.expr("extract(SECOND FROM hour_start)").alias("second"))
+        .agg(F.sum("volume").alias("volume"), F.bit_or(F.expr("shiftleft(1, hour(hour_start))")).alias("hours"))
+        .groupBy("date", "trp_id").agg(F.sum("volume").alias("volume"), F.sum(F.bit_count("hours")).alias("n_hours"))
         .select("trp_id", "date", "volume", "n_hours")
     )
 

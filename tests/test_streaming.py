@@ -1,6 +1,7 @@
 """Continuous jobs on a small feed the test writes, stopped and restarted."""
 
 import datetime as dt
+import re
 import tempfile
 import time
 
@@ -120,6 +121,24 @@ def test_totals_read_deliveries_once(spark, capsys):
     assert sum("Scan" in line for line in capsys.readouterr().out.splitlines()) == 1
 
 
+def test_totals_keep_no_row_for_each_hour_of_a_point(spark, capsys):
+    hour = dt.datetime(2022, 2, 6)  # a made-up delivery
+    refresh.build_point_days(spark.createDataFrame([("P1", 1, 1, hour, 10, 100.0, hour)], HOURLY_COUNTS)).explain()
+    keys = re.findall(r"Aggregate\(keys?=\[(.*?)\]", capsys.readouterr().out)
+    assert keys and not any("trp_id" in key and "hour_start" in key for key in keys)
+
+
+def test_totals_count_every_start_of_an_hour_once(spark):
+    # Made-up deliveries: two detectors share an hour, others start within it, one is the day's last hour.
+    starts = ["00:00:00", "00:30:00", "00:30:01", "00:30:01.500000", "23:00:00"]
+    hours = [dt.datetime.fromisoformat(f"2022-02-06 {start}") for start in starts]
+    rows = [("P1", sensor, 1, hour, 10, 100.0, hour) for sensor, hour in [(2, hours[0]), *((1, h) for h in hours)]]
+    feed_rows = spark.createDataFrame(rows, HOURLY_COUNTS)
+    got = refresh.build_point_days(feed_rows)
+    assert [tuple(r) for r in got.collect()] == [("P1", dt.date(2022, 2, 6), 60, 5)]
+    assert got.schema.simpleString() == build_daily_counts(feed_rows).schema.simpleString()
+
+
 def test_deliveries_are_stored_by_the_tasks_that_read_them(spark):
     # Made-up deliveries of one month, read by three tasks: gathering them would move the whole feed once more.
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/daily"
